@@ -96,12 +96,13 @@ def sequence_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column],
         Window.unboundedPreceding, -1) if group else Window.orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    stats = stats.select(*group, "_slice", "_first", "_before")
-    join_keys = [pos[c].eqNullSafe(stats[c]) for c in group] + [pos["_slice"] == stats["_slice"]]
-    stats_b = broadcast_if_small(stats, 1_000_000)
-    out = pos.join(stats_b, join_keys, "inner")
+    stats = stats.select(*[F.col(c).alias(f"_s_{i}") for i, c in enumerate(group)],
+                         F.col("_slice").alias("_s_slice"), "_first", "_before")
+    join_keys = [F.col(c).eqNullSafe(F.col(f"_s_{i}")) for i, c in enumerate(group)]
+    join_keys.append(F.col("_slice") == F.col("_s_slice"))
+    out = pos.join(broadcast_if_small(stats, 1_000_000), join_keys, "inner")
     out = out.select(
-        *[pos[c] for c in df.columns],
-        (F.col("_before") + (pos["_pos"] - F.col("_first")) + 1).cast("int").alias(name),
+        *df.columns,
+        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int").alias(name),
     )
     return out
