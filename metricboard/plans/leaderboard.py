@@ -172,12 +172,21 @@ def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True
         "cell_id", "bots", *IDENTITY, "key",
         (F.col("timestamp") >= F.col("_c_from")).cast("int").alias("_cur"),
     )
+    return counts_from_hits(sources.members, hits)
+
+
+def counts_from_hits(members_dim: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Steps 4 to 6 from tagged rows ``(cell_id, bots, identity, key, _cur)``.
+
+    ``_cur`` is 1 for a row of the current window and 0 for one of the
+    previous window. Returns ``(identities, totals)`` as ``identity_counts``.
+    """
     # Step 4: one row per cell, identity and key, with window flags.
     per_key = hits.groupBy("cell_id", "bots", *IDENTITY, "key").agg(
         F.max("_cur").alias("cur"), F.max(1 - F.col("_cur")).alias("prev"))
 
     # Step 5: member attributes and bot policy on the aggregated rows.
-    members = sources.members.select(F.col("id").alias("_mid"), "logo_url", "is_bot")
+    members = members_dim.select(F.col("id").alias("_mid"), "logo_url", "is_bot")
     per_key = per_key.join(broadcast_if_small(members, MAX_BROADCAST_ROWS),
                            F.col("memberid") == F.col("_mid"))
     per_key = per_key.where(bot_policy(F.col("bots"))).drop("_mid")
@@ -220,6 +229,11 @@ def leaderboards(sources: Sources, cells: DataFrame, *, bounds: dict | None = No
     """
     b = bounds or _collect_bounds(cells)
     identities, totals = identity_counts(sources, cells, bounds=b)
+    return rank_cells(identities, totals, cells, b)
+
+
+def rank_cells(identities: DataFrame, totals: DataFrame, cells: DataFrame, b: dict) -> DataFrame:
+    """Step 7: shares, change, rank and page of every cell."""
     limits = cells.select("cell_id", "row_limit", "row_offset")
     prev = previous_count()
     rows = identities.join(totals, "cell_id").select(
