@@ -46,9 +46,13 @@ FEATURES = ["log_events", "per_day", "night_share", "midnight_share"] + [
 
 def fit_bot_model(profiles: DataFrame, seed: int = 7):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assembler.transform(profiles.where(F.col("is_bot").isNotNull())).withColumn(
-        "label", F.col("is_bot").cast("double"))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    known = profiles.where(F.col("is_bot").isNotNull())
+    # Bots are rare: weight each class by the other's share so both count equally.
+    share = known.select(F.avg(F.col("is_bot").cast("double"))).first()[0] or 0.0
+    weight = F.when(F.col("is_bot"), F.lit(1.0 - share)).otherwise(F.lit(share))
+    train = assembler.transform(known).withColumn(
+        "label", F.col("is_bot").cast("double")).withColumn("weight", weight)
+    model = LogisticRegression(maxIter=50, regParam=0.01, weightCol="weight").fit(train)
     return assembler, model
 
 
