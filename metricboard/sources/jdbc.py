@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
@@ -26,4 +25,4 @@ def read_jdbc(spark: SparkSession, url: str, table: str, split_on: str, slices:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=split_on, lowerBound=int(bounds.lo),
                            upperBound=int(bounds.hi) + 1, numPartitions=slices,
-                           properties=props).where(F.lit(True))
+                           properties=props)
