@@ -168,7 +168,9 @@ def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True
         & (F.col("timestamp") >= lower)
         & (F.col("timestamp") < F.col("_c_to"))
     )
-    hits = tagged.join(broadcast_if_small(c, MAX_BROADCAST_ROWS), cond).select(
+    # The cell count is known from the bounds, so no extra job checks it.
+    c = F.broadcast(c) if b["n"] <= MAX_BROADCAST_ROWS else c
+    hits = tagged.join(c, cond).select(
         "cell_id", "bots", *IDENTITY, "key",
         (F.col("timestamp") >= F.col("_c_from")).cast("int").alias("_cur"),
     )
