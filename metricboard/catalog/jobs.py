@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
-from metricboard.catalog.snapshots import HISTORY_TABLE, STORE_COLUMNS, adopted_store, legacy_history
+from metricboard.catalog.snapshots import HISTORY_TABLE, STORE_COLUMNS, adopted_store, stored_history
 from metricboard.plans import jobs as J
 from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.refresh import (
@@ -52,7 +52,7 @@ def pending_cells(spark: SparkSession, location: str, d: ReportDefaults = DEFAUL
     grid = J.job_grid(spark, sources, jobs, d.as_of).where(
         F.col("date_from").isNotNull() & F.col("date_to").isNotNull())
     force = J.job_settings(jobs).select("job_name", "force")
-    stored = legacy_history(spark, location).groupBy(*CELL_KEY).agg(
+    stored = stored_history(spark, location).groupBy(*CELL_KEY).agg(
         F.max("last_calculated_at").alias("calculated_at"))
     s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in CELL_KEY], "calculated_at")
     joined = grid.join(force, "job_name").join(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.catalog.periods import standard_windows, tag_windows
-from metricboard.catalog.snapshots import HISTORY_TABLE, adopted_store, legacy_history
+from metricboard.catalog.snapshots import HISTORY_TABLE, adopted_store, stored_history
 from metricboard.plans import maintenance as M
 from metricboard.plans.leaderboard import IDENTITY, contribution_rows, leaderboards
 from metricboard.sources.tables import load_sources
@@ -20,7 +20,7 @@ INCREMENTAL_COLUMNS = ("metric_name", "time_range", "project_slug", "last_calcul
 
 def stale_cells(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     sources = load_sources(spark, location)
-    return M.stale_cells(sources, legacy_history(spark, location), d.tenant_id)
+    return M.stale_cells(sources, stored_history(spark, location), d.tenant_id)
 
 
 def incremental_refresh(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:

@@ -32,7 +32,7 @@ STORE_CODES = ("y", "7d")
 HISTORY_TABLE = "board_humans"
 
 
-def legacy_history(spark: SparkSession, location: str) -> DataFrame:
+def stored_history(spark: SparkSession, location: str) -> DataFrame:
     """Stored snapshots with the metric name every stored row now carries."""
     snaps = read_table(spark, location, "metric_snapshots")
     return snaps.withColumn("metric_name", F.concat(F.lit(METRIC_NAME_PREFIX), F.col("metric")))
@@ -40,7 +40,7 @@ def legacy_history(spark: SparkSession, location: str) -> DataFrame:
 
 def adopted_store(spark: SparkSession, location: str, table: str = HISTORY_TABLE) -> SnapshotStore:
     store = SnapshotStore(spark, scratch_path(spark, "store"))
-    store.import_rows(table, legacy_history(spark, location).select(*STORE_COLUMNS))
+    store.import_rows(table, stored_history(spark, location).select(*STORE_COLUMNS))
     return store
 
 
@@ -204,7 +204,7 @@ def snapshot_sizes(spark: SparkSession, location: str, d: ReportDefaults = DEFAU
 def _chosen_context(spark: SparkSession, location: str, older: bool) -> dict:
     """A stored context to act on: the latest window of the (metric, range,
     project) group with most windows; ties to the smallest key."""
-    hist = legacy_history(spark, location)
+    hist = stored_history(spark, location)
     ctx = hist.select("metric_name", "time_range", "project_slug", "date_from", "date_to").distinct()
     w = Window.partitionBy("metric_name", "time_range", "project_slug")
     ranked = ctx.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn(

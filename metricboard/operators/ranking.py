@@ -46,8 +46,7 @@ def top_k(df: DataFrame, k: int, by: Sequence[str], order: Sequence[Column],
 
 
 def page(df: DataFrame, limit: int | None, offset: int, by: Sequence[str],
-         order: Sequence[Column], name: str = "row_number",
-         scratch: str | None = None) -> DataFrame:
+         order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Ranks ``offset+1 .. offset+limit`` of each group, renumbered from 1.
 
     Without a limit every remaining row is kept; then the ranking is the

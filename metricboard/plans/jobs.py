@@ -19,7 +19,6 @@ from metricboard.operators.projects import select_projects
 from metricboard.sources.tables import Sources
 
 DELETE_KEYS = ("tr", "ps", "df", "dt")
-DURATION_UNITS = {"h": 3600, "m": 60, "s": 1}
 
 SETTINGS_COLUMNS = ("job_name", "table_name", "metric_names", "max_frequency_s", "row_limit",
                     "row_offset", "cleanup", "force", "drop", "ppt", "dry_run", "delete_keys",

@@ -119,9 +119,9 @@ LEADERBOARD = _struct(
     ("all_contributors", LongType()),
 )
 
-# Stored snapshots as an earlier system kept them: the envelope without
-# metric_name, then the leaderboard payload.
-LEGACY_SNAPSHOTS = StructType(
+# Stored snapshot history: the envelope without metric_name (each context
+# holds one metric, named by the payload's label), then the payload.
+HISTORY_SNAPSHOTS = StructType(
     [f for f in ENVELOPE.fields if f.name != "metric_name"] + list(LEADERBOARD.fields)
 )
 
@@ -133,6 +133,6 @@ TABLES: dict[str, StructType] = {
     "mv_subprojects": SUBPROJECTS,
     "metric_jobs": METRIC_JOBS,
     "sync_ledger": SYNC_LEDGER,
-    "metric_snapshots": LEGACY_SNAPSHOTS,
+    "metric_snapshots": HISTORY_SNAPSHOTS,
     "range_requests": RANGE_REQUESTS,
 }
