@@ -8,8 +8,8 @@ One refresh run at a run time ``as_of``:
 4. keeps the pending cells (not stored, forced, dropped, or a window still
    open when last computed);
 5. computes every pending cell of every job in **one** leaderboard plan;
-6. writes each table once (data and cell records in one commit), then
-   removes superseded snapshots where cleanup is on;
+6. writes each table once: data, cell records and the removal of superseded
+   snapshots (where cleanup is on) in one rewrite of the touched partitions;
 7. records the sync time of groups without failed cells.
 
 Writing data before the ledger, and a cell's record together with its rows,
@@ -192,15 +192,16 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
         targets = pending.select("cell_id", "target_table")
         tagged = result.join(F.broadcast(targets), "cell_id")
         for t in write_tables:
-            t_cells = pending.where(F.col("target_table") == t).select(*CELL_KEY)
+            t_pending = pending.where(F.col("target_table") == t)
+            t_cells = t_pending.select(*CELL_KEY)
             t_rows = tagged.where(F.col("target_table") == t).drop("cell_id", "target_table")
-            store.write_cells(t, t_rows, t_cells, as_of, rebuild=t in dropped)
+            # Superseded snapshots go in the same rewrite as the new cells.
+            t_clean = t_pending.where(F.col("cleanup")).select(*CELL_KEY)
+            has_clean = t_clean.limit(1).count() > 0
+            store.write_cells(t, t_rows, t_cells, as_of, rebuild=t in dropped,
+                              cleanup=t_clean if has_clean else None)
             if on_commit is not None:
                 on_commit(t)
-        for t in write_tables:
-            c = pending.where((F.col("target_table") == t) & F.col("cleanup")).select(*CELL_KEY)
-            if c.limit(1).count():
-                store.cleanup(t, c, as_of)
 
     if counts is None:
         counts = spark.createDataFrame([], "cell_id long, _rows long")

@@ -193,7 +193,10 @@ class SnapshotStore:
         if not replace_all:
             ordered = ordered.unionByName(self._tombstones(partitions, ordered, schema))
         frozen = ordered.repartition(*PARTITION_COLUMNS).sortWithinPartitions(
-            "project_slug", "date_from", "date_to", "row_number").checkpoint(eager=True)
+            "project_slug", "date_from", "date_to", "row_number")
+        if not replace_all:
+            # The new content is derived from the partitions it replaces.
+            frozen = frozen.checkpoint(eager=True)
         (frozen.write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
          .option("parquet.bloom.filter.enabled#project_slug", "true")
@@ -201,7 +204,8 @@ class SnapshotStore:
          .parquet(self.path(table)))
 
     def write_cells(self, table: str, rows: DataFrame, cells: DataFrame, calculated_at,
-                    mode: str = "replace", guess: bool = False, rebuild: bool = False) -> None:
+                    mode: str = "replace", guess: bool = False, rebuild: bool = False,
+                    cleanup: DataFrame | None = None) -> None:
         """Store computed cells.
 
         ``rows`` are enveloped result rows; ``cells`` lists every computed
@@ -209,7 +213,9 @@ class SnapshotStore:
         exactly its new rows afterwards; with ``merge`` new ranks overwrite
         stored ones but keep their stored calculation time, new ranks are
         added and surplus stored ranks stay. ``rebuild`` replaces the whole
-        table (dropping every earlier row and the old schema).
+        table (dropping every earlier row and the old schema). ``cleanup``
+        lists written cells whose superseded snapshots go in the same
+        rewrite (see ``cleanup``).
         """
         if mode not in ("replace", "merge"):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -230,6 +236,8 @@ class SnapshotStore:
             return
         touched = existing.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")
         touched = touched.where(F.col("row_number") != TOMBSTONE_RANK)
+        if cleanup is not None:
+            touched = self._without_superseded(touched, cleanup, calculated_at)
         others = _cell_match(touched, cells, "left_anti")
         if mode == "replace":
             content = others.unionByName(new_rows).unionByName(records)
@@ -280,6 +288,19 @@ class SnapshotStore:
         partitions = touched.select(*PARTITION_COLUMNS).distinct()
         self._commit(table, keep, partitions, schema)
 
+    @staticmethod
+    def _without_superseded(touched: DataFrame, computed: DataFrame, as_of) -> DataFrame:
+        c = computed.select(
+            F.col("metric_name").alias("_c_m"), F.col("time_range").alias("_c_tr"),
+            F.col("project_slug").alias("_c_ps"), F.col("date_from").alias("_c_df"),
+            F.col("date_to").alias("_c_dt")).distinct()
+        day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+        cond = ((touched["metric_name"] == c["_c_m"]) & (touched["time_range"] == c["_c_tr"])
+                & (touched["project_slug"] == c["_c_ps"]) & (touched["date_from"] < c["_c_df"])
+                & (touched["date_to"] < c["_c_dt"])
+                & (F.to_date(touched["last_calculated_at"]) < day))
+        return touched.join(F.broadcast(c), cond, "left_anti")
+
     def cleanup(self, table: str, computed: DataFrame, as_of) -> None:
         """Delete superseded snapshots of computed cells.
 
@@ -291,17 +312,8 @@ class SnapshotStore:
         if existing is None:
             return
         schema = self.schema(table)
-        c = computed.select(
-            F.col("metric_name").alias("_c_m"), F.col("time_range").alias("_c_tr"),
-            F.col("project_slug").alias("_c_ps"), F.col("date_from").alias("_c_df"),
-            F.col("date_to").alias("_c_dt")).distinct()
         partitions = computed.select(*PARTITION_COLUMNS).distinct()
         touched = existing.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")
-        day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
-        cond = ((touched["metric_name"] == c["_c_m"]) & (touched["time_range"] == c["_c_tr"])
-                & (touched["project_slug"] == c["_c_ps"]) & (touched["date_from"] < c["_c_df"])
-                & (touched["date_to"] < c["_c_dt"])
-                & (F.to_date(touched["last_calculated_at"]) < day))
-        keep = touched.join(F.broadcast(c), cond, "left_anti").where(
+        keep = self._without_superseded(touched, computed, as_of).where(
             F.col("row_number") != TOMBSTONE_RANK)
         self._commit(table, keep, partitions, schema)

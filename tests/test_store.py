@@ -155,3 +155,12 @@ def test_bulk_equals_cell_by_cell(spark, location):
         alone = leaderboards(sources, cells_frame(spark, [c])).drop("cell_id").collect()
         mine = [tuple(r)[1:] for r in bulk if r.cell_id == i]
         assert sorted(mine, key=str) == sorted((tuple(r) for r in alone), key=str)
+
+
+def test_restart_after_stop_equals_one_run(spark, location):
+    cols = ["table_name", "metric_name", "time_range", "project_slug", "last_calculated_at",
+            "date_from", "date_to", "row_number", "memberid", "platform", "username",
+            "contributions"]
+    once = JR.sync_jobs(spark, location).select(*cols).collect()
+    resumed = JR.refresh_restart(spark, location).select(*cols).collect()
+    assert sorted(map(tuple, once), key=str) == sorted(map(tuple, resumed), key=str)
