@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricboard.operators.joins import broadcast_if_small
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.catalog.snapshots import HISTORY_TABLE, STORE_COLUMNS, adopted_store, stored_history
 from metricboard.plans import jobs as J
@@ -198,6 +199,6 @@ def bulk_leaderboards(spark: SparkSession, location: str, d: ReportDefaults = DE
         F.coalesce("row_offset", F.lit(0)).cast("long").alias("row_offset"))
     rows = leaderboards(sources, cells)
     meta = grid.select("cell_id", *CELL_KEY)
-    out = envelope(rows, meta, d.as_of).join(F.broadcast(grid.select("cell_id", "job_name")),
+    out = envelope(rows, meta, d.as_of).join(broadcast_if_small(grid.select("cell_id", "job_name")),
                                              "cell_id")
     return out.select("job_name", *STORE_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricboard.operators.joins import broadcast_if_small
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.catalog.periods import standard_windows, tag_windows
 from metricboard.catalog.snapshots import HISTORY_TABLE, adopted_store, stored_history
@@ -42,7 +43,7 @@ def leaderboard_backfill(spark: SparkSession, location: str, d: ReportDefaults =
     sources = load_sources(spark, location)
     frame, meta = M.backfill_cells(spark, "activities", code, rolling, d.project_slug,
                                    d.tenant_id, d.bots, d.limit, d.backfill_from, d.backfill_to)
-    rows = leaderboards(sources, frame).join(F.broadcast(meta), "cell_id")
+    rows = leaderboards(sources, frame).join(broadcast_if_small(meta), "cell_id")
     return rows.select("metric_name", "time_range", "project_slug",
                        F.col("stamp").alias("last_calculated_at"), "date_from", "date_to",
                        "row_number", "memberid", "platform", "username", "contributions",

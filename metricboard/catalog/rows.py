@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricboard.operators.joins import broadcast_if_small, only_active, with_members, with_projects
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.functions import columns as C
 from metricboard.operators import filters as FL
-from metricboard.operators.joins import only_active, with_members, with_projects
 from metricboard.plans.leaderboard import IDENTITY, contribution_rows
 from metricboard.sources.tables import load_sources, read_table
 
@@ -58,7 +58,7 @@ def filter_bots(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS
 def filter_project(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     projects = read_table(spark, location, "mv_subprojects").where(FL.for_projects(d.project_slug))
     acts = _acts(spark, location).select("id", "segmentid")
-    return acts.join(F.broadcast(projects.select(F.col("id").alias("_sid"))),
+    return acts.join(broadcast_if_small(projects.select(F.col("id").alias("_sid"))),
                      F.col("segmentid") == F.col("_sid"), "left_semi").distinct()
 
 

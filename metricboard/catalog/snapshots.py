@@ -192,8 +192,9 @@ def progress_report(spark: SparkSession, location: str, d: ReportDefaults = DEFA
         F.max("all_contributors").alias("all_contributors"),
         F.avg("percent_total").alias("avg_percent_total"),
         F.avg("change_from_previous").alias("avg_change_from_previous"))
-    w = Window.orderBy(F.col("calculated_at").desc(), "project_slug", "time_range", "metric")
-    return groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit).drop("_r")
+    # A distributed top-k (each partition keeps its best rows), not a global window.
+    return groups.orderBy(F.col("calculated_at").desc(), "project_slug", "time_range",
+                          "metric").limit(limit)
 
 
 def snapshot_sizes(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricboard.operators.joins import broadcast_if_small
 from metricboard.functions.columns import to_identifier
 from metricboard.operators.filters import BOT_PREDICATES
 from metricboard.plans.jobs import freshness, job_grid, job_settings
@@ -51,7 +52,7 @@ def bot_policy_of(predicate):
 
 def envelope(rows: DataFrame, meta: DataFrame, calculated_at: dt.datetime) -> DataFrame:
     """Leaderboard rows of cells with their context, rank and calculation time."""
-    joined = rows.join(F.broadcast(meta), "cell_id")
+    joined = rows.join(broadcast_if_small(meta), "cell_id")
     return joined.select(
         "cell_id", "metric_name", "time_range", "project_slug",
         F.lit(calculated_at).cast("timestamp_ntz").alias("last_calculated_at"),
@@ -190,7 +191,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
         counts = result.groupBy("cell_id").agg(F.count(F.lit(1)).alias("_rows"))
         write_tables = sorted({r.target_table for r in pending.select("target_table").distinct().collect()})
         targets = pending.select("cell_id", "target_table")
-        tagged = result.join(F.broadcast(targets), "cell_id")
+        tagged = result.join(broadcast_if_small(targets), "cell_id")
         for t in write_tables:
             t_pending = pending.where(F.col("target_table") == t)
             t_cells = t_pending.select(*CELL_KEY)

@@ -45,6 +45,7 @@ from pyspark.sql.types import (
     YearMonthIntervalType,
 )
 
+from metricboard.operators.joins import broadcast_if_small
 from metricboard.sources import schemas
 
 PARTITION_COLUMNS = ("metric_name", "time_range")
@@ -105,7 +106,7 @@ def _cell_match(left: DataFrame, cells: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of rows on the cell key (NULL-safe on the slug)."""
     c = cells.select(*[F.col(k).alias(f"_k_{k}") for k in CELL_KEY]).distinct()
     cond = [left[k].eqNullSafe(c[f"_k_{k}"]) for k in CELL_KEY]
-    return left.join(F.broadcast(c), cond, how)
+    return left.join(broadcast_if_small(c), cond, how)
 
 
 class SnapshotStore:
@@ -234,7 +235,7 @@ class SnapshotStore:
             self._commit(table, new_rows.unionByName(records), partitions, schema,
                          replace_all=True)
             return
-        touched = existing.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")
+        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
         touched = touched.where(F.col("row_number") != TOMBSTONE_RANK)
         if cleanup is not None:
             touched = self._without_superseded(touched, cleanup, calculated_at)
@@ -267,7 +268,7 @@ class SnapshotStore:
         if existing is None:
             return
         schema = self.schema(table)
-        touched = existing.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")
+        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
         keep = touched.where(~F.coalesce(condition, F.lit(False))
                              & (F.col("row_number") != TOMBSTONE_RANK))
         self._commit(table, keep, partitions, schema)
@@ -282,8 +283,8 @@ class SnapshotStore:
         t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in match_cols]).distinct()
         cond = [existing[k] == t[f"_t_{k}"] for k in match_cols]
         part_targets = targets.select("metric_name").distinct()
-        touched = existing.join(F.broadcast(part_targets), "metric_name", "left_semi")
-        keep = touched.join(F.broadcast(t), cond, "left_anti").where(
+        touched = existing.join(broadcast_if_small(part_targets), "metric_name", "left_semi")
+        keep = touched.join(broadcast_if_small(t), cond, "left_anti").where(
             F.col("row_number") != TOMBSTONE_RANK)
         partitions = touched.select(*PARTITION_COLUMNS).distinct()
         self._commit(table, keep, partitions, schema)
@@ -299,7 +300,7 @@ class SnapshotStore:
                 & (touched["project_slug"] == c["_c_ps"]) & (touched["date_from"] < c["_c_df"])
                 & (touched["date_to"] < c["_c_dt"])
                 & (F.to_date(touched["last_calculated_at"]) < day))
-        return touched.join(F.broadcast(c), cond, "left_anti")
+        return touched.join(broadcast_if_small(c), cond, "left_anti")
 
     def cleanup(self, table: str, computed: DataFrame, as_of) -> None:
         """Delete superseded snapshots of computed cells.
@@ -313,7 +314,7 @@ class SnapshotStore:
             return
         schema = self.schema(table)
         partitions = computed.select(*PARTITION_COLUMNS).distinct()
-        touched = existing.join(F.broadcast(partitions), list(PARTITION_COLUMNS), "left_semi")
+        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
         keep = self._without_superseded(touched, computed, as_of).where(
             F.col("row_number") != TOMBSTONE_RANK)
         self._commit(table, keep, partitions, schema)
