@@ -202,3 +202,26 @@ def bulk_leaderboards(spark: SparkSession, location: str, d: ReportDefaults = DE
     out = envelope(rows, meta, d.as_of).join(broadcast_if_small(grid.select("cell_id", "job_name")),
                                              "cell_id")
     return out.select("job_name", *STORE_COLUMNS)
+
+
+# Reference SQL of the freshness decision (DuckDB dialect).
+FRESHNESS_SQL = """
+WITH g AS (
+  SELECT DISTINCT job_name, table_name, trim(m) AS metric_name, max_frequency
+  FROM (SELECT job_name, table_name, unnest(metrics) AS m, max_frequency FROM metric_jobs)
+  WHERE trim(m) <> ''),
+s AS (
+  SELECT g.*, CASE WHEN max_frequency IS NULL OR trim(max_frequency) = '' THEN NULL
+    ELSE list_sum(list_transform(regexp_extract_all(trim(max_frequency), '[0-9]+[hms]'),
+      lambda p: CAST(left(p, length(p) - 1) AS BIGINT) *
+        CASE right(p, 1) WHEN 'h' THEN 3600 WHEN 'm' THEN 60 ELSE 1 END)) END AS secs
+  FROM g)
+SELECT s.job_name, s.table_name, s.metric_name,
+  (s.secs IS NULL OR l.last_synced_at IS NULL
+   OR TIMESTAMP '{as_of}' > l.last_synced_at + s.secs * INTERVAL 1 SECOND) AS due
+FROM s LEFT JOIN sync_ledger l
+  ON l.metric_name = s.job_name || ':' || s.table_name || ':' || s.metric_name"""
+
+
+def jobs_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
+    return {"freshness_filter": FRESHNESS_SQL.format(as_of=d.as_of)}

@@ -68,8 +68,8 @@ WHERE a.deletedat IS NULL AND a.tenantid = '{tenant}' AND {bots}
   AND a.timestamp < TIMESTAMP '{date_to}'
 """
 
-# One cell's ranked leaderboard, paged by limit and offset.
-LEADERBOARD_SQL = """
+# Per-identity current and previous counts of one cell, with its totals.
+CELL_COUNTS_SQL = """
 WITH r AS ({rows}),
 cur AS (SELECT * FROM r WHERE timestamp >= TIMESTAMP '{date_from}'),
 prv AS (SELECT * FROM r WHERE timestamp < TIMESTAMP '{date_from}'),
@@ -81,7 +81,11 @@ p AS (SELECT memberid, platform, username, count(DISTINCT key) AS contributions
       FROM prv GROUP BY ALL),
 j AS (
   SELECT c.*, p.contributions AS prev FROM c LEFT JOIN p
-    ON c.memberid = p.memberid AND c.platform = p.platform AND c.username = p.username),
+    ON c.memberid = p.memberid AND c.platform = p.platform AND c.username = p.username)
+"""
+
+# One cell's ranked leaderboard, paged by limit and offset.
+LEADERBOARD_SQL = CELL_COUNTS_SQL.rstrip() + """,
 ranked AS (
   SELECT j.*, row_number() OVER (ORDER BY contributions DESC, memberid ASC NULLS LAST,
                                  platform ASC NULLS LAST, username ASC NULLS LAST) AS rn
@@ -116,6 +120,56 @@ def leaderboard_sql(label: str, d: ReportDefaults = DEFAULTS, *, limit: int | No
                                   limit=limit if limit is not None else d.limit, **params)
 
 
+# Reports derived from one cell's counts (DuckDB dialect).
+DERIVED_SQL = {
+    "contributor_counts": (
+        "SELECT logo_url, memberid, platform, username, is_bot, "
+        "CAST(contributions AS BIGINT) AS contributions FROM c"),
+    "left_join_previous": (
+        "SELECT memberid, platform, username, CAST(contributions AS BIGINT) AS contributions, "
+        "CAST(prev AS BIGINT) AS prev_contributions FROM j"),
+    "previous_period": (
+        "SELECT memberid, platform, username, CAST(prev AS BIGINT) AS prev_contributions "
+        "FROM j WHERE prev IS NOT NULL"),
+    "zero_if_null": (
+        "SELECT memberid, platform, username, CAST(prev AS BIGINT) AS prev_raw, "
+        "CAST(coalesce(prev, 0) AS BIGINT) AS prev_contributions FROM j"),
+    "change_from_previous": (
+        "SELECT memberid, platform, username, CAST(contributions AS BIGINT) AS contributions, "
+        "CAST(prev AS BIGINT) AS prev, CASE WHEN prev IS NULL THEN 100.0::DOUBLE "
+        "WHEN prev <> 0 THEN 100.0::DOUBLE * ((contributions - prev)::DOUBLE / prev::DOUBLE) "
+        "END AS change_from_previous FROM j"),
+    "cross_join_totals": (
+        "SELECT memberid, platform, username, CAST(contributions AS BIGINT) AS contributions, "
+        "CAST(t.all_contributions AS BIGINT) AS all_contributions, "
+        "CAST(t.all_contributors AS BIGINT) AS all_contributors FROM j, tot t"),
+    "contribution_total": (
+        "SELECT CAST(coalesce(max(all_contributions), 0) AS BIGINT) AS contributions FROM tot"),
+}
+
+
+def derived_sql(name: str, d: ReportDefaults = DEFAULTS) -> str:
+    predicate, key = METRIC_SQL["activities"]
+    params = dict(tenant=d.tenant_id, bots=BOT_SQL[d.bots], slug=d.project_slug,
+                  predicate=predicate, key=key, date_from=d.date_from, date_to=d.date_to)
+    base = CELL_COUNTS_SQL.format(rows=QUALIFYING_ROWS_SQL.format(**params), **params)
+    return base + DERIVED_SQL[name]
+
+
+def leaderboards_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
+    """Reference SQL of the leaderboard reports, by report name."""
+    out = {f"lead_{label.replace('-', '_')}": leaderboard_sql(label, d) for label in METRIC_SQL}
+    out.update({name: derived_sql(name, d) for name in DERIVED_SQL})
+    paged = leaderboard_sql("activities", d, limit=d.page_limit, offset=d.page_offset)
+    out["page_offset"] = (
+        "SELECT metric, row_number, memberid, platform, username, contributions, "
+        "prev_contributions, all_contributions, percent_total, change_from_previous, "
+        f"all_contributors FROM ({paged})")
+    out["union_metrics"] = " UNION ALL ".join(
+        f"SELECT * FROM ({leaderboard_sql(m, d)})" for m in d.metrics)
+    return out
+
+
 def _lead(spark: SparkSession, location: str, label: str, d: ReportDefaults) -> DataFrame:
     sources = load_sources(spark, location)
     return leaderboard(sources, label, d.project_slug, d.date_from, d.date_to, d.tenant_id,

@@ -244,3 +244,34 @@ def cleanup_superseded(spark: SparkSession, location: str, d: ReportDefaults = D
     return _store_rows(store, HISTORY_TABLE).select(
         "time_range", "project_slug", "date_from", "date_to", "row_number", "metric",
         "last_calculated_at", "memberid", "contributions")
+
+
+# Reference SQL of the read-only snapshot reports (DuckDB dialect).
+BUSIEST_CONTEXT_SQL = """
+SELECT project_slug, time_range FROM metric_snapshots GROUP BY ALL
+ORDER BY count(*) DESC, project_slug, time_range LIMIT 1"""
+
+SNAPSHOT_LOOKUP_SQL = """
+SELECT s.* FROM metric_snapshots s JOIN ({busiest}) b
+  ON s.project_slug = b.project_slug AND s.time_range = b.time_range"""
+
+PROGRESS_SQL = """
+SELECT project_slug, time_range, metric, min(date_from) AS date_from, max(date_to) AS date_to,
+       max(row_number) AS max_row, count(*) AS records, max(last_calculated_at) AS calculated_at,
+       max(all_contributions) AS all_contributions, max(all_contributors) AS all_contributors,
+       avg(percent_total) AS avg_percent_total,
+       avg(change_from_previous) AS avg_change_from_previous
+FROM metric_snapshots GROUP BY project_slug, time_range, metric
+ORDER BY calculated_at DESC, project_slug, time_range, metric LIMIT {limit}"""
+
+SIZES_SQL = """
+SELECT project_slug, time_range, max(row_number) AS max_row FROM metric_snapshots
+GROUP BY project_slug, time_range"""
+
+
+def snapshots_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
+    return {
+        "snapshot_lookup": SNAPSHOT_LOOKUP_SQL.format(busiest=BUSIEST_CONTEXT_SQL),
+        "progress_report": PROGRESS_SQL.format(limit=60),
+        "snapshot_sizes": SIZES_SQL,
+    }
