@@ -73,3 +73,32 @@ def approx_contributor_counts(spark: SparkSession, location: str, d: ReportDefau
     tagged = tag_windows(rows.select("timestamp", "project_slug", *IDENTITY), windows)
     return tagged.groupBy("project_slug", "time_range").agg(
         F.approx_count_distinct(identity_text(*IDENTITY), rsd).cast("double").alias("estimate"))
+
+
+# Reference SQL of the stale-cell report (DuckDB dialect).
+STALE_CELLS_SQL = """
+WITH ctx AS (
+  SELECT metric, time_range, project_slug, date_from, date_to,
+         max(last_calculated_at) AS calculated_at
+  FROM metric_snapshots GROUP BY metric, time_range, project_slug, date_from, date_to),
+tagged AS ({tagged})
+SELECT ctx.metric, ctx.time_range, ctx.project_slug, ctx.date_from, ctx.date_to,
+       count(DISTINCT t.id) AS late_rows
+FROM ctx JOIN tagged t ON t.metric = ctx.metric AND t.project_slug = ctx.project_slug
+  AND t.timestamp >= CAST(ctx.date_from - CAST(ctx.date_to - ctx.date_from AS INTEGER) AS TIMESTAMP)
+  AND t.timestamp < CAST(ctx.date_to AS TIMESTAMP)
+  AND (t.createdat > ctx.calculated_at OR t.deletedat > ctx.calculated_at)
+GROUP BY ctx.metric, ctx.time_range, ctx.project_slug, ctx.date_from, ctx.date_to"""
+
+TAGGED_ROWS_SQL = """
+SELECT '{label}' AS metric, a.id, p.project_slug, a.timestamp, a.createdat, a.deletedat
+FROM activities a JOIN mv_subprojects p ON a.segmentid = p.id
+WHERE a.tenantid = '{tenant}' AND {predicate}"""
+
+
+def maintenance_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
+    from metricboard.catalog.leaderboards import METRIC_SQL
+    tagged = " UNION ALL ".join(
+        TAGGED_ROWS_SQL.format(label=label, tenant=d.tenant_id, predicate=pred)
+        for label, (pred, _key) in METRIC_SQL.items())
+    return {"stale_cells": STALE_CELLS_SQL.format(tagged=tagged)}

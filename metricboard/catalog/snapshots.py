@@ -269,8 +269,21 @@ SELECT project_slug, time_range, max(row_number) AS max_row FROM metric_snapshot
 GROUP BY project_slug, time_range"""
 
 
+ENVELOPE_SQL = """
+SELECT 'contr-lead-activities' AS metric_name, '{code}' AS time_range, '{slug}' AS project_slug,
+       TIMESTAMP '{as_of}' AS last_calculated_at, DATE '{date_from}' AS date_from,
+       DATE '{date_to}' AS date_to, row_number, metric, logo_url, memberid, platform, username,
+       is_bot, contributions, prev_contributions, all_contributions, percent_total,
+       change_from_previous, all_contributors
+FROM ({board})"""
+
+
 def snapshots_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
+    from metricboard.catalog.leaderboards import leaderboard_sql
     return {
+        "snapshot_envelope": ENVELOPE_SQL.format(
+            code=d.time_range, slug=d.project_slug, as_of=d.as_of, date_from=d.date_from,
+            date_to=d.date_to, board=leaderboard_sql("activities", d)),
         "snapshot_lookup": SNAPSHOT_LOOKUP_SQL.format(busiest=BUSIEST_CONTEXT_SQL),
         "progress_report": PROGRESS_SQL.format(limit=60),
         "snapshot_sizes": SIZES_SQL,

@@ -2,13 +2,14 @@
 
 import pytest
 
-from metricboard.catalog import jobs, leaderboards, snapshots
+from metricboard.catalog import jobs, leaderboards, maintenance, snapshots
 from tests.conftest import assert_same_rows
 
 CASES = {}
 for module, sql in ((leaderboards, leaderboards.leaderboards_reference_sql()),
                     (snapshots, snapshots.snapshots_reference_sql()),
-                    (jobs, jobs.jobs_reference_sql())):
+                    (jobs, jobs.jobs_reference_sql()),
+                    (maintenance, maintenance.maintenance_reference_sql())):
     for name, text in sql.items():
         if not name.startswith("lead_"):
             CASES[name] = (module, text)
