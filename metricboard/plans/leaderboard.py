@@ -192,9 +192,10 @@ def counts_from_hits(members_dim: DataFrame, hits: DataFrame) -> tuple[DataFrame
     per_key = per_key.join(broadcast_if_small(members, MAX_BROADCAST_ROWS),
                            F.col("memberid") == F.col("_mid"))
     per_key = per_key.where(bot_policy(F.col("bots"))).drop("_mid")
-    # Both the identity roll-up and the totals read these rows; the two
-    # branches prune columns differently, so Spark would not reuse one
-    # exchange. Materialize them once (far fewer rows than the log).
+    # Both the identity roll-up and the totals read these rows. Each branch
+    # prunes a different set of aggregates, so their shuffles differ and
+    # Spark would scan the log once per branch; materialize the rows once
+    # instead (they are far fewer than the log's rows).
     per_key = per_key.checkpoint(eager=True)
 
     has_key = F.col("key").isNotNull()

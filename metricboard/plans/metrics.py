@@ -110,7 +110,7 @@ def tag_metrics(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
         F.when(m.takes_part(main), F.struct(F.lit(m.label).alias("metric"), m.key().alias("key")))
         for m in metrics
     ])
-    tagged = rows.withColumn("_tag", F.explode(F.filter(tags, lambda t: t.isNotNull())))
+    tagged = rows.withColumn("_tag", F.explode(tags)).where(F.col("_tag").isNotNull())
     tagged = tagged.withColumn("metric", F.col("_tag.metric")).withColumn("key", F.col("_tag.key"))
     drop = ["_tag"] + (["_main"] if needs_main else [])
     return tagged.drop(*drop)
