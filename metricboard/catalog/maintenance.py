@@ -30,7 +30,7 @@ def incremental_refresh(spark: SparkSession, location: str, d: ReportDefaults =
     store = adopted_store(spark, location)
     stored = store.read(HISTORY_TABLE).withColumn(
         "metric", F.regexp_replace("metric_name", "^contr-lead-", ""))
-    stale = M.stale_cells(sources, stored, d.tenant_id)
+    stale = M.stale_cells(sources, stored, d.tenant_id, arrived_by=d.as_of)
     rows, keys = M.recompute_contexts(spark, sources, stale, d.tenant_id, d.bots, d.limit, d.as_of)
     if rows is not None:
         store.write_cells(HISTORY_TABLE, rows, keys, d.as_of)

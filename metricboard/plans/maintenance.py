@@ -25,11 +25,14 @@ from metricboard.sources.tables import Sources
 CONTEXT = ("metric", "time_range", "project_slug", "date_from", "date_to")
 
 
-def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str) -> DataFrame:
+def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str,
+                arrived_by: dt.datetime | None = None) -> DataFrame:
     """Stored contexts with rows that arrived or were deleted after their calculation.
 
     ``stored`` holds result rows with ``metric`` (label), the context columns
-    and ``last_calculated_at``. Member and bot filters do not apply.
+    and ``last_calculated_at``. Member and bot filters do not apply. With
+    ``arrived_by``, only arrivals and deletions up to that time count, so a
+    refresh at that time leaves nothing stale behind.
     """
     contexts = stored.groupBy(*CONTEXT).agg(F.max("last_calculated_at").alias("calculated_at"))
     contexts = contexts.withColumn(
@@ -52,12 +55,17 @@ def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str) -> DataFram
     tagged = with_projects(tag_metrics(acts, metrics), sources.projects)
     c = contexts.select(*[F.col(k).alias(f"_c_{k}") for k in CONTEXT], "calculated_at",
                         "_prev_from")
+    arrived = F.col("createdat") > F.col("calculated_at")
+    deleted = F.col("deletedat") > F.col("calculated_at")
+    if arrived_by is not None:
+        by = F.lit(arrived_by).cast("timestamp_ntz")
+        arrived = arrived & (F.col("createdat") <= by)
+        deleted = deleted & (F.col("deletedat") <= by)
     cond = ((F.col("metric") == F.col("_c_metric"))
             & (F.col("project_slug") == F.col("_c_project_slug"))
             & (F.col("timestamp") >= day_start(F.col("_prev_from")))
             & (F.col("timestamp") < day_start(F.col("_c_date_to")))
-            & ((F.col("createdat") > F.col("calculated_at"))
-               | (F.col("deletedat") > F.col("calculated_at"))))
+            & (arrived | deleted))
     hits = tagged.join(broadcast_if_small(c, MAX_BROADCAST_ROWS), cond)
     late = hits.groupBy(*[f"_c_{k}" for k in CONTEXT]).agg(
         F.count_distinct("id").cast("long").alias("late_rows"))

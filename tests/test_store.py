@@ -164,3 +164,13 @@ def test_restart_after_stop_equals_one_run(spark, location):
     once = JR.sync_jobs(spark, location).select(*cols).collect()
     resumed = JR.refresh_restart(spark, location).select(*cols).collect()
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, resumed), key=str)
+
+
+def test_incremental_refresh_leaves_nothing_stale(spark, location):
+    from metricboard.catalog import maintenance as MR
+    from metricboard.catalog.defaults import DEFAULTS as d
+    from metricboard.plans.maintenance import stale_cells
+    after = MR.incremental_refresh(spark, location).withColumn(
+        "metric", F.regexp_replace("metric_name", "^contr-lead-", ""))
+    again = stale_cells(load_sources(spark, location), after, d.tenant_id, arrived_by=d.as_of)
+    assert again.count() == 0
