@@ -116,6 +116,22 @@ def contribution_rows(sources: Sources, *, tenant_id: str, bots: str, date_from:
     return joined.drop("_mid")
 
 
+def bounds_of(cells: Sequence[Cell]) -> dict:
+    """Control facts of cells known on the driver (same keys as a collected cell table)."""
+    def prev_from(c: Cell) -> dt.date:
+        return c.date_from - (c.date_to - c.date_from)
+    limited = [(c.row_offset or 0) + c.row_limit for c in cells if c.row_limit is not None]
+    return {
+        "tenants": sorted({c.tenant_id for c in cells}),
+        "metrics": sorted({metric(c.metric).label for c in cells}),
+        "lo": min(prev_from(c) for c in cells) if cells else None,
+        "hi": max(c.date_to for c in cells) if cells else None,
+        "max_rank": max(limited) if limited else None,
+        "unlimited": int(any(c.row_limit is None for c in cells)),
+        "n": len(cells),
+    }
+
+
 def _collect_bounds(cells: DataFrame) -> dict:
     """Control facts of a (small) cell table: tenants, metrics, bounds, limits."""
     agg = cells.agg(
@@ -277,5 +293,5 @@ def leaderboard(sources: Sources, metric_label: str, project_slug: str, date_fro
     """One cell's leaderboard in result order columns (``metric``, ``row_number``, ...)."""
     spark = sources.activities.sparkSession
     cell = Cell(metric_label, project_slug, date_from, date_to, tenant_id, bots, limit, offset)
-    out = leaderboards(sources, cells_frame(spark, [cell]))
+    out = leaderboards(sources, cells_frame(spark, [cell]), bounds=bounds_of([cell]))
     return out.select(*OUTPUT_COLUMNS)
