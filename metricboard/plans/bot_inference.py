@@ -22,8 +22,13 @@ PROFILE_TYPES = ISSUE_PR_TYPES + COMMIT_TYPES + ("star", "fork", "discussion-sta
 
 
 def member_profiles(activities: DataFrame, members: DataFrame) -> DataFrame:
-    """One feature row per member that has activity (live or not)."""
-    acts = activities.select("id", "memberid", "type", "timestamp").distinct()
+    """One feature row per member that has activity (live or not).
+
+    The features are shares and rates, so the few exact repeats of rows are
+    not removed first: that would shuffle the whole log, where grouping by
+    member lets each task pre-aggregate its rows.
+    """
+    acts = activities.select("id", "memberid", "type", "timestamp")
     hour = F.hour("timestamp")
     agg = acts.groupBy("memberid").agg(
         F.count(F.lit(1)).alias("_n"),
