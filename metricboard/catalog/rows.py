@@ -156,8 +156,7 @@ def previous_window(spark: SparkSession, location: str, d: ReportDefaults = DEFA
 def semi_join_current(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """Previous-window rows of identities that are active in the current window."""
     sources = load_sources(spark, location)
-    prev_from, _ = C.previous_window(F.lit(d.date_from), F.lit(d.date_to))
-    prev_lo = spark.range(1).select(prev_from).collect()[0][0]
+    prev_lo = d.date_from - (d.date_to - d.date_from)
     curr = contribution_rows(sources, tenant_id=d.tenant_id, bots=d.bots, date_from=d.date_from,
                              date_to=d.date_to).where(F.col("project_slug") == d.project_slug)
     prev = contribution_rows(sources, tenant_id=d.tenant_id, bots=d.bots, date_from=prev_lo,

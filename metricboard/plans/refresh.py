@@ -150,8 +150,8 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     if ledger is None:
         ledger = spark.createDataFrame([], "metric_name string, last_synced_at timestamp_ntz")
     grid, tables, info = plan_cells(spark, sources, jobs, ledger, store, as_of)
-    dropped = {t for t in tables if grid.where(
-        (F.col("target_table") == t) & F.col("dropped")).limit(1).count()}
+    dropped = {r.target_table for r in grid.where(F.col("dropped")).select(
+        "target_table").distinct().collect()}
 
     if not dry_run:
         # Row deletions asked for by jobs, before pending cells are decided.
