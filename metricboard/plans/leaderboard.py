@@ -155,6 +155,17 @@ def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True
     ``prev_n``; ``totals`` has ``cell_id``, ``all_contributions`` and
     ``all_contributors``.
     """
+    return counts_from_hits(sources.members, cell_hits(sources, cells, previous=previous,
+                                                       bounds=bounds))
+
+
+def cell_hits(sources: Sources, cells: DataFrame, *, previous: bool = True,
+              bounds: dict | None = None) -> DataFrame:
+    """Steps 1 to 3: activity rows tagged with every cell that counts them.
+
+    Columns ``cell_id, bots, memberid, platform, username, key, _cur``. The
+    log is scanned once however many cells there are.
+    """
     b = bounds or _collect_bounds(cells)
     if not b["n"]:
         raise ValueError("no cells to compute")
@@ -190,7 +201,7 @@ def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True
         "cell_id", "bots", *IDENTITY, "key",
         (F.col("timestamp") >= F.col("_c_from")).cast("int").alias("_cur"),
     )
-    return counts_from_hits(sources.members, hits)
+    return hits
 
 
 def counts_from_hits(members_dim: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -29,3 +29,20 @@ def test_filters_pushed_and_columns_pruned(spark, location):
         assert pushed in text
     read_schema = text[text.index("ReadSchema:"):].split("\n")[0]
     assert "title" not in read_schema and "attributes" not in read_schema
+
+
+def test_one_scan_of_the_log_for_any_number_of_cells(spark, location):
+    import datetime as dt
+    from metricboard.plans.leaderboard import Cell, cell_hits, cells_frame
+    sources = load_sources(spark, location)
+
+    def scans(n_cells):
+        cells = [Cell(m, p, dt.date(2025, 1, 1), dt.date(2025, 1, 1) + dt.timedelta(days=30 * k),
+                      d.tenant_id) for m in ("activities", "commits", "pr-reviews")
+                 for p in ("velmar", "zanpe") for k in range(1, n_cells + 1)]
+        hits = cell_hits(sources, cells_frame(spark, cells))
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+        return plan.count("activities.parquet")
+
+    assert scans(1) == 1
+    assert scans(5) == 1
