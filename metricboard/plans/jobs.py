@@ -30,10 +30,11 @@ def _flag(col: Column) -> Column:
 
 
 def _count(col: Column) -> tuple[Column, Column]:
-    """(value, invalid) of a non-negative integer setting; NULL when unset."""
+    """(value, invalid) of a non-negative integer setting; NULL when unset or blank."""
     text = F.trim(col)
     valid = text.rlike(r"^[0-9]+$")
-    return F.when(valid, text.cast("long")), col.isNotNull() & ~F.coalesce(valid, F.lit(False))
+    unset = col.isNull() | (F.length(text) == 0)
+    return F.when(valid, text.cast("long")), ~unset & ~F.coalesce(valid, F.lit(False))
 
 
 def duration_seconds(col: Column) -> tuple[Column, Column]:

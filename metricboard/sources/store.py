@@ -193,8 +193,12 @@ class SnapshotStore:
         ordered = content.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if not replace_all:
             ordered = ordered.unionByName(self._tombstones(partitions, ordered, schema))
-        frozen = ordered.repartition(*PARTITION_COLUMNS).sortWithinPartitions(
-            "project_slug", "date_from", "date_to", "row_number")
+        # Range partitioning on the partition columns and then the lookup order
+        # keeps every task's share bounded (one metric and range may hold most
+        # rows) and leaves each file sorted by project, window and rank, so
+        # lookups skip files and row groups by their min/max statistics.
+        layout = [*PARTITION_COLUMNS, "project_slug", "date_from", "date_to", "row_number"]
+        frozen = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout)
         if not replace_all:
             # The new content is derived from the partitions it replaces.
             frozen = frozen.checkpoint(eager=True)
