@@ -223,5 +223,46 @@ FROM s LEFT JOIN sync_ledger l
   ON l.metric_name = s.job_name || ':' || s.table_name || ':' || s.metric_name"""
 
 
+# Reference SQL of the validated job settings (DuckDB dialect).
+JOB_SETTINGS_SQL = """
+WITH j AS (
+  SELECT *, list_filter(list_transform(coalesce(metrics, []), lambda m: trim(m)),
+                        lambda m: m IS NOT NULL AND m <> '') AS names,
+         trim(extra_env."limit") AS lim, trim(extra_env."offset") AS off,
+         trim(max_frequency) AS freq
+  FROM metric_jobs),
+v AS (
+  SELECT *,
+    list_filter(names, lambda m, i: list_position(names, m) = i) AS metric_names,
+    CASE WHEN freq IS NULL OR freq = '' THEN NULL
+      WHEN regexp_full_match(freq, '([0-9]+[hms])+') THEN
+        list_sum(list_transform(regexp_extract_all(freq, '[0-9]+[hms]'),
+          lambda p: CAST(left(p, length(p) - 1) AS BIGINT) *
+            CASE right(p, 1) WHEN 'h' THEN 3600 WHEN 'm' THEN 60 ELSE 1 END)) END AS secs,
+    (freq IS NOT NULL AND freq <> '' AND NOT regexp_full_match(freq, '([0-9]+[hms])+')) AS bad_freq,
+    CASE WHEN regexp_full_match(lim, '[0-9]+') THEN CAST(lim AS BIGINT) END AS row_limit,
+    (lim IS NOT NULL AND lim <> '' AND NOT regexp_full_match(lim, '[0-9]+')) AS bad_limit,
+    CASE WHEN regexp_full_match(off, '[0-9]+') THEN CAST(off AS BIGINT) END AS row_offset,
+    (off IS NOT NULL AND off <> '' AND NOT regexp_full_match(off, '[0-9]+')) AS bad_offset,
+    CASE WHEN extra_env."delete" IS NOT NULL THEN
+      list_transform(string_split(extra_env."delete", ','), lambda k: trim(k)) END AS delete_keys
+  FROM j)
+SELECT job_name, table_name, metric_names, secs AS max_frequency_s, row_limit, row_offset,
+  coalesce(length(extra_env.cleanup) > 0, false) AS cleanup,
+  coalesce(length(extra_env.force_calc) > 0, false) AS force,
+  coalesce(length(extra_env."drop") > 0, false) AS "drop",
+  coalesce(length(extra_env.ppt) > 0, false) AS ppt,
+  coalesce(length(extra_env.dry_run) > 0, false) AS dry_run,
+  delete_keys,
+  CASE WHEN bad_limit THEN 'invalid limit' WHEN bad_offset THEN 'invalid offset'
+       WHEN bad_freq THEN 'invalid max_frequency'
+       WHEN coalesce(len(list_filter(delete_keys,
+                     lambda k: k NOT IN ('tr', 'ps', 'df', 'dt'))) > 0, false)
+         THEN 'invalid delete key'
+       WHEN len(metric_names) = 0 THEN 'empty metric list' END AS error
+FROM v"""
+
+
 def jobs_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
-    return {"freshness_filter": FRESHNESS_SQL.format(as_of=d.as_of)}
+    return {"freshness_filter": FRESHNESS_SQL.format(as_of=d.as_of),
+            "job_settings": JOB_SETTINGS_SQL}
