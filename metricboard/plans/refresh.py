@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricboard.operators.joins import broadcast_if_small
+from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from metricboard.functions.columns import to_identifier
 from metricboard.operators.filters import BOT_PREDICATES
 from metricboard.plans.jobs import freshness, job_grid, job_settings
@@ -50,9 +50,14 @@ def bot_policy_of(predicate):
     return expr
 
 
-def envelope(rows: DataFrame, meta: DataFrame, calculated_at: dt.datetime) -> DataFrame:
-    """Leaderboard rows of cells with their context, rank and calculation time."""
-    joined = rows.join(broadcast_if_small(meta), "cell_id")
+def envelope(rows: DataFrame, meta: DataFrame, calculated_at: dt.datetime,
+             small: bool | None = None) -> DataFrame:
+    """Leaderboard rows of cells with their context, rank and calculation time.
+
+    ``small`` states a row-count check of ``meta`` done by the caller.
+    """
+    side = broadcast_if_small(meta) if small is None else (F.broadcast(meta) if small else meta)
+    joined = rows.join(side, "cell_id")
     return joined.select(
         "cell_id", "metric_name", "time_range", "project_slug",
         F.lit(calculated_at).cast("timestamp_ntz").alias("last_calculated_at"),
@@ -187,11 +192,12 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
             F.coalesce("row_offset", F.lit(0)).cast("long").alias("row_offset"))
         rows = leaderboards(sources, cells)
         meta = pending.select("cell_id", *CELL_KEY)
-        result = envelope(rows, meta, as_of).checkpoint(eager=True)
+        small = has_at_most(pending, MAX_BROADCAST_ROWS)
+        result = envelope(rows, meta, as_of, small).checkpoint(eager=True)
         counts = result.groupBy("cell_id").agg(F.count(F.lit(1)).alias("_rows"))
         write_tables = sorted({r.target_table for r in pending.select("target_table").distinct().collect()})
         targets = pending.select("cell_id", "target_table")
-        tagged = result.join(broadcast_if_small(targets), "cell_id")
+        tagged = result.join(F.broadcast(targets) if small else targets, "cell_id")
         for t in write_tables:
             t_pending = pending.where(F.col("target_table") == t)
             t_cells = t_pending.select(*CELL_KEY)

@@ -45,7 +45,7 @@ from pyspark.sql.types import (
     YearMonthIntervalType,
 )
 
-from metricboard.operators.joins import broadcast_if_small
+from metricboard.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from metricboard.sources import schemas
 
 PARTITION_COLUMNS = ("metric_name", "time_range")
@@ -102,11 +102,20 @@ def normalize(df: DataFrame, guess: bool = False) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
 
-def _cell_match(left: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+def _hint(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast a side whose row count was checked (``small``)."""
+    return F.broadcast(df) if small else df
+
+
+def _is_small(cells: DataFrame) -> bool:
+    return has_at_most(cells, MAX_BROADCAST_ROWS)
+
+
+def _cell_match(left: DataFrame, cells: DataFrame, how: str, small: bool) -> DataFrame:
     """Semi or anti join of rows on the cell key (NULL-safe on the slug)."""
     c = cells.select(*[F.col(k).alias(f"_k_{k}") for k in CELL_KEY]).distinct()
     cond = [left[k].eqNullSafe(c[f"_k_{k}"]) for k in CELL_KEY]
-    return left.join(broadcast_if_small(c), cond, how)
+    return left.join(_hint(c, small), cond, how)
 
 
 class SnapshotStore:
@@ -195,8 +204,9 @@ class SnapshotStore:
             ordered = ordered.unionByName(self._tombstones(partitions, ordered, schema))
         # Range partitioning on the partition columns and then the lookup order
         # keeps every task's share bounded (one metric and range may hold most
-        # rows) and leaves each file sorted by project, window and rank, so
-        # lookups skip files and row groups by their min/max statistics.
+        # rows), gives each partition a few large files rather than one per
+        # task, and leaves each file sorted by project, window and rank, so
+        # lookups skip row groups by their min/max statistics.
         layout = [*PARTITION_COLUMNS, "project_slug", "date_from", "date_to", "row_number"]
         frozen = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout)
         if not replace_all:
@@ -239,15 +249,18 @@ class SnapshotStore:
             self._commit(table, new_rows.unionByName(records), partitions, schema,
                          replace_all=True)
             return
-        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
+        # One size check of the cell list covers every side derived from it.
+        small = _is_small(cells)
+        touched = existing.join(_hint(partitions, small), list(PARTITION_COLUMNS), "left_semi")
         touched = touched.where(F.col("row_number") != TOMBSTONE_RANK)
         if cleanup is not None:
-            touched = self._without_superseded(touched, cleanup, calculated_at)
-        others = _cell_match(touched, cells, "left_anti")
+            touched = self._without_superseded(touched, cleanup, calculated_at,
+                                               _is_small(cleanup))
+        others = _cell_match(touched, cells, "left_anti", small)
         if mode == "replace":
             content = others.unionByName(new_rows).unionByName(records)
         else:
-            old = _cell_match(touched, cells, "left_semi").where(F.col("row_number") >= 1)
+            old = _cell_match(touched, cells, "left_semi", small).where(F.col("row_number") >= 1)
             keys = list(CELL_KEY) + ["row_number"]
             old_ts = old.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
                                 F.col("last_calculated_at").alias("_old_ts"))
@@ -272,7 +285,8 @@ class SnapshotStore:
         if existing is None:
             return
         schema = self.schema(table)
-        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
+        touched = existing.join(_hint(partitions, _is_small(partitions)), list(PARTITION_COLUMNS),
+                                "left_semi")
         keep = touched.where(~F.coalesce(condition, F.lit(False))
                              & (F.col("row_number") != TOMBSTONE_RANK))
         self._commit(table, keep, partitions, schema)
@@ -287,14 +301,16 @@ class SnapshotStore:
         t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in match_cols]).distinct()
         cond = [existing[k] == t[f"_t_{k}"] for k in match_cols]
         part_targets = targets.select("metric_name").distinct()
-        touched = existing.join(broadcast_if_small(part_targets), "metric_name", "left_semi")
-        keep = touched.join(broadcast_if_small(t), cond, "left_anti").where(
+        small = _is_small(targets)
+        touched = existing.join(_hint(part_targets, small), "metric_name", "left_semi")
+        keep = touched.join(_hint(t, small), cond, "left_anti").where(
             F.col("row_number") != TOMBSTONE_RANK)
         partitions = touched.select(*PARTITION_COLUMNS).distinct()
         self._commit(table, keep, partitions, schema)
 
     @staticmethod
-    def _without_superseded(touched: DataFrame, computed: DataFrame, as_of) -> DataFrame:
+    def _without_superseded(touched: DataFrame, computed: DataFrame, as_of,
+                            small: bool) -> DataFrame:
         c = computed.select(
             F.col("metric_name").alias("_c_m"), F.col("time_range").alias("_c_tr"),
             F.col("project_slug").alias("_c_ps"), F.col("date_from").alias("_c_df"),
@@ -304,7 +320,7 @@ class SnapshotStore:
                 & (touched["project_slug"] == c["_c_ps"]) & (touched["date_from"] < c["_c_df"])
                 & (touched["date_to"] < c["_c_dt"])
                 & (F.to_date(touched["last_calculated_at"]) < day))
-        return touched.join(broadcast_if_small(c), cond, "left_anti")
+        return touched.join(_hint(c, small), cond, "left_anti")
 
     def cleanup(self, table: str, computed: DataFrame, as_of) -> None:
         """Delete superseded snapshots of computed cells.
@@ -318,7 +334,8 @@ class SnapshotStore:
             return
         schema = self.schema(table)
         partitions = computed.select(*PARTITION_COLUMNS).distinct()
-        touched = existing.join(broadcast_if_small(partitions), list(PARTITION_COLUMNS), "left_semi")
-        keep = self._without_superseded(touched, computed, as_of).where(
+        small = _is_small(computed)
+        touched = existing.join(_hint(partitions, small), list(PARTITION_COLUMNS), "left_semi")
+        keep = self._without_superseded(touched, computed, as_of, small).where(
             F.col("row_number") != TOMBSTONE_RANK)
         self._commit(table, keep, partitions, schema)
