@@ -80,3 +80,25 @@ def test_hand_worked_leaderboard(tables, label):
            for r in out]
     assert got == EXPECTED[label]
     assert [r.row_number for r in out] == list(range(1, len(out) + 1))
+
+
+def test_stream_of_the_rows_gives_the_same_board(spark, tables, tmp_path):
+    """The made-up rows arrive as three files, with a repeat; a stop and resume in between."""
+    from metricboard.plans.leaderboard import Cell
+    from metricboard.streaming.leaderboard import leaderboard_from_state, start_leaderboard_stream
+    acts = spark.createDataFrame(ROWS + [ROWS[0]], schemas.ACTIVITIES)
+    src = str(tmp_path / "arrivals")
+    for part in range(3):
+        acts.where(f"CAST(id AS INT) % 3 = {part}").coalesce(1).write.mode("append").parquet(src)
+    cell = Cell("activities", "alpha", dt.date(2024, 1, 15), dt.date(2024, 1, 22), "t1", "humans", 200, 0)
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    q = start_leaderboard_stream(spark, src, state, ckpt, tables, cell, available_now=False)
+    while not q.recentProgress and q.isActive:
+        q.awaitTermination(1)
+    q.stop()
+    start_leaderboard_stream(spark, src, state, ckpt, tables, cell).awaitTermination()
+    streamed = leaderboard_from_state(spark, state, tables, cell).orderBy("row_number").collect()
+    batch = leaderboard(tables, "activities", "alpha", cell.date_from, cell.date_to, "t1",
+                        "humans", 200).orderBy("row_number").collect()
+    assert streamed == batch
+    assert [r.memberid for r in streamed] == ["m1", "m2", "m5"]
