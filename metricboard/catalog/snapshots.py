@@ -151,8 +151,10 @@ def per_project_tables(spark: SparkSession, location: str, d: ReportDefaults = D
 
 
 def lookup_layout(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
-    """Stored history laid out for lookups, then one project's rows looked up."""
-    store = adopted_store(spark, location)
+    """Stored history laid out for lookups by metric, then one project's rows looked up."""
+    store = SnapshotStore(spark, scratch_path(spark, "store"))
+    store.set_lookup(HISTORY_TABLE, ["metric"])
+    store.import_rows(HISTORY_TABLE, stored_history(spark, location).select(*STORE_COLUMNS))
     slug, code = _busiest_context(spark, location)
     rows = store.read(HISTORY_TABLE)
     return rows.where((F.col("project_slug") == slug) & (F.col("time_range") == code)).select(

@@ -170,6 +170,14 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
                 if t not in dropped:
                     store.delete_matching(t, targets.where(F.col("target_table") == t), chosen)
 
+    # Lookup columns a job asks for shape the layout of the tables it writes.
+    for row in jobs.select("job_name", "extra_env.indexed_columns").collect():
+        if row.indexed_columns:
+            cols = [c.strip() for c in row.indexed_columns.split(",")]
+            for t in grid.where(F.col("job_name") == row.job_name).select(
+                    "target_table").distinct().collect():
+                store.set_lookup(t.target_table, cols)
+
     stored = stored_cells(store, tables, dropped)
     state = pending_state(grid, stored, as_of).withColumn(
         "cell_id", F.xxhash64("job_name", "metric_name", "project_slug", "time_range"))

@@ -124,6 +124,15 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._lookup: dict[str, tuple[str, ...]] = {}
+
+    def set_lookup(self, table: str, columns) -> None:
+        """Columns that lookups of ``table`` filter on besides range and project.
+
+        Written files are ordered by them right after the project, and get a
+        Parquet bloom filter, so such lookups skip row groups.
+        """
+        self._lookup[table] = tuple(c for c in columns if c)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -207,16 +216,18 @@ class SnapshotStore:
         # rows), gives each partition a few large files rather than one per
         # task, and leaves each file sorted by project, window and rank, so
         # lookups skip row groups by their min/max statistics.
-        layout = [*PARTITION_COLUMNS, "project_slug", "date_from", "date_to", "row_number"]
+        names = {f.name for f in schema.fields}
+        chosen = [c for c in self._lookup.get(table, ()) if c in names and c not in ENVELOPE_COLUMNS]
+        layout = [*PARTITION_COLUMNS, "project_slug", *chosen, "date_from", "date_to", "row_number"]
         frozen = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout)
         if not replace_all:
             # The new content is derived from the partitions it replaces.
             frozen = frozen.checkpoint(eager=True)
-        (frozen.write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-         .option("parquet.bloom.filter.enabled#project_slug", "true")
-         .partitionBy(*PARTITION_COLUMNS)
-         .parquet(self.path(table)))
+        writer = (frozen.write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static" if replace_all else "dynamic"))
+        for column in ["project_slug", *chosen]:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(self.path(table))
 
     def write_cells(self, table: str, rows: DataFrame, cells: DataFrame, calculated_at,
                     mode: str = "replace", guess: bool = False, rebuild: bool = False,

@@ -174,3 +174,13 @@ def test_incremental_refresh_leaves_nothing_stale(spark, location):
         "metric", F.regexp_replace("metric_name", "^contr-lead-", ""))
     again = stale_cells(load_sources(spark, location), after, d.tenant_id, arrived_by=d.as_of)
     assert again.count() == 0
+
+
+def test_laid_out_history_round_trips_exactly(spark, location):
+    """Adopting the stored history with a lookup layout changes no value."""
+    store = SnapshotStore(spark, scratch_path(spark, "t-store"))
+    store.set_lookup("h", ["metric", "memberid"])
+    history = S.stored_history(spark, location).select(*S.STORE_COLUMNS)
+    store.import_rows("h", history)
+    back = store.read("h").select(*S.STORE_COLUMNS)
+    assert back.exceptAll(history).count() == 0 and history.exceptAll(back).count() == 0
