@@ -26,6 +26,7 @@ from metricboard.plans.refresh import (
 )
 from metricboard.sources.store import CELL_KEY, SnapshotStore
 from metricboard.sources.tables import load_sources, read_table
+from metricboard.session import materialize
 
 
 def _jobs(spark: SparkSession, location: str) -> DataFrame:
@@ -191,8 +192,8 @@ def bulk_leaderboards(spark: SparkSession, location: str, d: ReportDefaults = DE
     grid = grid.where(F.col("date_from").isNotNull() & F.col("date_to").isNotNull())
     grid = grid.withColumn("bots", bot_policy_of(F.col("bot_predicate"))).where(
         F.col("bots").isNotNull())
-    grid = grid.withColumn("cell_id", F.xxhash64("job_name", "metric_name", "project_slug",
-                                                 "time_range")).checkpoint(eager=True)
+    grid = materialize(grid.withColumn("cell_id", F.xxhash64(
+        "job_name", "metric_name", "project_slug", "time_range")))
     cells = grid.select(
         "cell_id", F.regexp_replace("metric_name", "^contr-lead-", "").alias("metric"),
         "project_slug", "tenant_id", "bots", "date_from", "date_to", "row_limit",

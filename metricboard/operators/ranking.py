@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricboard.operators.joins import broadcast_if_small
+from metricboard.session import materialize
 
 
 def identity_order(count_col: str = "contributions") -> list[Column]:
@@ -79,11 +80,7 @@ def sequence_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
-    sliced = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
-    )
+    sliced = materialize(df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys))
     pos = (
         sliced.withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() % F.lit(1 << 33))

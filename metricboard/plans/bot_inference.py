@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.operators.filters import COMMIT_TYPES, ISSUE_PR_TYPES
+from metricboard.session import materialize
 
 # Activity types whose shares describe a member.
 PROFILE_TYPES = ISSUE_PR_TYPES + COMMIT_TYPES + ("star", "fork", "discussion-started")
@@ -73,6 +74,6 @@ def score_members(profiles: DataFrame, assembler, model) -> DataFrame:
 
 def infer_bot_flags(activities: DataFrame, members: DataFrame) -> DataFrame:
     """Scores of members with unknown flag: ``id, bot_score, predicted_bot``."""
-    profiles = member_profiles(activities, members).checkpoint(eager=True)
+    profiles = materialize(member_profiles(activities, members))
     assembler, model = fit_bot_model(profiles)
     return score_members(profiles.where(F.col("is_bot").isNull()), assembler, model).drop("is_bot")

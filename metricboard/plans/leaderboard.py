@@ -46,6 +46,7 @@ from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small,
 from metricboard.operators.ranking import identity_order, ranked, sequence_rank
 from metricboard.plans.metrics import BUILTIN, Metric, all_types, metric, tag_metrics
 from metricboard.sources.tables import Sources
+from metricboard.session import materialize
 
 IDENTITY = ("memberid", "platform", "username")
 
@@ -223,7 +224,7 @@ def counts_from_hits(members_dim: DataFrame, hits: DataFrame) -> tuple[DataFrame
     # prunes a different set of aggregates, so their shuffles differ and
     # Spark would scan the log once per branch; materialize the rows once
     # instead (they are far fewer than the log's rows).
-    per_key = per_key.checkpoint(eager=True)
+    per_key = materialize(per_key)
 
     has_key = F.col("key").isNotNull()
     identities = per_key.groupBy("cell_id", *IDENTITY, "logo_url", "is_bot").agg(

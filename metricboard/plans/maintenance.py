@@ -21,6 +21,7 @@ from metricboard.plans.leaderboard import Cell, cells_frame, leaderboards
 from metricboard.plans.metrics import LABELS, METRIC_NAME_PREFIX, all_types, metric, tag_metrics
 from metricboard.plans.refresh import envelope
 from metricboard.sources.tables import Sources
+from metricboard.session import materialize
 
 CONTEXT = ("metric", "time_range", "project_slug", "date_from", "date_to")
 
@@ -76,10 +77,10 @@ def recompute_contexts(spark: SparkSession, sources: Sources, contexts: DataFram
                        tenant_id: str, bots: str, limit: int | None,
                        calculated_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(enveloped rows, cell keys) of stored contexts recomputed with their own windows."""
-    keyed = contexts.select(
+    keyed = materialize(contexts.select(
         F.xxhash64(*CONTEXT).alias("cell_id"),
         F.concat(F.lit(METRIC_NAME_PREFIX), F.col("metric")).alias("metric_name"),
-        "metric", "time_range", "project_slug", "date_from", "date_to").checkpoint(eager=True)
+        "metric", "time_range", "project_slug", "date_from", "date_to"))
     cells = keyed.select(
         "cell_id", "metric", "project_slug", F.lit(tenant_id).alias("tenant_id"),
         F.lit(bots).alias("bots"), "date_from", "date_to",

@@ -35,6 +35,7 @@ from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.metrics import METRIC_NAME_PREFIX
 from metricboard.sources.store import CELL_KEY, SnapshotStore
 from metricboard.sources.tables import Sources
+from metricboard.session import materialize
 
 LEDGER_TABLE = "_sync_ledger"
 REPORT_COLUMNS = ("job_name", "table_name", "metric_name", "project_slug", "time_range",
@@ -82,7 +83,7 @@ def ledger_read(store: SnapshotStore) -> DataFrame | None:
 
 
 def ledger_write(store: SnapshotStore, ledger: DataFrame) -> None:
-    ledger.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(
+    materialize(ledger).coalesce(1).write.mode("overwrite").parquet(
         store.path(LEDGER_TABLE))
 
 
@@ -110,7 +111,7 @@ def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: D
         "failed",
         F.col("error").isNotNull() | F.col("date_from").isNull() | F.col("date_to").isNull()
         | F.col("bots").isNull() | ~F.col("metric_name").startswith(METRIC_NAME_PREFIX))
-    grid = grid.checkpoint(eager=True)
+    grid = materialize(grid)
     tables = sorted({r.target_table for r in grid.select("target_table").distinct().collect()})
     settings_rows = {r.job_name: r for r in settings.collect()}
     return grid, tables, {"dropped": dropped_tables, "settings": settings_rows}
@@ -181,7 +182,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     stored = stored_cells(store, tables, dropped)
     state = pending_state(grid, stored, as_of).withColumn(
         "cell_id", F.xxhash64("job_name", "metric_name", "project_slug", "time_range"))
-    state = state.checkpoint(eager=True)
+    state = materialize(state)
     pending = state.where(F.col("pending"))
 
     if dry_run:
@@ -201,7 +202,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
         rows = leaderboards(sources, cells)
         meta = pending.select("cell_id", *CELL_KEY)
         small = has_at_most(pending, MAX_BROADCAST_ROWS)
-        result = envelope(rows, meta, as_of, small).checkpoint(eager=True)
+        result = materialize(envelope(rows, meta, as_of, small))
         counts = result.groupBy("cell_id").agg(F.count(F.lit(1)).alias("_rows"))
         write_tables = sorted({r.target_table for r in pending.select("target_table").distinct().collect()})
         targets = pending.select("cell_id", "target_table")
@@ -220,14 +221,14 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
 
     if counts is None:
         counts = spark.createDataFrame([], "cell_id long, _rows long")
-    outcome = state.join(counts, "cell_id", "left").select(
+    outcome = materialize(state.join(counts, "cell_id", "left").select(
         *state.columns,
         F.when(F.col("failed"), F.lit("failed"))
         .when(~F.col("pending"), F.lit("skipped"))
         .when(F.coalesce("_rows", F.lit(0)) > 0, F.lit("calculated"))
         .otherwise(F.lit("empty")).alias("outcome"),
         F.when(F.col("pending"), F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
-    ).checkpoint(eager=True)
+    ))
 
     # Ledger: groups of this run without failed cells get the run time.
     groups = outcome.groupBy("job_name", "table_name", "metric_name").agg(

@@ -47,6 +47,7 @@ from pyspark.sql.types import (
 
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from metricboard.sources import schemas
+from metricboard.session import materialize
 
 PARTITION_COLUMNS = ("metric_name", "time_range")
 CELL_KEY = ("metric_name", "time_range", "project_slug", "date_from", "date_to")
@@ -222,7 +223,7 @@ class SnapshotStore:
         frozen = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout)
         if not replace_all:
             # The new content is derived from the partitions it replaces.
-            frozen = frozen.checkpoint(eager=True)
+            frozen = materialize(frozen)
         writer = (frozen.write.mode("overwrite")
                   .option("partitionOverwriteMode", "static" if replace_all else "dynamic"))
         for column in ["project_slug", *chosen]:
