@@ -27,6 +27,7 @@ from metricboard.plans.refresh import (
 from metricboard.sources.store import CELL_KEY, SnapshotStore
 from metricboard.sources.tables import load_sources, read_table
 from metricboard.session import materialize
+from metricboard.functions.columns import wall_clock
 
 
 def _jobs(spark: SparkSession, location: str) -> DataFrame:
@@ -59,7 +60,7 @@ def pending_cells(spark: SparkSession, location: str, d: ReportDefaults = DEFAUL
     s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in CELL_KEY], "calculated_at")
     joined = grid.join(force, "job_name").join(
         s, [grid[k].eqNullSafe(s[f"_s_{k}"]) for k in CELL_KEY], "left")
-    day = F.to_date(F.lit(d.as_of).cast("timestamp_ntz"))
+    day = F.to_date(wall_clock(d.as_of))
     stale_open = F.coalesce((F.col("date_to") > day) & (F.to_date("calculated_at") < day),
                             F.lit(False))
     pending = F.col("_s_metric_name").isNull() | F.col("force") | stale_open

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
-from metricboard.functions.columns import day_start, parse_time
+from metricboard.functions.columns import day_start, parse_time, wall_clock
 from metricboard.functions.periods import ALL_CODES, expand_selector, resolve_window
 from metricboard.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def range_sets(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS,
 def standard_windows(spark: SparkSession, as_of) -> list[tuple[str, object, object]]:
     """The thirteen standard codes resolved (aligned) at ``as_of``."""
     codes = spark.createDataFrame([(c,) for c in ALL_CODES], "time_range string")
-    w = resolve_window(F.col("time_range"), F.lit(as_of).cast("timestamp_ntz"))
+    w = resolve_window(F.col("time_range"), wall_clock(as_of))
     rows = codes.select("time_range", w.date_from.alias("f"), w.date_to.alias("t")).collect()
     return [(r.time_range, r.f, r.t) for r in rows]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
-from metricboard.functions.columns import to_identifier
+from metricboard.functions.columns import to_identifier, wall_clock
 from metricboard.functions.periods import resolve_window
 from metricboard.plans.leaderboard import PAYLOAD_COLUMNS, Cell, cells_frame, leaderboards
 from metricboard.plans.metrics import METRIC_NAME_PREFIX, metric
@@ -49,7 +49,7 @@ def resolve_cells(spark: SparkSession, metrics, projects, codes, as_of: dt.datet
     """(cells for the leaderboard plan, cell keys) of metric x project x code at ``as_of``."""
     rows = [(m, p, c) for m in metrics for p in projects for c in codes]
     grid = spark.createDataFrame(rows, "metric_name string, project_slug string, time_range string")
-    w = resolve_window(F.col("time_range"), F.lit(as_of).cast("timestamp_ntz"))
+    w = resolve_window(F.col("time_range"), wall_clock(as_of))
     grid = grid.select("*", w.date_from.alias("date_from"), w.date_to.alias("date_to"))
     resolved = grid.collect()
     cells = [Cell(metric(r.metric_name).label, r.project_slug, r.date_from, r.date_to,

@@ -122,6 +122,13 @@ def previous_window(lo: Column | str, hi: Column | str) -> tuple[Column, Column]
     return F.date_sub(lo_c, F.datediff(hi_c, lo_c)), lo_c
 
 
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A timestamp literal without zone, the same whatever the session time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(value: dt.date | Column | str) -> Column:
     """Midnight of a date as a timestamp without zone."""
     c = F.lit(value) if isinstance(value, dt.date) else _col(value)

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from metricboard.functions.periods import expand_selector, resolve_window
 from metricboard.operators.projects import select_projects
 from metricboard.sources.tables import Sources
+from metricboard.functions.columns import wall_clock
 
 DELETE_KEYS = ("tr", "ps", "df", "dt")
 
@@ -144,7 +145,7 @@ def job_grid(spark: SparkSession, sources: Sources, jobs: DataFrame, as_of: dt.d
         env.getField("date_from").alias("_cf"), env.getField("date_to").alias("_ct"),
     )
     grid = metrics.join(slugs, "job_name").join(codes, "job_name").join(params, "job_name")
-    w = resolve_window(F.col("time_range"), F.lit(as_of).cast("timestamp_ntz"), F.col("_daily"),
+    w = resolve_window(F.col("time_range"), wall_clock(as_of), F.col("_daily"),
                        F.col("_cf"), F.col("_ct"))
     return grid.select(
         "job_name", "table_name", "metric_name", "project_slug", "time_range",
@@ -165,7 +166,7 @@ def freshness(jobs: DataFrame, ledger: DataFrame, as_of: dt.datetime) -> DataFra
         "_group", F.concat_ws(":", "job_name", "table_name", "metric_name"))
     led = ledger.select(F.col("metric_name").alias("_group"), "last_synced_at")
     joined = groups.join(led, "_group", "left")
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = wall_clock(as_of)
     age_exceeds = now > (F.col("last_synced_at") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.col("max_frequency_s").cast("decimal(18,6)")))
     due = (F.col("max_frequency_s").isNull() | F.col("last_synced_at").isNull()

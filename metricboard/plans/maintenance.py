@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricboard.functions.columns import day_start
+from metricboard.functions.columns import day_start, wall_clock
 from metricboard.functions.periods import resolve_window
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, with_projects
 from metricboard.plans.leaderboard import Cell, cells_frame, leaderboards
@@ -49,7 +49,7 @@ def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str,
     acts = sources.activities.where(
         (F.col("tenantid") == tenant_id)
         & (F.col("timestamp") >= day_start(bounds.lo)) & (F.col("timestamp") < day_start(bounds.hi))
-        & ((F.col("createdat") > F.lit(bounds.c)) | (F.col("deletedat") > F.lit(bounds.c)))
+        & ((F.col("createdat") > wall_clock(bounds.c)) | (F.col("deletedat") > wall_clock(bounds.c)))
         & F.col("type").isin(all_types(metrics))
     ).select("id", "type", "timestamp", "createdat", "deletedat", "segmentid", "sourceid",
              "sourceparentid", "url", "attributes")
@@ -59,7 +59,7 @@ def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str,
     arrived = F.col("createdat") > F.col("calculated_at")
     deleted = F.col("deletedat") > F.col("calculated_at")
     if arrived_by is not None:
-        by = F.lit(arrived_by).cast("timestamp_ntz")
+        by = wall_clock(arrived_by)
         arrived = arrived & (F.col("createdat") <= by)
         deleted = deleted & (F.col("deletedat") <= by)
     cond = ((F.col("metric") == F.col("_c_metric"))

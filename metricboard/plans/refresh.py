@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
-from metricboard.functions.columns import to_identifier
+from metricboard.functions.columns import to_identifier, wall_clock
 from metricboard.operators.filters import BOT_PREDICATES
 from metricboard.plans.jobs import freshness, job_grid, job_settings
 from metricboard.plans.leaderboard import leaderboards
@@ -61,7 +61,7 @@ def envelope(rows: DataFrame, meta: DataFrame, calculated_at: dt.datetime,
     joined = rows.join(side, "cell_id")
     return joined.select(
         "cell_id", "metric_name", "time_range", "project_slug",
-        F.lit(calculated_at).cast("timestamp_ntz").alias("last_calculated_at"),
+        wall_clock(calculated_at).alias("last_calculated_at"),
         "date_from", "date_to", "row_number", "metric", "logo_url", "memberid", "platform",
         "username", "is_bot", "contributions", "prev_contributions", "all_contributions",
         "percent_total", "change_from_previous", "all_contributors")
@@ -141,7 +141,7 @@ def pending_state(grid: DataFrame, stored: DataFrame, as_of: dt.datetime) -> Dat
                       F.col("target_table").alias("_s_t"), "calculated_at")
     cond = [grid["target_table"] == s["_s_t"]] + [grid[k].eqNullSafe(s[f"_s_{k}"]) for k in CELL_KEY]
     joined = grid.join(s, cond, "left")
-    day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+    day = F.to_date(wall_clock(as_of))
     stale_open = (F.col("date_to") > day) & (F.to_date("calculated_at") < day)
     pending = (~F.col("failed")) & (
         F.col("_s_t").isNull() | F.col("force") | F.col("dropped") | F.coalesce(stale_open, F.lit(False)))
@@ -235,7 +235,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
         F.max(F.col("failed").cast("int")).alias("_failed"))
     done = groups.where(F.col("_failed") == 0).select(
         F.concat_ws(":", "job_name", "table_name", "metric_name").alias("metric_name"),
-        F.lit(as_of).cast("timestamp_ntz").alias("last_synced_at"))
+        wall_clock(as_of).alias("last_synced_at"))
     kept = ledger.join(done.select("metric_name"), "metric_name", "left_anti")
     ledger_write(store, kept.unionByName(done))
     report = outcome.select(*REPORT_COLUMNS)

@@ -48,6 +48,7 @@ from pyspark.sql.types import (
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from metricboard.sources import schemas
 from metricboard.session import materialize
+from metricboard.functions.columns import wall_clock
 
 PARTITION_COLUMNS = ("metric_name", "time_range")
 CELL_KEY = ("metric_name", "time_range", "project_slug", "date_from", "date_to")
@@ -246,7 +247,7 @@ class SnapshotStore:
         """
         if mode not in ("replace", "merge"):
             raise ValueError(f"unknown write mode {mode!r}")
-        calc = F.lit(calculated_at).cast("timestamp_ntz")
+        calc = wall_clock(calculated_at)
         new_rows = normalize(rows, guess)
         schema = new_rows.schema
         existing = None if rebuild else self.read_all(table)
@@ -327,7 +328,7 @@ class SnapshotStore:
             F.col("metric_name").alias("_c_m"), F.col("time_range").alias("_c_tr"),
             F.col("project_slug").alias("_c_ps"), F.col("date_from").alias("_c_df"),
             F.col("date_to").alias("_c_dt")).distinct()
-        day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+        day = F.to_date(wall_clock(as_of))
         cond = ((touched["metric_name"] == c["_c_m"]) & (touched["time_range"] == c["_c_tr"])
                 & (touched["project_slug"] == c["_c_ps"]) & (touched["date_from"] < c["_c_df"])
                 & (touched["date_to"] < c["_c_dt"])

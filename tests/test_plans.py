@@ -46,3 +46,19 @@ def test_one_scan_of_the_log_for_any_number_of_cells(spark, location):
 
     assert scans(1) == 1
     assert scans(5) == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, location, duck):
+    from metricboard.catalog import jobs, leaderboards, periods
+    from tests.conftest import normalized
+    sql = {**leaderboards.leaderboards_reference_sql(), **periods.periods_reference_sql(),
+           **jobs.jobs_reference_sql()}
+    names = {"lead_commits": leaderboards.lead_commits, "range_week": periods.range_week,
+             "freshness_filter": jobs.freshness_filter}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for name, fn in names.items():
+            assert normalized(fn(spark, location).collect()) == normalized(
+                duck.execute(sql[name]).fetchall()), name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
