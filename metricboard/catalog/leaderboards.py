@@ -73,14 +73,14 @@ CELL_COUNTS_SQL = """
 WITH r AS ({rows}),
 cur AS (SELECT * FROM r WHERE timestamp >= TIMESTAMP '{date_from}'),
 prv AS (SELECT * FROM r WHERE timestamp < TIMESTAMP '{date_from}'),
-tot AS (SELECT count(DISTINCT key) AS all_contributions,
+tot AS (SELECT 1 AS cell, count(DISTINCT key) AS all_contributions,
                count(DISTINCT (memberid, platform, username)) AS all_contributors FROM cur),
 c AS (SELECT logo_url, memberid, platform, username, is_bot,
              count(DISTINCT key) AS contributions FROM cur GROUP BY ALL),
 p AS (SELECT memberid, platform, username, count(DISTINCT key) AS contributions
       FROM prv GROUP BY ALL),
 j AS (
-  SELECT c.*, p.contributions AS prev FROM c LEFT JOIN p
+  SELECT 1 AS cell, c.*, p.contributions AS prev FROM c LEFT JOIN p
     ON c.memberid = p.memberid AND c.platform = p.platform AND c.username = p.username)
 """
 
@@ -101,7 +101,7 @@ SELECT '{label}' AS metric, CAST(rn - {offset} AS INTEGER) AS row_number, logo_u
             WHEN prev <> 0 THEN 100.0::DOUBLE * ((contributions - prev)::DOUBLE / prev::DOUBLE)
        END AS change_from_previous,
        CAST(t.all_contributors AS BIGINT) AS all_contributors
-FROM ranked, tot t
+FROM ranked JOIN tot t ON t.cell = ranked.cell
 WHERE rn > {offset} AND rn <= {offset} + {limit}
 """
 
@@ -142,7 +142,7 @@ DERIVED_SQL = {
     "cross_join_totals": (
         "SELECT memberid, platform, username, CAST(contributions AS BIGINT) AS contributions, "
         "CAST(t.all_contributions AS BIGINT) AS all_contributions, "
-        "CAST(t.all_contributors AS BIGINT) AS all_contributors FROM j, tot t"),
+        "CAST(t.all_contributors AS BIGINT) AS all_contributors FROM j JOIN tot t ON t.cell = j.cell"),
     "contribution_total": (
         "SELECT CAST(coalesce(max(all_contributions), 0) AS BIGINT) AS contributions FROM tot"),
 }
