@@ -184,3 +184,21 @@ def test_laid_out_history_round_trips_exactly(spark, location):
     store.import_rows("h", history)
     back = store.read("h").select(*S.STORE_COLUMNS)
     assert back.exceptAll(history).count() == 0 and history.exceptAll(back).count() == 0
+
+
+def test_job_grid_is_the_product_of_each_jobs_selections(spark, location):
+    """Every job's cells are its metrics x its projects x its codes, each once."""
+    from metricboard.catalog import periods, projects
+    grid = JR.job_grid(spark, location)
+    per_job = {r.job_name: r["count"] for r in grid.groupBy("job_name").count().collect()}
+    assert grid.count() == grid.select("job_name", "metric_name", "project_slug",
+                                       "time_range").distinct().count()
+    slugs = {}
+    for r in projects.select_projects(spark, location).collect():
+        slugs[r.job_name] = slugs.get(r.job_name, 0) + 1
+    codes = {}
+    for r in periods.range_sets(spark, location).collect():
+        codes[r.job_name] = codes.get(r.job_name, 0) + 1
+    for r in JR.job_settings(spark, location).collect():
+        expected = len(r.metric_names) * slugs.get(r.job_name, 0) * codes.get(r.job_name, 0)
+        assert per_job.get(r.job_name, 0) == expected, r.job_name
