@@ -1,0 +1,45 @@
+"""Connected components of a graph given as edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from metricboard.session import materialize
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    near = _both_ways(edges)
+    least = near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return near.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v")))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Return (node, component) for each node that an edge joins to a smaller one.
+
+    The component is the smallest node that can be reached; that node itself
+    has no row. Edges with a null end and loops are left out. Each pass halves
+    distances at least, so the number of passes grows with the logarithm of
+    the longest path; every pass is checkpointed.
+    """
+    edges = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"),
+                         (F.col(left).isNotNull() & F.col(right).isNotNull()).alias("whole"))
+    state = materialize(edges.where("whole and u > v").select("u", "v").distinct())
+    before = None
+    while True:
+        mark = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if mark == before or not mark[0]:
+            return state.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = mark
+        state = materialize(_small_star(_large_star(state).distinct()).distinct())
