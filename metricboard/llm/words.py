@@ -41,14 +41,35 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Order-sensitive hash of each run of `width` word hashes (none if fewer)."""
+    """Order-sensitive hash of each run of `width` word hashes (none if fewer).
+
+    Hashes of runs of 1, 2, 4, ... words are joined as the binary digits of
+    the width ask for.
+    """
     n = len(hashes) - width + 1
     if n <= 0:
         return hashes[:0]
-    out = np.zeros(n, np.uint64)
-    for k in range(width):
-        out = mixed(out + hashes[k : k + n] + np.uint64(k + 1))
-    return out
+    out, done, run, size = np.full(n, width, np.uint64), 0, hashes, 1
+    while True:
+        if width & size:
+            out = mixed(mixed(out) + run[done : done + n])
+            done += size
+        if done == width:
+            return out
+        run = mixed(mixed(run[:-size]) + run[size:])
+        size *= 2
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest value of each run of `width` values (none if fewer)."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:n], values[width - size : width - size + n])
 
 
 def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
