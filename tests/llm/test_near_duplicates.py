@@ -7,7 +7,7 @@ import re
 
 from metricboard.llm.near_duplicates import near_duplicates
 from metricboard.llm.tables import read_table
-from tests.llm.texts import ODD_TEXTS, SCHEMA, documents, sentence
+from tests.llm.texts import ODD_TEXTS, SCHEMA, assert_equal, documents, sentence
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -62,13 +62,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     rng.shuffle(texts)
     for width in (4, 5):
         got = results(near_duplicates(documents(spark, texts), width=width))
-        assert got == brute_force(list(enumerate(texts)), width)
+        assert_equal(got, brute_force(list(enumerate(texts)), width))
 
 
 def test_documents_of_a_table(spark, location):
     docs = read_table(spark, location, "documents")
     got = results(near_duplicates(docs, width=4))
-    assert got == brute_force([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], 4)
+    assert_equal(got, brute_force([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], 4))
 
 
 def test_repeated_ids_missing_ids_and_clashing_columns(spark):

@@ -9,7 +9,7 @@ import pytest
 
 from metricboard.llm.repeated_passages import remove_repeated_passages
 from metricboard.llm.tables import read_table
-from tests.llm.texts import ODD_TEXTS, SCHEMA, documents, sentence
+from tests.llm.texts import ODD_TEXTS, SCHEMA, assert_equal, documents, sentence
 
 
 def brute_force(rows: list[tuple], width: int) -> dict:
@@ -51,7 +51,7 @@ def test_documents_of_a_table(spark, location):
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     expected = brute_force(rows, 50)
     assert sum(r[1] for r in expected.values()) > 0
-    assert results(remove_repeated_passages(docs)) == expected
+    assert_equal(results(remove_repeated_passages(docs)), expected)
 
 
 def test_shared_and_missing_ids(spark):

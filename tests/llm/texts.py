@@ -20,3 +20,10 @@ def documents(spark: SparkSession, texts: list, sources: list | None = None) ->
     """Documents numbered from 0 in the given order."""
     rows = [(k, t, "en", sources[k] if sources else "s", len(t or "")) for k, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
+
+
+def assert_equal(got: dict, expected: dict) -> None:
+    """Compare large results without asking for a diff of all of them."""
+    assert got.keys() == expected.keys()
+    wrong = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
+    assert not wrong, str(wrong[:3])[:2000]
