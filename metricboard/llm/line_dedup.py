@@ -77,7 +77,7 @@ def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = MIN_WORDS) -> DataFrame:
+                          min_words: int = MIN_WORDS, carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove each line with an equal or near line before it.
 
     Lines are ordered by id, then by their place in the text, and compared as
@@ -86,10 +86,11 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     Returns one row for each input row: `id_col`, `n_lines`, `n_removed` and
     the text that is left in `text_col`. A null text stays null, with no lines.
     Rows with equal id and text are one document; a missing id counts as the
-    least. Other columns of the input aren't read.
+    least. Of other columns, only those in `carried` are read and returned.
     """
     source = documents.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.col(id_col).alias("own_id"),
-                              F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+                              F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"),
+                              F.struct(F.lit(0), *carried).alias("others"))
     lines = _lines(source, min_words).select(
         F.struct(*_PLACE).alias("place"), F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
         F.expr(_section_keys()).alias("keys"))
@@ -107,7 +108,8 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     return cut.select(
         F.col("own_id").alias(id_col), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.expr(kept), "\n")).alias(text_col))
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.expr(kept), "\n")).alias(text_col),
+        *(F.col("others")[name].alias(name) for name in carried))
 
 
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:

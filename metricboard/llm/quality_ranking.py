@@ -110,6 +110,19 @@ def score_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_
         F.col("id").alias(id_col), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def keep_preferred(documents: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores THRESHOLD or more."""
+    at = documents.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.score(np.stack([features(t.as_py()) for t in batch.column(at)]))
+                yield batch.filter(pa.array(scores >= THRESHOLD))
+
+    return limit_batches(documents).mapInArrow(keep, documents.schema)
+
+
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """Quality of every document, learned from four of five folds of the labels."""
     documents, held_out = read_table(spark, location, "documents"), in_fold("doc_id", 5, 0)

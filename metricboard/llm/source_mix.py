@@ -136,6 +136,22 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.sort_array("slices").alias("slices"))
 
 
+def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents as the mix takes them, with all their columns.
+
+    A document comes once for each round in which the mix takes any of its
+    words, with just those words and the white space behind them in `text_col`.
+    """
+    mix = mix_sources(documents, id_col, text_col, source_col).where("taken > 0").select(
+        F.col(id_col).alias("mixed_id"), "slices").dropDuplicates(["mixed_id"])
+    rounds = documents.join(mix, F.col(id_col) == F.col("mixed_id")).withColumn(
+        "mix_round", F.explode(F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1))))
+    chosen = rounds.withColumn("slices", F.expr("filter(slices, s -> size(s.shards) > mix_round)")).where("size(slices) > 0")
+    parts = chosen.withColumn("mix_words", F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+    text = F.expr("array_join(flatten(transform(slices, s -> slice(mix_words, int(s.first + 1), int(s.last - s.first + 1)))), '')")
+    return parts.withColumn(text_col, text).select(*documents.columns)
+
+
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """Words that the mix of all documents takes from each of them."""
     return mix_sources(read_table(spark, location, "documents")).drop("slices")
