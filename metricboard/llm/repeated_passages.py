@@ -55,15 +55,14 @@ def _list_anchors(width: int):
 
 def _hash_windows(width: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, others = WordHashes(), WordHashes(seed=1)
+        hashes = WordHashes()
         for batch in batches:
             for k in range(batch.num_rows):
-                words = _words(batch.column("text")[k])
-                own = hashes.of(words)
+                own = hashes.of(_words(batch.column("text")[k]))
                 wanted = batch.column("anchors")[k].values.to_numpy().view(np.uint64)
                 starts = np.flatnonzero(np.isin(_anchors(own, width), wanted))
                 first = window_hashes(own, width)[starts].view(np.int64)
-                second = (window_hashes(others.of(words), width)[starts] >> _HALF).astype(np.int64)
+                second = (window_hashes(mixed(own + np.uint64(1)), width)[starts] >> _HALF).astype(np.int64)
                 place = starts + (batch.column("version")[k].as_py() << 32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(first), pa.array(second), pa.repeat(batch.column("id")[k], len(starts)), pa.array(place)],
