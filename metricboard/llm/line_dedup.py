@@ -30,17 +30,16 @@ _PLACE = ("id", "version", "number")
 
 
 def _section_keys() -> str:
-    """An array of (size, section, key): hashes of the words around a section.
+    """Hashes of the words around each section: first at the line's own length, then with one word less.
 
-    `size` is the length of the shorter line of a pair, so a line takes part with
-    its own length and, as the longer one, with one word less.
+    The length is that of the shorter line of a pair. A line takes part with its
+    own, and as the longer one with one less.
     """
     keys = []
     for shorter in (0, 1):
         for k in range(SECTIONS):
             size, start, stop = f"(n - {shorter})", f"({k} * (n - {shorter}) div {SECTIONS})", f"({k + 1} * (n - {shorter}) div {SECTIONS})"
-            keys.append(f"struct(int({size}) as size, {k} as section, xxhash64({size}, {k}, slice(words, 1, int({start})),"
-                        f" slice(words, int(n - ({size} - {stop}) + 1), int({size} - {stop}))) as key)")
+            keys.append(f"xxhash64({size}, {k}, slice(marks, 1, int({start})), slice(marks, int(n - ({size} - {stop}) + 1), int({size} - {stop})))")
     return f"array({', '.join(keys)})"
 
 
@@ -51,9 +50,10 @@ def _lines(source: DataFrame, min_words: int) -> DataFrame:
 
 def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines that are near an earlier line; `firsts` has each distinct line once."""
-    keys = firsts.select("place", F.inline("keys"))
+    keys = firsts.select("place", "n", F.posexplode("keys").alias("at", "key"))
     met = keys.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("key")
-    sections = keys.join(met, "key").select("place.*", "size", "section")
+    sections = keys.join(met, "key").select(
+        "place.*", F.expr(f"int(n - at div {SECTIONS})").alias("size"), F.expr(f"at % {SECTIONS}").alias("section"))
     by_document = materialize(sections.groupBy("id", "version").agg(
         F.collect_set(F.struct("number", "size", "section")).alias("sections")))
     chosen = small_side(source, by_document, ["id", "version"], "inner", "sections").withColumn(
@@ -91,14 +91,14 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     source = documents.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.col(id_col).alias("own_id"),
                               F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"),
                               F.struct(F.lit(0), *carried).alias("others"))
-    lines = _lines(source, min_words).select(
-        F.struct(*_PLACE).alias("place"), F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
-        F.expr(_section_keys()).alias("keys"))
-    firsts = materialize(lines.groupBy("hash", "check").agg(F.min(F.struct("place", "keys")).alias("first")).select(
-        "hash", "check", "first.*"))
-    equal = lines.select("place", "hash", "check").join(
-        firsts.select("hash", "check", F.col("place").alias("first")), ["hash", "check"]).where("first < place")
-    near = materialize(_near(source, firsts))
+    marked = _lines(source, min_words).withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
+    lines = materialize(marked.select(
+        F.struct(*_PLACE).alias("place"), "n", F.xxhash64("marks").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
+        F.expr(_section_keys()).alias("keys")))
+    firsts = lines.groupBy("hash", "check").agg(F.min("place").alias("first"))
+    ranked = lines.join(firsts, ["hash", "check"])
+    equal = ranked.where("first < place")
+    near = materialize(_near(source, ranked.where("place = first")))
     # A near line removes all its copies, which are equal to it, with it: copies come later and go anyway.
     removed = materialize(equal.select("place.*").unionByName(near).groupBy("id", "version").agg(
         F.sort_array(F.collect_set("number")).alias("gone")))
