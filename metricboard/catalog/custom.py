@@ -25,7 +25,7 @@ WHERE a.type IN ('pull_request-comment', 'pull_request-review-thread-comment')
   AND a.timestamp >= CAST(:date_from AS TIMESTAMP_NTZ)
   AND a.timestamp < CAST(:date_to AS TIMESTAMP_NTZ)
 GROUP BY a.memberid, a.platform, a.username
-ORDER BY comments DESC
+ORDER BY comments DESC, a.memberid, a.platform, a.username
 LIMIT :limit OFFSET :offset
 """
 
@@ -43,7 +43,11 @@ def sql_metric(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS)
     env = enveloped(rows, "pr-comment-events", d.time_range, d.project_slug, d.date_from,
                     d.date_to, d.as_of)
     store = SnapshotStore(spark, scratch_path(spark, "store"))
-    keys = env.select("metric_name", "time_range", "project_slug", "date_from", "date_to").limit(1)
+    # From the parameters, so that an empty result is recorded, too.
+    keys = spark.range(1).select(
+        F.lit("pr-comment-events").alias("metric_name"), F.lit(d.time_range).alias("time_range"),
+        F.lit(d.project_slug).alias("project_slug"), F.lit(d.date_from).alias("date_from"),
+        F.lit(d.date_to).alias("date_to"))
     store.write_cells("user_metrics", env, keys, d.as_of)
     return store.read("user_metrics")
 

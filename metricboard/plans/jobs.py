@@ -33,19 +33,19 @@ def _flag(col: Column) -> Column:
 def _count(col: Column) -> tuple[Column, Column]:
     """(value, invalid) of a non-negative integer setting; NULL when unset or blank."""
     text = F.trim(col)
-    valid = text.rlike(r"^[0-9]+$")
+    valid = text.rlike(r"^[0-9]+$") & text.try_cast("long").isNotNull()
     unset = col.isNull() | (F.length(text) == 0)
-    return F.when(valid, text.cast("long")), ~unset & ~F.coalesce(valid, F.lit(False))
+    return F.when(valid, text.try_cast("long")), ~unset & ~F.coalesce(valid, F.lit(False))
 
 
 def duration_seconds(col: Column) -> tuple[Column, Column]:
     """(seconds, invalid) of a duration such as ``48h`` or ``1h30m``."""
     text = F.trim(col)
-    valid = text.rlike(r"^([0-9]+[hms])+$")
+    valid = text.rlike(r"^([0-9]{1,9}[hms])+$")
     parts = F.regexp_extract_all(text, F.lit(r"([0-9]+[hms])"), 1)
     seconds = F.aggregate(
         parts, F.lit(0).cast("long"),
-        lambda acc, p: acc + F.regexp_extract(p, r"^([0-9]+)", 1).cast("long") * (
+        lambda acc, p: acc + F.regexp_extract(p, r"^([0-9]+)", 1).try_cast("long") * (
             F.when(p.endswith("h"), F.lit(3600)).when(p.endswith("m"), F.lit(60)).otherwise(F.lit(1))))
     empty = col.isNull() | (F.length(text) == 0)
     return (F.when(~empty & valid, seconds),

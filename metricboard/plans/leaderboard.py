@@ -179,7 +179,9 @@ def cell_hits(sources: Sources, cells: DataFrame, *, previous: bool = True,
         & F.col("type").isin(all_types(metrics))
     ).select("id", "type", "timestamp", "memberid", "segmentid", "tenantid", "platform",
              "username", "sourceid", "sourceparentid", "url", "attributes")
-    tagged = with_projects(tag_metrics(acts, metrics), sources.projects)
+    # Rows of other projects go before their attributes are parsed and tagged.
+    wanted = sources.projects.join(cells.select("project_slug").distinct(), "project_slug", "left_semi")
+    tagged = tag_metrics(with_projects(acts, wanted), metrics)
 
     c = cells.select(
         "cell_id", F.col("metric").alias("_c_metric"), F.col("project_slug").alias("_c_slug"),

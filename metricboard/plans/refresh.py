@@ -20,6 +20,7 @@ unfinished groups stay due.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,9 +33,9 @@ from metricboard.operators.filters import BOT_PREDICATES
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from metricboard.plans.jobs import freshness, job_grid, job_settings
 from metricboard.plans.leaderboard import leaderboards
-from metricboard.plans.metrics import METRIC_NAME_PREFIX
+from metricboard.plans.metrics import BUILTIN, METRIC_NAME_PREFIX
 from metricboard.session import materialize
-from metricboard.sources.store import CELL_KEY, SnapshotStore
+from metricboard.sources.store import CELL_KEY, SnapshotStore, is_missing
 from metricboard.sources.tables import Sources
 
 LEDGER_TABLE = "_sync_ledger"
@@ -74,17 +75,21 @@ class RefreshResult:
 
 
 def ledger_read(store: SnapshotStore) -> DataFrame | None:
-    spark = store.spark
+    """The newest version of the ledger; None if there is none."""
     try:
-        return spark.read.schema("metric_name string, last_synced_at timestamp_ntz").parquet(
-            store.path(LEDGER_TABLE))
-    except AnalysisException:
-        return None
+        versions = store.spark.read.schema(
+            "metric_name string, last_synced_at timestamp_ntz, version bigint").parquet(store.path(LEDGER_TABLE))
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version") if newest is not None else None
 
 
 def ledger_write(store: SnapshotStore, ledger: DataFrame) -> None:
-    materialize(ledger).coalesce(1).write.mode("overwrite").parquet(
-        store.path(LEDGER_TABLE))
+    """Write the ledger as a new version of one file, so a stopped write leaves the last one in force."""
+    ledger.coalesce(1).write.parquet(f"{store.path(LEDGER_TABLE)}/version={time.time_ns()}")
 
 
 def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: DataFrame,
@@ -110,7 +115,7 @@ def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: D
     grid = grid.withColumn(
         "failed",
         F.col("error").isNotNull() | F.col("date_from").isNull() | F.col("date_to").isNull()
-        | F.col("bots").isNull() | ~F.col("metric_name").startswith(METRIC_NAME_PREFIX))
+        | F.col("bots").isNull() | ~F.col("metric_name").isin([METRIC_NAME_PREFIX + m for m in BUILTIN]))
     grid = materialize(grid)
     tables = sorted({r.target_table for r in grid.select("target_table").distinct().collect()})
     settings_rows = {r.job_name: r for r in settings.collect()}
@@ -143,7 +148,8 @@ def pending_state(grid: DataFrame, stored: DataFrame, as_of: dt.datetime) -> Dat
     joined = grid.join(s, cond, "left")
     day = F.to_date(wall_clock(as_of))
     stale_open = (F.col("date_to") > day) & (F.to_date("calculated_at") < day)
-    pending = (~F.col("failed")) & (
+    of_this_run = F.coalesce(F.col("calculated_at") == wall_clock(as_of), F.lit(False))
+    pending = (~F.col("failed")) & ~of_this_run & (
         F.col("_s_t").isNull() | F.col("force") | F.col("dropped") | F.coalesce(stale_open, F.lit(False)))
     return joined.select(*grid.columns, pending.alias("pending"))
 
@@ -156,20 +162,28 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     if ledger is None:
         ledger = spark.createDataFrame([], "metric_name string, last_synced_at timestamp_ntz")
     grid, tables, info = plan_cells(spark, sources, jobs, ledger, store, as_of)
+    # Tables with cells of this very run time were written by a run that was stopped later:
+    # they are not dropped again, and rows are not deleted from them again.
+    finished = [r.target_table for r in stored_cells(store, tables, set()).where(
+        F.col("calculated_at") == wall_clock(as_of)).select("target_table").distinct().collect()]
+    grid = grid.withColumn("dropped", F.col("dropped") & ~F.col("target_table").isin(finished))
     dropped = {r.target_table for r in grid.where(F.col("dropped")).select(
         "target_table").distinct().collect()}
 
-    if not dry_run:
-        # Row deletions asked for by jobs, before pending cells are decided.
-        for name, s in info["settings"].items():
-            if not s.delete_keys or s.error is not None:
-                continue
-            keys = {"tr": "time_range", "ps": "project_slug", "df": "date_from", "dt": "date_to"}
-            chosen = [keys[k] for k in dict.fromkeys(s.delete_keys)]
-            targets = grid.where((F.col("job_name") == name) & ~F.col("failed"))
+    # Row deletions asked for by jobs, before pending cells are decided.
+    deletions = []
+    for name, s in info["settings"].items():
+        if not s.delete_keys or s.error is not None:
+            continue
+        keys = {"tr": "time_range", "ps": "project_slug", "df": "date_from", "dt": "date_to"}
+        chosen = ["metric_name"] + [keys[k] for k in dict.fromkeys(s.delete_keys)]
+        targets = grid.where((F.col("job_name") == name) & ~F.col("failed")
+                             & ~F.col("target_table").isin(finished))
+        deletions.append((targets.select("target_table", *chosen).distinct(), chosen))
+        if not dry_run:
             for t in [r.target_table for r in targets.select("target_table").distinct().collect()]:
                 if t not in dropped:
-                    store.delete_matching(t, targets.where(F.col("target_table") == t), chosen)
+                    store.delete_matching(t, targets.where(F.col("target_table") == t), chosen[1:])
 
     # Lookup columns a job asks for shape the layout of the tables it writes.
     for row in jobs.select("job_name", "extra_env.indexed_columns").collect():
@@ -180,6 +194,8 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
                 store.set_lookup(t.target_table, cols)
 
     stored = stored_cells(store, tables, dropped)
+    for gone, chosen in deletions if dry_run else []:
+        stored = stored.join(gone, ["target_table", *chosen], "left_anti")
     state = pending_state(grid, stored, as_of).withColumn(
         "cell_id", F.xxhash64("job_name", "metric_name", "project_slug", "time_range"))
     state = materialize(state)

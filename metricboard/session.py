@@ -1,13 +1,12 @@
 """Session settings and the shared scratch location.
 
 Intermediate tables and stores that a job creates for itself live under the
-folder the cluster names in ``spark.checkpoint.dir``; the setting is read
-from the session and only filled in when it is unset (local runs and tests).
+folder the cluster names in ``spark.checkpoint.dir``; local sessions may leave
+it unset.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -44,13 +44,18 @@ def build_session(master: str | None = None, app_name: str = "metricboard",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when unset."""
-    current = spark.conf.get(CHECKPOINT_KEY, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="metricboard-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    """The folder for intermediate data, set for the context if it has none yet.
+
+    A cluster must name one in ``spark.checkpoint.dir`` that all machines
+    share. A local session without the setting gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    named, current = spark.conf.get(CHECKPOINT_KEY, None), context.getCheckpointDir()
+    if current is None:
+        if not named and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="metricboard-"))
+    return named or context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,12 +68,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote schemes."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

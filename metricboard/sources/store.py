@@ -120,6 +120,11 @@ def _cell_match(left: DataFrame, cells: DataFrame, how: str, small: bool) -> Dat
     return left.join(_hint(c, small), cond, how)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing is stored there; other errors must not pass for that."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class SnapshotStore:
     """A folder of snapshot tables."""
 
@@ -144,11 +149,13 @@ class SnapshotStore:
         """Stored schema of ``table`` in envelope order; None when absent."""
         try:
             found = self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
         by_name = {f.name: f for f in found.fields}
         if any(k not in by_name for k in ENVELOPE_COLUMNS):
-            return None
+            raise ValueError(f"{self.path(table)} holds data that is no snapshot table")
         fields = []
         for f in schemas.ENVELOPE.fields:
             fields.append(StructField(f.name, f.dataType, True))

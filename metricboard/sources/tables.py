@@ -41,26 +41,17 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Paths whose files were checked against their declared schema in this process.
-# A later change of the files still fails loudly: every scan is declared with
-# the schema, and Parquet rejects a column stored with another type.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, location: str, name: str,
                schema: StructType | None = None, validate: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    Validation reads only the Parquet footer (no data), once per path and
-    schema, then the scan is declared with the schema so Catalyst can prune
-    columns and push filters.
+    Validation reads only a Parquet footer (no data), then the scan is declared
+    with the schema so Catalyst can prune columns and push filters.
     """
     declared = schema if schema is not None else schemas.TABLES[name]
     path = table_path(location, name)
-    key = (path, declared.json())
-    if validate and key not in _CHECKED:
+    if validate:
         check_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
