@@ -24,7 +24,7 @@ from metricboard.session import materialize
 
 #: Shorter lines are left alone: one word is too much of them.
 MIN_WORDS = 6
-SECTIONS = 4
+SECTIONS = 3
 _WORDS = r"filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != '')"
 _PLACE = ("id", "version", "number")
 
@@ -51,7 +51,7 @@ def _lines(source: DataFrame, min_words: int) -> DataFrame:
 def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines that are near an earlier line; `firsts` has each distinct line once."""
     keys = firsts.select("place", "n", F.posexplode("keys").alias("at", "key"))
-    met = keys.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("key")
+    met = keys.groupBy("key").count().where("count > 1").select("key")
     sections = keys.join(met, "key").select(
         "place.*", F.expr(f"int(n - at div {SECTIONS})").alias("size"), F.expr(f"at % {SECTIONS}").alias("section"))
     by_document = materialize(sections.groupBy("id", "version").agg(
