@@ -17,6 +17,7 @@ from metricboard.functions.columns import percent_of_total
 from metricboard.operators.ranking import identity_order, sequence_rank, top_k as top_k_rows
 from metricboard.plans.leaderboard import IDENTITY, Cell, cells_frame, contribution_rows, identity_counts
 from metricboard.plans.metrics import BUILTIN, LABELS
+from metricboard.session import materialize
 from metricboard.sources.tables import load_sources
 
 URL_TYPES = ("issues-opened", "issues-closed", "pull_request-opened", "pull_request-closed",
@@ -60,24 +61,25 @@ def count_contributors(spark: SparkSession, location: str, d: ReportDefaults = D
 
 
 def _per_identity(spark: SparkSession, location: str, d: ReportDefaults,
-                  metrics=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  metrics=None) -> tuple[DataFrame, DataFrame]:
     kw = {"metrics": [BUILTIN[m] for m in metrics]} if metrics else {}
     rows = _rows(spark, location, d, **kw)
     if not metrics:
         rows = rows.withColumn("metric", F.lit("activities"))
     by = ["metric", "project_slug"]
-    per_key = rows.groupBy(*by, *IDENTITY, "key").agg(F.count(F.lit(1)).alias("_n"))
+    # Read by the counts and by both totals, so the log is scanned once.
+    per_key = materialize(rows.select(*by, *IDENTITY, "key").distinct())
     ident = per_key.groupBy(*by, *IDENTITY).agg(F.count("key").cast("long").alias("contributions"))
     keys = per_key.where(F.col("key").isNotNull()).groupBy(*by).agg(
         F.count_distinct("key").cast("long").alias("all_contributions"))
     people = ident.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("all_contributors"))
     totals = _null_safe_join(people, keys, by, "left").withColumn(
         "all_contributions", F.coalesce("all_contributions", F.lit(0)).cast("long"))
-    return ident, totals, rows
+    return ident, totals
 
 
 def percent_total(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
-    ident, totals, _ = _per_identity(spark, location, d)
+    ident, totals = _per_identity(spark, location, d)
     joined = _null_safe_join(ident, totals, ["metric", "project_slug"])
     return joined.select(
         "project_slug", *IDENTITY, "contributions", "all_contributions",
@@ -85,19 +87,19 @@ def percent_total(spark: SparkSession, location: str, d: ReportDefaults = DEFAUL
 
 
 def period_totals(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
-    _, totals, _ = _per_identity(spark, location, d, metrics=LABELS)
+    _, totals = _per_identity(spark, location, d, metrics=LABELS)
     return totals.select("metric", "project_slug", "all_contributions", "all_contributors")
 
 
 def row_number(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """Every identity of every project numbered 1..n, without gathering a project in one task."""
-    ident, _, _ = _per_identity(spark, location, d)
+    ident, _ = _per_identity(spark, location, d)
     ranked = sequence_rank(ident.drop("metric"), ["project_slug"], identity_order())
     return ranked.select("project_slug", *IDENTITY, "contributions", "row_number")
 
 
 def top_k(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
-    ident, _, _ = _per_identity(spark, location, d)
+    ident, _ = _per_identity(spark, location, d)
     ranked = top_k_rows(ident.drop("metric"), d.top_k, ["project_slug"], identity_order())
     return ranked.select("project_slug", *IDENTITY, "contributions",
                          F.col("row_number").cast("int").alias("row_number"))

@@ -237,19 +237,16 @@ def page_offset(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS
         "all_contributors")
 
 
-def _single_cell(spark: SparkSession, location: str, d: ReportDefaults, label: str = "activities"):
+def _single_cell(spark: SparkSession, location: str, d: ReportDefaults, previous: bool = True):
     sources = load_sources(spark, location)
-    cells = cells_frame(spark, [Cell(label, d.project_slug, d.date_from, d.date_to, d.tenant_id,
-                                     d.bots, None, 0)])
-    return identity_counts(sources, cells)
+    cells = cells_frame(spark, [Cell("activities", d.project_slug, d.date_from, d.date_to,
+                                     d.tenant_id, d.bots, None, 0)])
+    return identity_counts(sources, cells, previous=previous)
 
 
 def contributor_counts(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """Every identity's current count; no label, totals, comparison or limit."""
-    sources = load_sources(spark, location)
-    cells = cells_frame(spark, [Cell("activities", d.project_slug, d.date_from, d.date_to,
-                                     d.tenant_id, d.bots, None, 0)])
-    identities, _ = identity_counts(sources, cells, previous=False)
+    identities, _ = _single_cell(spark, location, d, previous=False)
     return identities.select("logo_url", *IDENTITY, "is_bot", "contributions")
 
 
@@ -285,14 +282,14 @@ def change_from_previous(spark: SparkSession, location: str, d: ReportDefaults =
 
 def cross_join_totals(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """Each identity's count with the window's totals attached."""
-    identities, totals = _single_cell(spark, location, d)
+    identities, totals = _single_cell(spark, location, d, previous=False)
     return identities.join(totals, "cell_id").select(
         *IDENTITY, "contributions", "all_contributions", "all_contributors")
 
 
 def contribution_total(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """The window's distinct contributions as one row, 0 without data."""
-    _, totals = _single_cell(spark, location, d)
+    _, totals = _single_cell(spark, location, d, previous=False)
     one = spark.range(1).select(F.lit(0).cast("long").alias("cell_id"))
     return one.join(totals, "cell_id", "left").select(
         F.coalesce("all_contributions", F.lit(0)).cast("long").alias("contributions"))

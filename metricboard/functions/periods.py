@@ -104,12 +104,6 @@ def resolve_window(code: Column, as_of: Column, daily: Column | None = None,
     return expr
 
 
-def daily_families(flags: dict[str, Column]) -> Column:
-    """Array of family names whose flag column is true."""
-    items = [F.when(flag, F.lit(name)) for name, flag in flags.items()]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
 def expand_selector(selector: Column) -> Column:
     """Period codes of a selector: ``all``, ``all-current`` or a comma list.
 

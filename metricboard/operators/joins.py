@@ -48,17 +48,3 @@ def only_active(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFr
     """
     cond = [prev[k] == curr[k] for k in keys]
     return prev.join(curr.select(*keys).distinct(), cond, "left_semi")
-
-
-def with_previous(curr: DataFrame, prev: DataFrame, keys: Sequence[str],
-                  value: str = "contributions", alias: str = "prev_contributions") -> DataFrame:
-    """Left join of the previous count on ``keys``; NULL parts never match."""
-    p = prev.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col(value).alias(alias))
-    cond = [curr[k] == p[f"_p_{k}"] for k in keys]
-    out = curr.join(p, cond, "left")
-    return out.drop(*[f"_p_{k}" for k in keys])
-
-
-def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach per-group totals (one row per group) by an equi-join on ``by``."""
-    return rows.join(totals, list(by), "inner")

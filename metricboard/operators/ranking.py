@@ -46,26 +46,6 @@ def top_k(df: DataFrame, k: int, by: Sequence[str], order: Sequence[Column],
     return ranked(df, by, order, name).where(F.col(name) <= F.lit(k))
 
 
-def page(df: DataFrame, limit: int | None, offset: int, by: Sequence[str],
-         order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Ranks ``offset+1 .. offset+limit`` of each group, renumbered from 1.
-
-    Without a limit every remaining row is kept; then the ranking is the
-    distributed ``sequence_rank``.
-    """
-    if offset < 0:
-        raise ValueError("offset must be at least 0")
-    if limit is None:
-        out = sequence_rank(df, by, order, name)
-        return out.where(F.col(name) > F.lit(offset)).withColumn(
-            name, (F.col(name) - F.lit(offset)).cast("int"))
-    if limit < 1:
-        raise ValueError("limit must be at least 1")
-    out = ranked(df, by, order, name).where(
-        (F.col(name) > F.lit(offset)) & (F.col(name) <= F.lit(offset + limit)))
-    return out.withColumn(name, (F.col(name) - F.lit(offset)).cast("int"))
-
-
 def sequence_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                   name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """Full ``row_number`` within groups, without gathering a group in one task.

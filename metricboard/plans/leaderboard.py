@@ -6,15 +6,17 @@ window ``[date_from, date_to)``. The plan for any number of cells:
 1. Scan the activity log once with literal filters (live rows, the cells'
    tenants, types and overall time bounds) that reach the Parquet reader.
 2. Tag each activity with its ``(metric, key)`` pairs and its project.
-3. Join the (broadcast, size-checked) cells on metric, project and tenant,
-   with the range condition ``prev_from <= timestamp < date_to``, marking
-   each row as current or previous.
-4. Group by cell, identity and key. Partial aggregation collapses repeated
-   rows before the shuffle, and the shuffle key includes the contribution
-   key, so one busy identity is spread over many tasks.
-5. Join the member dimension on the aggregated rows and apply the cell's
-   bot policy; roll up per identity (current and previous distinct counts).
-6. Totals per cell come from step 4's rows (a shared commit counts once),
+3. Join the (broadcast, size-checked) boards, which are the distinct metric,
+   project, tenant and bot policy of the cells. The days at which windows start
+   or end cut the time into intervals, and each row gets its interval's number.
+4. Group by board, identity and key, with a bit for each interval that has a
+   row. The result doesn't grow with the number of windows. Partial aggregation
+   collapses repeated rows before the shuffle, and the shuffle key includes the
+   contribution key, so one busy identity is spread over many tasks.
+5. Join the member dimension on the aggregated rows and apply the bot policy.
+   Only then are rows matched with the cells, by bit masks of the windows, and
+   rolled up per identity (current and previous distinct counts).
+6. Totals per cell come from step 4's rows by key (a shared commit counts once),
    not from summing step 5.
 7. Derive share and change, rank within the cell and cut the page.
 """
@@ -24,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +52,11 @@ from metricboard.session import materialize
 from metricboard.sources.tables import Sources
 
 IDENTITY = ("memberid", "platform", "username")
+BOARD = ("metric", "project_slug", "tenant_id", "bots")
+#: Intervals whose bits share one column; the sign bit stays free.
+BITS = 63
+#: Up to this rank Spark cuts each group before the shuffle; beyond it, ranks are numbered without gathering a group.
+PARTIAL_RANKS = 1000
 
 PAYLOAD_COLUMNS = (
     "metric", "logo_url", "memberid", "platform", "username", "is_bot", "contributions",
@@ -119,14 +127,11 @@ def contribution_rows(sources: Sources, *, tenant_id: str, bots: str, date_from:
 
 def bounds_of(cells: Sequence[Cell]) -> dict:
     """Control facts of cells known on the driver (same keys as a collected cell table)."""
-    def prev_from(c: Cell) -> dt.date:
-        return c.date_from - (c.date_to - c.date_from)
     limited = [(c.row_offset or 0) + c.row_limit for c in cells if c.row_limit is not None]
     return {
         "tenants": sorted({c.tenant_id for c in cells}),
         "metrics": sorted({metric(c.metric).label for c in cells}),
-        "lo": min(prev_from(c) for c in cells) if cells else None,
-        "hi": max(c.date_to for c in cells) if cells else None,
+        "windows": sorted({(c.date_from, c.date_to) for c in cells}),
         "max_rank": max(limited) if limited else None,
         "unlimited": int(any(c.row_limit is None for c in cells)),
         "n": len(cells),
@@ -134,17 +139,30 @@ def bounds_of(cells: Sequence[Cell]) -> dict:
 
 
 def _collect_bounds(cells: DataFrame) -> dict:
-    """Control facts of a (small) cell table: tenants, metrics, bounds, limits."""
+    """Control facts of a (small) cell table: tenants, metrics, distinct windows, limits."""
     agg = cells.agg(
         F.collect_set("tenant_id").alias("tenants"),
         F.collect_set("metric").alias("metrics"),
-        F.min(F.date_sub("date_from", F.datediff("date_to", "date_from"))).alias("lo"),
-        F.max("date_to").alias("hi"),
+        F.collect_set(F.struct("date_from", "date_to")).alias("windows"),
         F.max(F.coalesce("row_offset", F.lit(0)) + F.col("row_limit")).alias("max_rank"),
         F.max(F.col("row_limit").isNull().cast("int")).alias("unlimited"),
         F.count(F.lit(1)).alias("n"),
     ).collect()[0]
-    return agg.asDict()
+    return agg.asDict() | {"windows": sorted(tuple(w) for w in agg.windows)}
+
+
+def _cuts(windows: Sequence[tuple[dt.date, dt.date]], previous: bool) -> list[dt.date]:
+    """Days at which a window, or with ``previous`` its comparison window, starts or ends."""
+    return sorted({day for lo, hi in windows for day in (lo - (hi - lo) if previous else lo, lo, hi)})
+
+
+def _interval(at: Column, cuts: Sequence[dt.date], first: int = 0) -> Column:
+    """Number of the interval between two cuts that holds ``at``, found by halving."""
+    if len(cuts) == 1:
+        return F.lit(first)
+    half = len(cuts) // 2
+    return F.when(at < day_start(cuts[half]), _interval(at, cuts[:half], first)).otherwise(
+        _interval(at, cuts[half:], first + half))
 
 
 def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True,
@@ -156,95 +174,101 @@ def identity_counts(sources: Sources, cells: DataFrame, *, previous: bool = True
     ``prev_n``; ``totals`` has ``cell_id``, ``all_contributions`` and
     ``all_contributors``.
     """
-    return counts_from_hits(sources.members, cell_hits(sources, cells, previous=previous,
-                                                       bounds=bounds))
+    b = bounds or _collect_bounds(cells)
+    hits = board_hits(sources, cells, previous=previous, bounds=b)
+    return counts_from_hits(sources.members, hits, cells, b, previous=previous)
 
 
-def cell_hits(sources: Sources, cells: DataFrame, *, previous: bool = True,
-              bounds: dict | None = None) -> DataFrame:
-    """Steps 1 to 3: activity rows tagged with every cell that counts them.
+def board_hits(sources: Sources, cells: DataFrame, *, previous: bool = True,
+               bounds: dict | None = None) -> DataFrame:
+    """Steps 1 to 3: activity rows of every board, with the number of their interval.
 
-    Columns ``cell_id, bots, memberid, platform, username, key, _cur``. The
-    log is scanned once however many cells there are.
+    Columns ``metric, project_slug, tenant_id, bots, memberid, platform,
+    username, key, interval``. The log is scanned once however many cells there are.
     """
     b = bounds or _collect_bounds(cells)
     if not b["n"]:
         raise ValueError("no cells to compute")
     metrics = [metric(m) for m in sorted(b["metrics"])]
-    lo = b["lo"] if previous else cells.agg(F.min("date_from")).collect()[0][0]
+    cuts = _cuts(b["windows"], previous)
     acts = sources.activities.where(
         is_live()
         & F.col("tenantid").isin(sorted(t for t in b["tenants"] if t is not None))
-        & in_window("timestamp", lo, b["hi"])
+        & in_window("timestamp", cuts[0], cuts[-1])
         & F.col("type").isin(all_types(metrics))
     ).select("id", "type", "timestamp", "memberid", "segmentid", "tenantid", "platform",
              "username", "sourceid", "sourceparentid", "url", "attributes")
     # Rows of other projects go before their attributes are parsed and tagged.
     wanted = sources.projects.join(cells.select("project_slug").distinct(), "project_slug", "left_semi")
-    tagged = tag_metrics(with_projects(acts, wanted), metrics)
-
-    c = cells.select(
-        "cell_id", F.col("metric").alias("_c_metric"), F.col("project_slug").alias("_c_slug"),
-        F.col("tenant_id").alias("_c_tenant"), "bots",
-        day_start(F.col("date_from")).alias("_c_from"),
-        day_start(F.col("date_to")).alias("_c_to"),
-        day_start(F.date_sub("date_from", F.datediff("date_to", "date_from"))).alias("_c_prev"),
-    )
-    lower = F.col("_c_prev") if previous else F.col("_c_from")
-    cond = (
-        (F.col("metric") == F.col("_c_metric"))
-        & (F.col("project_slug") == F.col("_c_slug"))
-        & (F.col("tenantid") == F.col("_c_tenant"))
-        & (F.col("timestamp") >= lower)
-        & (F.col("timestamp") < F.col("_c_to"))
-    )
+    tagged = tag_metrics(with_projects(acts, wanted), metrics).withColumnRenamed("tenantid", "tenant_id")
+
+    start = F.date_sub("date_from", F.datediff("date_to", "date_from")) if previous else F.col("date_from")
+    boards = cells.groupBy(*BOARD).agg(day_start(F.min(start)).alias("_from"), day_start(F.max("date_to")).alias("_to"))
     # The cell count is known from the bounds, so no extra job checks it.
-    c = F.broadcast(c) if b["n"] <= MAX_BROADCAST_ROWS else c
-    hits = tagged.join(c, cond).select(
-        "cell_id", "bots", *IDENTITY, "key",
-        (F.col("timestamp") >= F.col("_c_from")).cast("int").alias("_cur"),
-    )
-    return hits
+    hits = tagged.join(F.broadcast(boards) if b["n"] <= MAX_BROADCAST_ROWS else boards, list(BOARD[:3])).where(
+        (F.col("timestamp") >= F.col("_from")) & (F.col("timestamp") < F.col("_to")))
+    return hits.select(*BOARD, *IDENTITY, "key", _interval(F.col("timestamp"), cuts).alias("interval"))
 
 
-def counts_from_hits(members_dim: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Steps 4 to 6 from tagged rows ``(cell_id, bots, identity, key, _cur)``.
+def key_intervals(hits: DataFrame, n_intervals: int) -> DataFrame:
+    """Step 4: one row per board, identity and key; the bits in ``seen0``, ``seen1``, ... tell its intervals."""
+    bit = F.expr(f"shiftleft(1L, interval % {BITS})")
+    return hits.groupBy(*BOARD, *IDENTITY, "key").agg(*[
+        F.bit_or(F.when(F.floor(F.col("interval") / BITS) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"seen{i}")
+        for i in range(n_intervals // BITS + 1)])
 
-    ``_cur`` is 1 for a row of the current window and 0 for one of the
-    previous window. Returns ``(identities, totals)`` as ``identity_counts``.
-    """
-    # Step 4: one row per cell, identity and key, with window flags.
-    per_key = hits.groupBy("cell_id", "bots", *IDENTITY, "key").agg(
-        F.max("_cur").alias("cur"), F.max(1 - F.col("_cur")).alias("prev"))
+
+def _window_masks(spark: SparkSession, windows: Sequence[tuple[dt.date, dt.date]], cuts: Sequence[dt.date],
+                  previous: bool) -> DataFrame:
+    """The bits of the intervals of each window (``now``) and of its comparison window (``before``)."""
+    def masks(lo: dt.date, hi: dt.date) -> list[int]:
+        inside = [k for k, day in enumerate(cuts) if lo <= day < hi]
+        return [sum(1 << k % BITS for k in inside if k // BITS == i) for i in range(len(cuts) // BITS + 1)]
+
+    rows = [(lo, hi, masks(lo, hi), masks(lo - (hi - lo) if previous else lo, lo)) for lo, hi in windows]
+    return spark.createDataFrame(rows, "date_from date, date_to date, now array<bigint>, before array<bigint>")
+
+
+def counts_from_hits(members_dim: DataFrame, hits: DataFrame, cells: DataFrame, bounds: dict, *,
+                     previous: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Steps 4 to 6 from the rows of ``board_hits``. Returns ``(identities, totals)`` as ``identity_counts``."""
+    cuts = _cuts(bounds["windows"], previous)
+    per_key = key_intervals(hits, len(cuts))
+    seen = [c for c in per_key.columns if c.startswith("seen")]
 
     # Step 5: member attributes and bot policy on the aggregated rows.
     members = members_dim.select(F.col("id").alias("_mid"), "logo_url", "is_bot")
     per_key = per_key.join(broadcast_if_small(members, MAX_BROADCAST_ROWS),
                            F.col("memberid") == F.col("_mid"))
-    per_key = per_key.where(bot_policy(F.col("bots"))).drop("_mid")
     # Both the identity roll-up and the totals read these rows. Each branch
     # prunes a different set of aggregates, so their shuffles differ and
     # Spark would scan the log once per branch; materialize the rows once
     # instead (they are far fewer than the log's rows).
-    per_key = materialize(per_key)
+    per_key = materialize(per_key.where(bot_policy(F.col("bots"))).drop("_mid"))
+
+    windows = F.broadcast(_window_masks(cells.sparkSession, bounds["windows"], cuts, previous))
+    masked = cells.join(windows, ["date_from", "date_to"]).select("cell_id", *BOARD, "now", "before")
+    masked = F.broadcast(masked) if bounds["n"] <= MAX_BROADCAST_ROWS else masked
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        """The rows of each cell, with flags for its window and its comparison window."""
+        def meets(side: str) -> Column:
+            return reduce(Column.__or__, [F.col(c).bitwiseAND(F.col(side)[i]) != 0 for i, c in enumerate(seen)])
+        return rows.join(masked, list(BOARD)).withColumns({"cur": meets("now"), "prev": meets("before")}).where("cur or prev")
 
-    has_key = F.col("key").isNotNull()
-    identities = per_key.groupBy("cell_id", *IDENTITY, "logo_url", "is_bot").agg(
+    identities = in_cells(per_key).groupBy("cell_id", *IDENTITY, "logo_url", "is_bot").agg(
         F.max("cur").alias("_has_cur"),
-        F.sum(F.when((F.col("cur") == 1) & has_key, 1).otherwise(0)).cast("long").alias("contributions"),
-        F.max("prev").alias("_has_prev"),
-        F.sum(F.when((F.col("prev") == 1) & has_key, 1).otherwise(0)).cast("long").alias("prev_n"),
-    ).where(F.col("_has_cur") == 1)
-    identities = identities.withColumn("has_prev", F.col("_has_prev") == 1).drop(
-        "_has_cur", "_has_prev")
+        F.count(F.when(F.col("cur"), F.col("key"))).alias("contributions"),
+        F.max("prev").alias("has_prev"),
+        F.count(F.when(F.col("prev"), F.col("key"))).alias("prev_n"),
+    ).where("_has_cur").drop("_has_cur")
 
     # Step 6: totals per cell.
-    key_totals = per_key.where((F.col("cur") == 1) & has_key).groupBy("cell_id").agg(
-        F.count_distinct("key").alias("all_contributions"))
-    people = identities.groupBy("cell_id").agg(F.count(F.lit(1)).alias("all_contributors"))
+    keys = per_key.where("key is not null").groupBy(*BOARD, "key").agg(*[F.bit_or(c).alias(c) for c in seen])
+    key_totals = in_cells(keys).where("cur").groupBy("cell_id").agg(F.count("*").alias("all_contributions"))
+    people = identities.groupBy("cell_id").agg(F.count("*").alias("all_contributors"))
     totals = people.join(key_totals, "cell_id", "left").select(
-        "cell_id", F.coalesce("all_contributions", F.lit(0)).cast("long").alias("all_contributions"),
-        F.col("all_contributors").cast("long"))
+        "cell_id", F.coalesce("all_contributions", F.lit(0)).cast("long").alias("all_contributions"), "all_contributors")
     return identities, totals
 
 
@@ -282,7 +306,7 @@ def rank_cells(identities: DataFrame, totals: DataFrame, cells: DataFrame, b: di
         "all_contributors",
     )
     order = identity_order()
-    if b["unlimited"]:
+    if b["unlimited"] or b["max_rank"] > PARTIAL_RANKS:
         numbered = sequence_rank(rows, ["cell_id"], order, "_rank")
     else:
         numbered = ranked(rows, ["cell_id"], order, "_rank").where(

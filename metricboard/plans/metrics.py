@@ -82,11 +82,6 @@ def metric(label_or_name: str) -> Metric:
         raise ValueError(f"unknown metric {label_or_name!r}") from None
 
 
-def label_of(name: Column) -> Column:
-    """Metric label of a metric-name column (prefix removed when present)."""
-    return F.regexp_replace(name, "^" + METRIC_NAME_PREFIX, "")
-
-
 def all_types(metrics: Iterable[Metric]) -> list[str]:
     seen: dict[str, None] = {}
     for m in metrics:

@@ -125,8 +125,6 @@ HISTORY_SNAPSHOTS = StructType(
     [f for f in ENVELOPE.fields if f.name != "metric_name"] + list(LEADERBOARD.fields)
 )
 
-SNAPSHOTS = StructType(list(ENVELOPE.fields) + list(LEADERBOARD.fields))
-
 TABLES: dict[str, StructType] = {
     "activities": ACTIVITIES,
     "mv_members": MEMBERS,

@@ -299,18 +299,6 @@ class SnapshotStore:
         self._commit(table, normalized, normalized.select(*PARTITION_COLUMNS).distinct(),
                      normalized.schema, replace_all=True)
 
-    def delete_where(self, table: str, condition: Column, partitions: DataFrame) -> None:
-        """Remove rows (and cell records) matching ``condition`` within ``partitions``."""
-        existing = self.read_all(table)
-        if existing is None:
-            return
-        schema = self.schema(table)
-        touched = existing.join(_hint(partitions, _is_small(partitions)), list(PARTITION_COLUMNS),
-                                "left_semi")
-        keep = touched.where(~F.coalesce(condition, F.lit(False))
-                             & (F.col("row_number") != TOMBSTONE_RANK))
-        self._commit(table, keep, partitions, schema)
-
     def delete_matching(self, table: str, targets: DataFrame, keys: Sequence[str]) -> None:
         """Delete rows equal to any target row on ``keys`` (plus its metric)."""
         existing = self.read_all(table)

@@ -25,9 +25,11 @@ from metricboard.functions.columns import day_start
 from metricboard.operators.filters import is_live
 from metricboard.operators.joins import broadcast_if_small
 from metricboard.plans.leaderboard import (
+    BOARD,
     IDENTITY,
     OUTPUT_COLUMNS,
     Cell,
+    bounds_of,
     cells_frame,
     counts_from_hits,
     rank_cells,
@@ -80,11 +82,9 @@ def leaderboard_from_state(spark: SparkSession, state_dir: str, sources: Sources
                            cell: Cell) -> DataFrame:
     """The cell's leaderboard from the folded stream state."""
     state = spark.read.schema(STATE_SCHEMA).parquet(state_dir)
-    frame = cells_frame(spark, [cell])
-    bots = frame.select("bots").collect()[0][0]
-    hits = state.select(F.lit(0).cast("long").alias("cell_id"), F.lit(bots).alias("bots"),
-                        *IDENTITY, "key", "_cur")
-    identities, totals = counts_from_hits(sources.members, hits)
-    bounds = {"n": 1, "unlimited": cell.row_limit is None,
-              "max_rank": (cell.row_offset or 0) + (cell.row_limit or 0)}
+    frame, bounds = cells_frame(spark, [cell]), bounds_of([cell])
+    # One cell has two intervals: the comparison window, then the current one.
+    hits = state.crossJoin(F.broadcast(frame.select(*BOARD))).select(
+        *BOARD, *IDENTITY, "key", F.col("_cur").alias("interval"))
+    identities, totals = counts_from_hits(sources.members, hits, frame, bounds)
     return rank_cells(identities, totals, frame, bounds).select(*OUTPUT_COLUMNS)

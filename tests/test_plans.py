@@ -33,14 +33,14 @@ def test_filters_pushed_and_columns_pruned(spark, location):
 
 def test_one_scan_of_the_log_for_any_number_of_cells(spark, location):
     import datetime as dt
-    from metricboard.plans.leaderboard import Cell, cell_hits, cells_frame
+    from metricboard.plans.leaderboard import Cell, board_hits, cells_frame
     sources = load_sources(spark, location)
 
     def scans(n_cells):
         cells = [Cell(m, p, dt.date(2025, 1, 1), dt.date(2025, 1, 1) + dt.timedelta(days=30 * k),
                       d.tenant_id) for m in ("activities", "commits", "pr-reviews")
                  for p in ("velmar", "zanpe") for k in range(1, n_cells + 1)]
-        hits = cell_hits(sources, cells_frame(spark, cells))
+        hits = board_hits(sources, cells_frame(spark, cells))
         plan = hits._jdf.queryExecution().executedPlan().toString()
         return plan.count("activities.parquet")
 
@@ -48,6 +48,19 @@ def test_one_scan_of_the_log_for_any_number_of_cells(spark, location):
     assert scans(5) == 1
 
 
+def test_aggregated_rows_do_not_grow_with_the_windows(spark, location):
+    import datetime as dt
+    from metricboard.plans.leaderboard import Cell, bounds_of, board_hits, cells_frame, key_intervals
+    sources, last = load_sources(spark, location), dt.date(2026, 1, 1)
+
+    def rows(spans):
+        cells = [Cell("activities", "velmar", last - dt.timedelta(days=n), last, d.tenant_id) for n in spans]
+        hits = board_hits(sources, cells_frame(spark, cells), bounds=bounds_of(cells))
+        return key_intervals(hits, 3 * len(cells)).count()
+
+    assert rows([700]) == rows(range(7, 701, 7)) > 0
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark, location, duck):
     from metricboard.catalog import jobs, leaderboards, periods
     from tests.conftest import normalized

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS
 from metricboard.plans.jobs import job_settings
-from metricboard.plans.leaderboard import Cell, cell_hits, cells_frame
+from metricboard.plans.leaderboard import Cell, board_hits, cells_frame
 from metricboard.plans.refresh import ledger_read, ledger_write, refresh
 from metricboard.session import scratch_path
 from metricboard.sources.store import SnapshotStore
@@ -31,7 +31,7 @@ def test_session_starts_without_settings(tmp_path):
 def test_projects_are_filtered_before_attributes_are_parsed(spark, location):
     d = DEFAULTS
     cells = cells_frame(spark, [Cell("commits", d.project_slug, d.date_from, d.date_to, d.tenant_id)])
-    plan = cell_hits(load_sources(spark, location), cells)._jdf.queryExecution().optimizedPlan().toString()
+    plan = board_hits(load_sources(spark, location), cells)._jdf.queryExecution().optimizedPlan().toString()
     lines = plan.split("\n")
     segments = next(k for k, line in enumerate(lines) if "Join" in line and "segmentid" in line)
     parsed = [k for k, line in enumerate(lines) if "get_json_object" in line or "from_json" in line]
