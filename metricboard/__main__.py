@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     rf.add_argument("store", help="snapshot store folder")
     rf.add_argument("--as-of", type=_time, required=True, help="run time, ISO format")
     rf.add_argument("--dry-run", action="store_true")
+    rf.add_argument("--projects", default=None, help="project selector for this run, instead of the jobs' own")
+    rf.add_argument("--ranges", default=None, help="period selector for this run, instead of the jobs' own")
     rf.add_argument("--report", default=None, help="Parquet path for the per-cell report")
 
     args = parser.parse_args(argv)
@@ -66,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         ledger_write(store, read_table(spark, args.location, "sync_ledger"))
     result = refresh(spark, load_sources(spark, args.location),
                      read_table(spark, args.location, "metric_jobs"), store, args.as_of,
-                     dry_run=args.dry_run)
+                     dry_run=args.dry_run, projects=args.projects, ranges=args.ranges)
     if args.report:
         result.report.write.mode("errorifexists").parquet(args.report)
     else:

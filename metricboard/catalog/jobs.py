@@ -15,6 +15,7 @@ from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.catalog.snapshots import HISTORY_TABLE, STORE_COLUMNS, adopted_store, stored_history
 from metricboard.operators.joins import broadcast_if_small
 from metricboard.plans import jobs as J
+from metricboard.plans.calculate import Request, calculate
 from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.refresh import (
     REPORT_COLUMNS,
@@ -162,28 +163,14 @@ def refresh_restart(spark: SparkSession, location: str, d: ReportDefaults = DEFA
 
 
 def calc_metric(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS,
-                metric_name: str = "contr-lead-activities", code: str | None = None,
-                force: bool = False, cleanup: bool = True) -> DataFrame:
-    """One metric, project and period computed and stored unless already stored."""
-    from metricboard.catalog.snapshots import resolve_cells
-    store = adopted_store(spark, location)
-    sources = load_sources(spark, location)
-    frame, keys = resolve_cells(spark, [metric_name], [d.project_slug], [code or d.time_range],
-                                d.as_of, d)
-    key_row = keys.collect()[0]
-    if key_row.date_from is None:
-        raise ValueError("the period cannot be resolved")
-    stored = store.cells(HISTORY_TABLE)
-    cell_keys = keys.drop("cell_id")
-    is_stored = stored is not None and stored.join(
-        cell_keys, [stored[k].eqNullSafe(cell_keys[k]) for k in CELL_KEY], "left_semi").limit(1).count()
-    if force or not is_stored:
-        rows = envelope(leaderboards(sources, frame), keys, d.as_of).drop("cell_id")
-        store.write_cells(HISTORY_TABLE, rows, cell_keys, d.as_of)
-        if cleanup:
-            store.cleanup(HISTORY_TABLE, cell_keys, d.as_of)
-    out = store.read(HISTORY_TABLE)
-    return out.join(cell_keys, [out[k].eqNullSafe(cell_keys[k]) for k in CELL_KEY], "left_semi")
+                metric_name: str = "contr-lead-activities", code: str | None = None, cleanup: bool = True,
+                **settings) -> DataFrame:
+    """One metric, project and period computed and stored unless already stored; `settings` are those of ``Request``."""
+    request = Request(metric_name, d.project_slug, code or d.time_range, d.tenant_id, d.bots, d.limit, cleanup=cleanup, **settings)
+    outcome, rows = calculate(load_sources(spark, location), adopted_store(spark, location), HISTORY_TABLE, request, d.as_of)
+    if outcome == "failed":
+        raise ValueError(f"invalid request: {request}")
+    return rows
 
 
 def bulk_leaderboards(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS) -> DataFrame:

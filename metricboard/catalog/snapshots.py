@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
 from metricboard.functions.columns import to_identifier, wall_clock
 from metricboard.functions.periods import resolve_window
+from metricboard.plans.jobs import DELETE_KEYS
 from metricboard.plans.leaderboard import PAYLOAD_COLUMNS, Cell, cells_frame, leaderboards
 from metricboard.plans.metrics import METRIC_NAME_PREFIX, metric
 from metricboard.plans.refresh import envelope
@@ -220,16 +221,15 @@ def _chosen_context(spark: SparkSession, location: str, older: bool) -> dict:
 def delete_by_keys(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS,
                    keys: str = "tr,ps") -> DataFrame:
     """Stored rows of one cell's metric matching it on the chosen keys, removed."""
-    names = {"tr": "time_range", "ps": "project_slug", "df": "date_from", "dt": "date_to"}
     items = list(dict.fromkeys(k.strip() for k in keys.split(",")))
-    if not items or any(k not in names for k in items):
+    if not items or any(k not in DELETE_KEYS for k in items):
         raise ValueError(f"invalid delete keys {keys!r}")
     store = adopted_store(spark, location)
     cell = _chosen_context(spark, location, older=False)
     target = spark.createDataFrame([tuple(cell[k] for k in CELL_KEY)],
                                    "metric_name string, time_range string, project_slug string, "
                                    "date_from date, date_to date")
-    store.delete_matching(HISTORY_TABLE, target, [names[k] for k in items])
+    store.delete_matching(HISTORY_TABLE, target, [DELETE_KEYS[k] for k in items])
     return _store_rows(store, HISTORY_TABLE).select(
         "time_range", "project_slug", "date_from", "date_to", "row_number", "metric",
         "last_calculated_at", "memberid", "contributions")

@@ -19,7 +19,8 @@ from metricboard.functions.periods import expand_selector, resolve_window
 from metricboard.operators.projects import select_projects
 from metricboard.sources.tables import Sources
 
-DELETE_KEYS = ("tr", "ps", "df", "dt")
+#: Columns that the delete keys of a job stand for.
+DELETE_KEYS = {"tr": "time_range", "ps": "project_slug", "df": "date_from", "dt": "date_to"}
 
 SETTINGS_COLUMNS = ("job_name", "table_name", "metric_names", "max_frequency_s", "row_limit",
                     "row_offset", "cleanup", "force", "drop", "ppt", "dry_run", "delete_keys",

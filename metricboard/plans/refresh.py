@@ -21,24 +21,29 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.functions.columns import to_identifier, wall_clock
 from metricboard.operators.filters import BOT_PREDICATES
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
-from metricboard.plans.jobs import freshness, job_grid, job_settings
+from metricboard.plans.jobs import DELETE_KEYS, freshness, job_grid, job_settings
 from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.metrics import BUILTIN, METRIC_NAME_PREFIX
+from metricboard.plans.sql_metric import SqlMetric, enveloped, markers, run_sql_metric
 from metricboard.session import materialize
-from metricboard.sources.store import CELL_KEY, SnapshotStore, is_missing
+from metricboard.sources.store import CELL_KEY, SnapshotStore, UnsupportedType, is_missing
 from metricboard.sources.tables import Sources
 
 LEDGER_TABLE = "_sync_ledger"
+#: The highest limit that Spark SQL takes; it stands for none.
+MAX_ROWS = 2**31 - 1
+BUILTIN_NAMES = [METRIC_NAME_PREFIX + m for m in BUILTIN]
 REPORT_COLUMNS = ("job_name", "table_name", "metric_name", "project_slug", "time_range",
                   "date_from", "date_to", "outcome", "rows")
 
@@ -93,11 +98,12 @@ def ledger_write(store: SnapshotStore, ledger: DataFrame) -> None:
 
 
 def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: DataFrame,
-               store: SnapshotStore, as_of: dt.datetime) -> tuple[DataFrame, list, dict]:
+               store: SnapshotStore, as_of: dt.datetime, sql_names: Iterable[str] = (),
+               projects: str | None = None, ranges: str | None = None) -> tuple[DataFrame, list, dict]:
     """Grid of due cells with their state: failed, pending or skipped."""
     settings = job_settings(jobs)
     fresh = freshness(jobs, ledger, as_of)
-    grid = job_grid(spark, sources, jobs, as_of)
+    grid = job_grid(spark, sources, jobs, as_of, projects, ranges)
     grid = grid.join(settings.select("job_name", "error", "force", "drop", "ppt", "cleanup",
                                      "delete_keys"), "job_name")
     grid = grid.withColumn(
@@ -115,7 +121,7 @@ def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: D
     grid = grid.withColumn(
         "failed",
         F.col("error").isNotNull() | F.col("date_from").isNull() | F.col("date_to").isNull()
-        | F.col("bots").isNull() | ~F.col("metric_name").isin([METRIC_NAME_PREFIX + m for m in BUILTIN]))
+        | F.col("bots").isNull() | ~F.col("metric_name").isin([*BUILTIN_NAMES, *sql_names]))
     grid = materialize(grid)
     tables = sorted({r.target_table for r in grid.select("target_table").distinct().collect()})
     settings_rows = {r.job_name: r for r in settings.collect()}
@@ -154,14 +160,59 @@ def pending_state(grid: DataFrame, stored: DataFrame, as_of: dt.datetime) -> Dat
     return joined.select(*grid.columns, pending.alias("pending"))
 
 
+def _run_sql_metrics(sources: Sources, store: SnapshotStore, jobs: DataFrame, state: DataFrame,
+                     metrics: Mapping[str, SqlMetric], as_of: dt.datetime, rebuild: set[str]) -> dict[int, int | None]:
+    """Run the pending cells of SQL metrics; rows written by cell, None for those that failed.
+
+    Each cell is a query of its own. A table takes the cells of one metric in one
+    write. Cells fail if their SQL does, or if their columns don't fit the table.
+    """
+    guesses = {r.job_name for r in jobs.select("job_name", "extra_env.guess_type").collect() if r.guess_type}
+    views = {"activities": sources.activities, "mv_members": sources.members, "mv_subprojects": sources.projects}
+    groups: dict[tuple, list] = {}
+    for cell in state.where(F.col("pending") & F.col("metric_name").isin(list(metrics))).collect():
+        groups.setdefault((cell.target_table, cell.metric_name, cell.job_name in guesses), []).append(cell)
+    written: dict[int, int | None] = {}
+    for (table, name, guess), cells in sorted(groups.items()):
+        metric, parts = metrics[name], {}
+        for cell in cells:
+            values = {"tenant_id": cell.tenant_id, "bots": cell.bots, "project_slug": cell.project_slug, "date_from": cell.date_from,
+                      "date_to": cell.date_to, "limit": min(cell.row_limit or MAX_ROWS, MAX_ROWS), "offset": cell.row_offset or 0}
+            used = {k: v for k, v in values.items() if k in markers(metric.text)} | dict(metric.params)
+            try:
+                rows = run_sql_metric(store.spark, metric.text, used, list(metric.order_by), views)
+                parts[cell.cell_id] = materialize(enveloped(
+                    rows, name, cell.time_range, cell.project_slug, cell.date_from, cell.date_to, as_of))
+            except (PySparkException, ValueError):
+                written[cell.cell_id] = None
+        if not parts:
+            continue
+        keys = state.where(F.col("cell_id").isin(list(parts)))
+        try:
+            store.write_cells(table, reduce(DataFrame.unionByName, parts.values()), keys.select(*CELL_KEY), as_of, guess=guess,
+                              rebuild=table in rebuild, cleanup=keys.where("cleanup").select(*CELL_KEY))
+            rebuild = rebuild - {table}
+            written |= {cell_id: part.count() for cell_id, part in parts.items()}
+        except (UnsupportedType, ValueError):
+            written |= dict.fromkeys(parts)
+    return written
+
+
 def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: SnapshotStore,
             as_of: dt.datetime, dry_run: bool = False,
-            on_commit: Callable[[str], None] | None = None) -> RefreshResult:
-    """Run the job file at ``as_of`` and return the per-cell report."""
+            on_commit: Callable[[str], None] | None = None,
+            sql_metrics: Mapping[str, SqlMetric] | None = None,
+            projects: str | None = None, ranges: str | None = None) -> RefreshResult:
+    """Run the job file at ``as_of`` and return the per-cell report.
+
+    Jobs may also name the ``sql_metrics``. ``projects`` and ``ranges`` are
+    selectors that stand in for those of every job in this run.
+    """
+    sql_metrics = sql_metrics or {}
     ledger = ledger_read(store)
     if ledger is None:
         ledger = spark.createDataFrame([], "metric_name string, last_synced_at timestamp_ntz")
-    grid, tables, info = plan_cells(spark, sources, jobs, ledger, store, as_of)
+    grid, tables, info = plan_cells(spark, sources, jobs, ledger, store, as_of, sql_metrics, projects, ranges)
     # Tables with cells of this very run time were written by a run that was stopped later:
     # they are not dropped again, and rows are not deleted from them again.
     finished = [r.target_table for r in stored_cells(store, tables, set()).where(
@@ -175,8 +226,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     for name, s in info["settings"].items():
         if not s.delete_keys or s.error is not None:
             continue
-        keys = {"tr": "time_range", "ps": "project_slug", "df": "date_from", "dt": "date_to"}
-        chosen = ["metric_name"] + [keys[k] for k in dict.fromkeys(s.delete_keys)]
+        chosen = ["metric_name"] + [DELETE_KEYS[k] for k in dict.fromkeys(s.delete_keys)]
         targets = grid.where((F.col("job_name") == name) & ~F.col("failed")
                              & ~F.col("target_table").isin(finished))
         deletions.append((targets.select("target_table", *chosen).distinct(), chosen))
@@ -199,7 +249,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     state = pending_state(grid, stored, as_of).withColumn(
         "cell_id", F.xxhash64("job_name", "metric_name", "project_slug", "time_range"))
     state = materialize(state)
-    pending = state.where(F.col("pending"))
+    pending = state.where(F.col("pending") & F.col("metric_name").isin(BUILTIN_NAMES))
 
     if dry_run:
         report = state.select(
@@ -209,7 +259,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
             F.lit(0).cast("long").alias("rows"))
         return RefreshResult(report, tables)
 
-    counts = None
+    counts, rebuilt = None, set()
     if pending.limit(1).count():
         cells = pending.select(
             "cell_id", F.regexp_replace("metric_name", "^" + METRIC_NAME_PREFIX, "").alias("metric"),
@@ -232,11 +282,19 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
             has_clean = t_clean.limit(1).count() > 0
             store.write_cells(t, t_rows, t_cells, as_of, rebuild=t in dropped,
                               cleanup=t_clean if has_clean else None)
+            rebuilt.add(t)
             if on_commit is not None:
                 on_commit(t)
 
     if counts is None:
         counts = spark.createDataFrame([], "cell_id long, _rows long")
+    written = _run_sql_metrics(sources, store, jobs, state, sql_metrics, as_of, dropped - rebuilt) if sql_metrics else {}
+    counts = counts.unionByName(spark.createDataFrame(list(written.items()), "cell_id long, _rows long"))
+    # A dropped table is emptied, too, if none of its cells could be computed.
+    for t in sorted(dropped - rebuilt - {table for table, in state.where(F.col("cell_id").isin(
+            [c for c, n in written.items() if n is not None])).select("target_table").distinct().collect()}):
+        store.clear(t)
+    state = state.withColumn("failed", F.col("failed") | F.col("cell_id").isin([c for c, n in written.items() if n is None]))
     outcome = materialize(state.join(counts, "cell_id", "left").select(
         *state.columns,
         F.when(F.col("failed"), F.lit("failed"))

@@ -293,6 +293,12 @@ class SnapshotStore:
             content = others.unionByName(updated).unionByName(surplus).unionByName(records)
         self._commit(table, content, partitions, schema)
 
+    def clear(self, table: str) -> None:
+        """Remove all rows and cell records of a table, which then counts as absent."""
+        schema = self.schema(table)
+        if schema is not None:
+            self._commit(table, self.spark.createDataFrame([], schema), None, schema, replace_all=True)
+
     def import_rows(self, table: str, rows: DataFrame) -> None:
         """Create ``table`` from enveloped rows (no cell records): an adopted history."""
         normalized = normalize(rows)
