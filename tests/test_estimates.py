@@ -11,7 +11,6 @@ from metricboard.catalog.periods import standard_windows
 from metricboard.catalog.rows import qualifying_sql
 from metricboard.plans.bot_inference import fit_bot_model, member_profiles, score_members
 from metricboard.plans.sql_metric import markers, run_sql_metric
-from metricboard.sources.tables import load_sources
 
 
 def test_approx_contributors_within_tolerance(spark, location, duck):
@@ -26,10 +25,10 @@ def test_approx_contributors_within_tolerance(spark, location, duck):
             assert abs(est[(slug, code)] - n) <= max(0.05 * n, 1), (slug, code)
 
 
-def test_bot_model_beats_majority_on_held_out_members(spark, location):
-    sources = load_sources(spark, location)
-    profiles = member_profiles(sources.activities, sources.members).where(
-        F.col("is_bot").isNotNull())
+def test_bot_model_beats_a_constant_guess_on_held_out_members(spark, location):
+    members = spark.read.parquet(f"{location}/flagged_members.parquet").withColumnRenamed("member_id", "id")
+    acts = spark.read.parquet(f"{location}/flagged_activities.parquet").withColumnsRenamed({"event_id": "id", "member_id": "memberid"})
+    profiles = member_profiles(acts, members).where(F.col("is_bot").isNotNull())
     # Hold out half of the known bots and a third of the known humans.
     test = profiles.sampleBy("is_bot", {True: 0.5, False: 0.34}, seed=11)
     train = profiles.join(test.select("memberid"), "memberid", "left_anti")
@@ -39,7 +38,7 @@ def test_bot_model_beats_majority_on_held_out_members(spark, location):
     rates = scored.groupBy("is_bot").agg(
         F.avg((F.col("predicted_bot") == F.col("is_bot")).cast("double")).alias("r")).collect()
     balanced = sum(r.r for r in rates) / len(rates)
-    assert balanced >= 0.5
+    assert balanced > 0.8  # a constant guess reaches 0.5
 
 
 def test_bot_scores_only_unknown_members(spark, location, duck):

@@ -82,6 +82,14 @@ def test_hand_worked_leaderboard(tables, label):
     assert [r.row_number for r in out] == list(range(1, len(out) + 1))
 
 
+def test_busiest_and_all_projects(tables):
+    from metricboard.operators.projects import all_projects, top_projects
+    top = lambda n, day: [tuple(r) for r in top_projects(tables.activities, tables.projects, n, day).orderBy("rank").collect()]
+    assert top(1, dt.datetime(2024, 2, 1)) == [("alpha", 17, 1)]
+    assert top(9, dt.datetime(2024, 4, 15)) == [("alpha", 16 - 2, 1), ("beta", 1, 2)]
+    assert {r[0] for r in all_projects(tables.projects).collect()} == {"alpha", "beta"}
+
+
 def test_stream_of_the_rows_gives_the_same_board(spark, tables, tmp_path):
     """The made-up rows arrive as three files, with a repeat; a stop and resume in between."""
     from metricboard.plans.leaderboard import Cell
