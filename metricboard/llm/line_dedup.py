@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from metricboard.llm.tables import read_table, small_side
 from metricboard.session import materialize
 
-#: Shorter lines are left alone: one word is too much of them.
+#: Shorter lines only go if an earlier line has the same words: a changed word is too much of them.
 MIN_WORDS = 6
 SECTIONS = 3
 _WORDS = r"filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != '')"
@@ -43,9 +43,9 @@ def _section_keys() -> str:
     return f"array({', '.join(keys)})"
 
 
-def _lines(source: DataFrame, min_words: int) -> DataFrame:
+def _lines(source: DataFrame) -> DataFrame:
     return (source.select("id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .select(*_PLACE, F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= min_words))
+            .select(*_PLACE, F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).where("n > 0"))
 
 
 def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     """Remove each line with an equal or near line before it.
 
     Lines are ordered by id, then by their place in the text, and compared as
-    sequences of words. Lines of fewer than `min_words` words always stay.
+    sequences of words. Lines of fewer than `min_words` words are near no other
+    and only go as equal ones; lines without words always stay.
     All are judged on the input, so a removed line still removes later ones.
     Returns one row for each input row: `id_col`, `n_lines`, `n_removed` and
     the text that is left in `text_col`. A null text stays null, with no lines.
@@ -91,14 +92,14 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     source = documents.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.col(id_col).alias("own_id"),
                               F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"),
                               F.struct(F.lit(0), *carried).alias("others"))
-    marked = _lines(source, min_words).withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
+    marked = _lines(source).withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
     lines = materialize(marked.select(
         F.struct(*_PLACE).alias("place"), "n", F.xxhash64("marks").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
-        F.expr(_section_keys()).alias("keys")))
+        F.when(F.col("n") >= min_words, F.expr(_section_keys())).alias("keys")))
     firsts = lines.groupBy("hash", "check").agg(F.min("place").alias("first"))
     ranked = lines.join(firsts, ["hash", "check"])
     equal = ranked.where("first < place")
-    near = materialize(_near(source, ranked.where("place = first")))
+    near = materialize(_near(source, ranked.where("place = first and keys is not null")))
     # A near line removes all its copies, which are equal to it, with it: copies come later and go anyway.
     removed = materialize(equal.select("place.*").unionByName(near).groupBy("id", "version").agg(
         F.sort_array(F.collect_set("number")).alias("gone")))

@@ -25,10 +25,9 @@ def brute_force(texts: dict, min_words: int = 6) -> dict:
         kept = []
         for line in lines:
             words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            if len(words) < min_words or not any(near(words, w) for w in earlier):
+            if not words or not any(words == w or min(len(words), len(w)) >= min_words and near(words, w) for w in earlier):
                 kept.append(line)
-            if len(words) >= min_words:
-                earlier.append(words)
+            earlier.append(words)
         out[i] = (len(lines), len(lines) - len(kept), None if texts[i] is None else "\n".join(kept))
     return out
 
@@ -65,3 +64,9 @@ def test_repeated_rows_and_missing_ids(spark):
     got = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs).collect())
     assert got == [(0, "zero " + line), (3, ""), (3, ""), (4, "x")]
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_lines_go_if_equal(spark):
+    texts = ["All rights reserved.\n\n東京都は日本の首都です。", "All rights  reserved.\n\nAll rights reserved?", "東京都は日本の首都です。"]
+    assert results(remove_repeated_lines(documents(spark, texts))) == {
+        0: (3, 0, texts[0]), 1: (3, 1, "\nAll rights reserved?"), 2: (1, 1, "")}
