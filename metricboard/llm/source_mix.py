@@ -60,13 +60,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
 
 
 def word_spans(documents: DataFrame) -> DataFrame:
-    """Place each document of (id, source, size) in its source's stream of words: adds `start`.
+    """Place each document of (id, source, size, version, check) in its source's stream of words: adds `start`.
 
     Documents are ordered by a hash, within bins that one task can hold.
     """
     bins = documents.count() // BIN_DOCUMENTS + 1
     spread = documents.withColumn("spread", F.xxhash64("id", "size")).withColumn("bin", F.pmod("spread", F.lit(bins)))
-    inner = Window.partitionBy("source", "bin").orderBy("spread", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("source", "bin").orderBy("spread", "id", "size", "version", "check").rowsBetween(Window.unboundedPreceding, 0)
     outer = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     offsets = spread.groupBy("source", "bin").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("of"), F.col("bin").alias("at"), (F.sum("words").over(outer) - F.col("words")).alias("offset"))
@@ -100,6 +100,13 @@ def block_uses(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0
         F.col("use") % F.col("blocks"), F.col("blocks"), epoch, F.col("source"), seed).alias("block"))
 
 
+def _row_hashes(id_col: str, text_col: str, source_col: str) -> tuple[Column, Column]:
+    """Two hashes, never null, that together tell rows apart by id, text and source."""
+    columns = (text_col, id_col, source_col)
+    parts = (*map(F.isnull, columns), *columns)  # a hash passes over nulls
+    return F.xxhash64(*parts).alias("version"), F.xxhash64(F.lit(1), *parts).alias("check")
+
+
 def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """Decide which words of each document the mix takes, and how often.
@@ -111,7 +118,13 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null and empty texts have size 0; a null source is a source of its own.
     The result only depends on the rows and the seed.
     """
+    return _mixed_rows(documents, id_col, text_col, source_col, block_words, seed).drop("version", "check")
+
+
+def _mixed_rows(documents: DataFrame, id_col: str, text_col: str, source_col: str, block_words: int, seed: int) -> DataFrame:
+    """The rows of `mix_sources` with the hashes of the rows that they stand for."""
     sized = materialize(documents.select(
+        *_row_hashes(id_col, text_col, source_col),
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
@@ -133,7 +146,7 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         targets.withColumnRenamed("source", "of")
     return wide.join(by_source, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-        F.sort_array("slices").alias("slices"))
+        F.sort_array("slices").alias("slices"), "version", "check")
 
 
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -141,10 +154,18 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     A document comes once for each round in which the mix takes any of its
     words, with just those words and the white space behind them in `text_col`.
+    Rows are told apart by id, text and source, so they may share an id or have
+    none. Each of several equal rows has its own share.
     """
-    mix = mix_sources(documents, id_col, text_col, source_col).where("taken > 0").select(
-        F.col(id_col).alias("mixed_id"), "slices").dropDuplicates(["mixed_id"])
-    rounds = documents.join(mix, F.col(id_col) == F.col("mixed_id")).withColumn(
+    shares = _mixed_rows(documents, id_col, text_col, source_col, BLOCK_WORDS, 0).groupBy("version", "check").agg(
+        F.sort_array(F.collect_list(F.struct("taken", "slices"))).alias("shares"))
+    version, check = _row_hashes(id_col, text_col, source_col)
+    others = F.struct(F.lit(0), *(c for c in documents.columns if c not in (id_col, text_col, source_col))).cast("string")
+    copies = Window.partitionBy("version", "check").orderBy("others")
+    numbered = documents.select(F.struct(*documents.columns).alias("row"), version, check, others.alias("others")).withColumn(
+        "copy", F.row_number().over(copies))
+    mix = numbered.join(shares, ["version", "check"]).select("row.*", F.expr("shares[copy - 1].slices").alias("slices"))
+    rounds = mix.where("slices is not null").withColumn(
         "mix_round", F.explode(F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1))))
     chosen = rounds.withColumn("slices", F.expr("filter(slices, s -> size(s.shards) > mix_round)")).where("size(slices) > 0")
     parts = chosen.withColumn("mix_words", F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))

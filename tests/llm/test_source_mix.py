@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from metricboard.llm.source_mix import mix_sources, source_targets
+from metricboard.llm.source_mix import mix_sources, mixed_documents, source_targets
 from metricboard.llm.tables import read_table
 from tests.llm.texts import SCHEMA, documents
 
@@ -61,3 +61,18 @@ def test_odd_rows(spark):
     same = spark.createDataFrame([(1, "a b c", "s", 0)] * 3, "doc_id long, text string, source string, size int")
     assert sum(r.taken for r in mix_sources(same, block_words=1).collect()) == 9
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_with_shared_and_missing_ids(spark):
+    short, long = "a b c", " ".join(f"w{k}" for k in range(500))
+    rows = [(1, short, "s", 0), (1, long, "s", 1), (None, long, "s", 2), (None, short, "s", 3), (None, short, None, 4),
+            (2, long, "s", 5), (2, long, "s", 6), (3, None, "s", 7), (3, "s", None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number int")
+    words = defaultdict(int)
+    for r in mixed_documents(docs).collect():
+        assert r.text in rows[r.number][1] and (r.doc_id, r.source) == (rows[r.number][0], rows[r.number][2])
+        words[r.number] += len(r.text.split())
+    taken = sorted(r.taken for r in mix_sources(docs).collect() if r.taken)
+    assert sorted(words.values()) == taken and {1, 2, 5, 6} <= words.keys()
+    again = mixed_documents(docs.repartition(3))
+    assert sorted(again.collect(), key=str) == sorted(mixed_documents(docs).collect(), key=str)
