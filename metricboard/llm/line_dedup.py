@@ -11,8 +11,10 @@ A line with a hundred words has a hundred variants. Most lines are near no other
 so lines first meet on hashes that leave out a whole section. Only lines that meet
 there emit variants, and only for the words of that section; no pair is lost.
 
-In each group of equal variants the earliest line stands for all, so no pairs are
-formed, and minima are taken before the shuffle.
+Hashes only choose the variants that are worth a look. Those that meet are spelled
+out, and a line goes only if its words confirm the distance. In each group of equal
+variants the earliest line stands for all, so no pairs are formed, and minima are
+taken before the shuffle.
 """
 
 from __future__ import annotations
@@ -62,18 +64,40 @@ def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
         "place", "size", "section", F.expr(_WORDS).alias("words"))
     without = "slice(words, 1, int(p)), slice(words, int(p) + 2, size(words))"
     # The longer line of a pair has one more word in the section.
+    variant = f"xxhash64(if(longer, -1L, p), concat({without}))"
+    # In a run of equal words, it doesn't matter which the longer line leaves out.
+    spots = "filter(sequence(start, stop), p -> not longer or p = start or words[int(p)] <> words[int(p) - 1])"
     variants = chosen.withColumn("longer", F.expr("size(words) > size")).withColumn(
         "start", F.expr(f"section * size div {SECTIONS}")).withColumn(
         "stop", F.expr(f"(section + 1) * size div {SECTIONS} - if(longer, 0, 1)")).where("start <= stop").select(
-        "place", "longer", F.explode(F.expr(
-            f"transform(sequence(start, stop), p -> xxhash64(if(longer, -1L, p), concat({without})))")).alias("variant"))
-    whole = chosen.select("place", F.lit(False).alias("longer"), F.expr("xxhash64(-1L, words)").alias("variant"))
+        "place", "longer", F.inline(F.expr(
+            f"transform({spots}, p -> struct(int(p) as spot, {variant} as variant))")))
+    whole = chosen.select("place", F.lit(False).alias("longer"), F.lit(-1).alias("spot"), F.expr("xxhash64(-1L, words)").alias("variant"))
     rows = materialize(variants.unionByName(whole).distinct())
+    shared = rows.groupBy("variant").count().where("count > 1").select("variant")
+    return _confirmed(source, rows.join(shared, "variant").drop("variant"))
+
+
+def _confirmed(source: DataFrame, met: DataFrame) -> DataFrame:
+    """Places of lines with an earlier partner, by the words that are left once `spot` is left out.
+
+    `met` has (place, longer, spot) of the variants whose hashes met; spot -1 is the whole line.
+    """
+    by_document = materialize(met.select("place.*", "longer", "spot").groupBy("id", "version").agg(
+        F.collect_list(F.struct("number", "longer", "spot")).alias("spots")))
+    found = small_side(source, by_document, ["id", "version"], "inner", "spots").withColumn(
+        "lines", F.split("text", "\n")).select("id", "version", "lines", F.inline("spots")).select(
+        F.struct(*_PLACE).alias("place"), "longer", "spot", F.expr("lines[number]").alias("line")).select(
+        "place", "longer", "spot", F.expr(_WORDS).alias("words"))
+    # Lines of one length differ at one spot; for lines of two lengths, it doesn't matter where the longer one has its word.
+    rows = materialize(found.select(
+        "place", "longer", F.expr("if(longer, -1, spot)").alias("spot"),
+        F.expr("array_join(if(spot < 0, words, concat(slice(words, 1, spot), slice(words, spot + 2, size(words)))), ' ')").alias("left")))
     # Lines of one length meet on a place; lines of two lengths on the shorter line, which is never its own partner.
-    earliest = rows.groupBy("variant").agg(
+    earliest = rows.groupBy("spot", "left").agg(
         F.min(F.when(~F.col("longer"), F.col("place"))).alias("short"),
         F.min(F.when(F.col("longer"), F.col("place"))).alias("long"), F.count("*").alias("rows")).where("rows > 1")
-    return rows.join(earliest, "variant").where("short < place or (not longer and long < place)").select("place.*").distinct()
+    return rows.join(earliest, ["spot", "left"]).where("short < place or (not longer and long < place)").select("place.*").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from metricboard.llm.line_dedup import remove_repeated_lines
+from metricboard.llm.line_dedup import _confirmed, remove_repeated_lines
 from metricboard.llm.tables import read_table
 from tests.llm.texts import ODD_TEXTS, SCHEMA, assert_equal, documents, sentence
 
@@ -70,3 +70,13 @@ def test_short_lines_go_if_equal(spark):
     texts = ["All rights reserved.\n\n東京都は日本の首都です。", "All rights  reserved.\n\nAll rights reserved?", "東京都は日本の首都です。"]
     assert results(remove_repeated_lines(documents(spark, texts))) == {
         0: (3, 0, texts[0]), 1: (3, 1, "\nAll rights reserved?"), 2: (1, 1, "")}
+
+
+def test_words_decide_when_hashes_meet(spark):
+    """Variants that are said to meet though their words differ, as in a collision of hashes."""
+    texts = ["a b c d e f", "p q r s t u", "p q r s t v", "p q r s t", "a b c d x e f"]
+    source = documents(spark, texts).selectExpr("doc_id as id", "0L as version", "text")
+    spots = [(0, False, 5), (1, False, 5), (2, False, 5), (3, False, -1), (2, True, 5), (4, True, 4), (0, False, -1), (4, True, 1)]
+    met = spark.createDataFrame(spots, "id long, longer boolean, spot int").selectExpr(
+        "struct(id, 0L as version, 0 as number) as place", "longer", "spot")
+    assert sorted(r.id for r in _confirmed(source, met).collect()) == [2, 3, 4]
