@@ -47,9 +47,12 @@ def top_k(df: DataFrame, k: int, by: Sequence[str], order: Sequence[Column],
 
 
 def sequence_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                  name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
+                  name: str = "row_number", num_partitions: int | None = None,
+                  kind: str = "int") -> DataFrame:
     """Full ``row_number`` within groups, without gathering a group in one task.
 
+    ``kind`` is the type of the numbers; groups beyond two billion rows need ``long``.
+
     The frame is range-partitioned on (group, order) and sorted inside each
     partition, then checkpointed so that every later read sees exactly the
     same slices. A row's rank is its group's count in earlier partitions plus
@@ -79,6 +82,6 @@ def sequence_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     out = pos.join(broadcast_if_small(stats, 1_000_000), join_keys, "inner")
     out = out.select(
         *df.columns,
-        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int").alias(name),
+        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast(kind).alias(name),
     )
     return out
