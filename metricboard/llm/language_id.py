@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from metricboard.llm.tables import limit_batches, read_table
 from metricboard.llm.training_rows import in_fold
 from metricboard.session import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
-#: Training documents of each language; all its documents count for how common it is.
+#: Training documents of each language, about; all its documents count for how common it is.
 SAMPLE_DOCUMENTS = 1000
 PASSES = 3
 #: Pieces of all languages together that are added to those counted in one, so that none has probability 0.
@@ -44,6 +44,7 @@ BLOCK_NUMBERS = 4_000_000
 
 #: Number of the piece that stands for any single character that is none; the others follow.
 _ODD_CHARACTER = 0
+_DRAWS = 1_000_003
 _words = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 
 
@@ -182,7 +183,7 @@ def fit_languages(documents: DataFrame, pieces_path: str, id_col: str = "doc_id"
                   lang_col: str = "lang", sample_documents: int = SAMPLE_DOCUMENTS, passes: int = PASSES) -> LanguageModel:
     """Learn from documents with a language.
 
-    At most `sample_documents` ids of each language, picked by a hash, give the
+    About `sample_documents` ids of each language, picked by a hash, give the
     piece probabilities. Rows without a language teach nothing. With no labelled
     row at all, the model knows no language. The model holds one number for each
     piece and language, whatever the size of the table.
@@ -195,10 +196,10 @@ def fit_languages(documents: DataFrame, pieces_path: str, id_col: str = "doc_id"
     model = LanguageModel(languages, shares / max(shares.sum(), 1), pieces, np.empty((len(pieces) + 1, len(languages))))
     if not languages:
         return model
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = known.select("id", "lang").withColumn("place", F.row_number().over(by_hash)).where(
-        F.col("place") <= sample_documents).select("id", "lang").distinct()
-    sample = limit_batches(known.join(F.broadcast(picked), ["id", "lang"]).select("lang", "text"))
+    taken = documents.sparkSession.createDataFrame(
+        [(r["lang"], sample_documents / r["count"]) for r in counts], "lang string, taken double")
+    drawn = F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) / _DRAWS < F.col("taken")
+    sample = limit_batches(known.join(F.broadcast(taken), "lang").where(drawn).select("lang", "text"))
     words = materialize(sample.mapInArrow(_counted_words(languages), "language int, part string, n long")
                         .groupBy("language", "part").agg(F.sum("n").alias("n")))
     model.probability = _smoothed(np.zeros_like(model.probability))
