@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,8 +22,9 @@ from metricboard.llm.tables import limit_batches, read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+#: Memory for encoded words in a task, about, in bytes; it is emptied when it is full.
+REMEMBERED_BYTES = 48 * 1024 * 1024
+_ENTRY_BYTES = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,35 +65,50 @@ class EncodedWords(dict):
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.held = ranks, 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        packed = np.array(merge(word.encode(), self.ranks), "<u4").tobytes()
+        size = _ENTRY_BYTES + len(word) + len(packed)
+        if self.held + size > REMEMBERED_BYTES:
             self.clear()
-        packed = self[word] = np.array(merge(word.encode(), self.ranks), "<u4").tobytes()
+            self.held = 0
+        self.held += size
+        self[word] = packed
         return packed
 
 
 def encode_texts(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
     """Encode each text: `id_col`, `n_tokens` and `token_ids` (packed), one row for each input row.
 
     A null text counts as empty and has no tokens. Special tokens get no
-    meaning of their own. Other columns of the input aren't read.
+    meaning of their own. Other columns of the input aren't read. With `decoded`,
+    the ids are decoded in the same pass, as `decode_tokens` does it in one of its own.
     """
     source = limit_batches(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     shared = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, split = EncodedWords(shared.value), regex.compile(pattern).findall
+        text_of = decoder(shared.value) if decoded else None
         for batch in batches:
             packed = [b"".join(map(words.__getitem__, split(t.as_py() or ""))) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())],
-                ["id", "n_tokens", "token_ids"])
+            columns = {"id": batch.column("id"), "n_tokens": pa.array([len(p) // 4 for p in packed], pa.int64()),
+                       "token_ids": pa.array(packed, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array(map(text_of, packed), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"id {kind}, n_tokens long, token_ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, n_tokens long, token_ids binary" + (", decoded binary" if decoded else "")
+    return source.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+
+
+def decoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """A function from packed ids to the bytes that they stand for."""
+    token = {rank: part for part, rank in ranks.items()}.__getitem__
+    return lambda packed: b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "token_ids") -> DataFrame:
@@ -101,10 +117,9 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "token_
     at = encoded.columns.index(tokens_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: part for part, rank in shared.value.items()}.__getitem__
+        text_of = decoder(shared.value)
         for batch in batches:
-            texts = [b"".join(map(token, np.frombuffer(p.as_buffer(), "<u4").tolist())) if p.is_valid else None
-                     for p in batch.column(at)]
+            texts = [text_of(p.as_buffer()) if p.is_valid else None for p in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     schema = encoded.select("*", F.lit(b"").alias("decoded")).schema
@@ -113,7 +128,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "token_
 
 def tokenized_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Token count and digests of the ids and of what they decode to."""
-    return decode_tokens(encode_texts(documents, ranks_path), ranks_path).select(
+    return encode_texts(documents, ranks_path, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -22,15 +22,16 @@ from metricboard.session import materialize
 BLOCK_WORDS = 64
 #: Block uses in an output shard.
 SHARD_BLOCKS = 16_384
-#: Documents whose word offsets one task adds up.
-BIN_DOCUMENTS = 20_000
+#: Documents whose word offsets are added up together.
+BIN_DOCUMENTS = 2_000
 MAX_EPOCHS = 3
 #: Weights given to the sources in order, starting over after the last.
 WEIGHTS = (5, 2, 1)
-#: Multipliers of the block permutations: primes, so they have no factor in common with a block count they don't divide.
-PRIMES = (1073741827, 1073741831, 1073741833, 1073741839)
+#: Rounds of the block permutation.
+ROUNDS = 24
 
 WORD = r"[^\x20\x09-\x0D]+"
+_WORD_AND_SPACE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -75,13 +76,16 @@ def word_spans(documents: DataFrame) -> DataFrame:
         *documents.columns, (F.col("offset") + F.col("inside")).alias("start"))
 
 
-def _permuted(number: Column, blocks: Column, epoch: Column, source: Column, seed: int) -> Column:
-    """Block that stands at this place of the source's order in this round."""
-    key = F.xxhash64(F.lit(seed), source, epoch)
-    primes = F.array(*map(F.lit, PRIMES))
-    chosen = F.element_at(primes, (F.pmod(key, F.lit(len(PRIMES))) + 1).cast("int"))
-    factor = F.when(blocks % chosen == 0, 1).otherwise(chosen)
-    return F.pmod(number * (factor % blocks) + F.pmod(F.shiftright(key, 8), blocks), blocks)
+def permuted(number: Column, blocks: Column, *key: Column) -> Column:
+    """Place of `number` in a pseudorandom order of the numbers below `blocks`; each key gives another order.
+
+    In each round, the numbers are paired up by a random sum modulo `blocks`, and the members of a pair
+    change places or not, as a random bit of the pair decides. So any number of blocks is permuted.
+    """
+    def trade(place: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(turn, *key), blocks) - place, blocks)
+        return F.when(F.xxhash64(F.greatest(place, partner), turn, *key) % 2 == 0, place).otherwise(partner)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number, trade)
 
 
 def block_uses(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
@@ -91,13 +95,15 @@ def block_uses(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0
                .withColumn("uses", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
                .withColumn("shards", F.ceil(F.sum("uses").over(Window.partitionBy()) / SHARD_BLOCKS).cast("long"))
                .where("uses > 0"))
-    chunks = planned.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (uses - 1) div {SHARD_BLOCKS})"))).repartition("source", "chunk")
+    chunks = planned.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (uses - 1) div {SHARD_BLOCKS})")))
+    # Without a given number, these few rows would all become one task, which then makes all uses.
+    chunks = chunks.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "chunk")
     uses = chunks.withColumn("use", F.explode(F.expr(
         f"sequence(chunk * {SHARD_BLOCKS}, least(uses, (chunk + 1) * {SHARD_BLOCKS}) - 1)")))
     draws = uses.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "source", "use"), F.col("shards")))
     epoch = F.expr("use div blocks")
-    return draws.select("source", "shard", epoch.alias("epoch"), _permuted(
-        F.col("use") % F.col("blocks"), F.col("blocks"), epoch, F.col("source"), seed).alias("block"))
+    return draws.select("source", "shard", epoch.alias("epoch"), permuted(
+        F.col("use") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source"), epoch).alias("block"))
 
 
 def _row_hashes(id_col: str, text_col: str, source_col: str) -> tuple[Column, Column]:
@@ -118,7 +124,7 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null and empty texts have size 0; a null source is a source of its own.
     The result only depends on the rows and the seed.
     """
-    return _mixed_rows(documents, id_col, text_col, source_col, block_words, seed).drop("version", "check")
+    return _mixed_rows(documents, id_col, text_col, source_col, block_words, seed).drop("version", "check", "start")
 
 
 def _mixed_rows(documents: DataFrame, id_col: str, text_col: str, source_col: str, block_words: int, seed: int) -> DataFrame:
@@ -133,7 +139,8 @@ def _mixed_rows(documents: DataFrame, id_col: str, text_col: str, source_col: st
     pieces = spans.where("size > 0").select("source", key.alias("piece"), "start", "size", F.explode(F.expr(
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
     uses = block_uses(targets, block_words, seed).groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    met = pieces.join(uses.withColumnRenamed("source", "of").withColumnRenamed("block", "number"),
+    # Both sides grow with the input, and Spark takes the uses for few rows, so it must not send them to every executor.
+    met = pieces.join(uses.withColumnRenamed("source", "of").withColumnRenamed("block", "number").hint("merge"),
                       F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     last = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - 1
@@ -146,7 +153,7 @@ def _mixed_rows(documents: DataFrame, id_col: str, text_col: str, source_col: st
         targets.withColumnRenamed("source", "of")
     return wide.join(by_source, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-        F.sort_array("slices").alias("slices"), "version", "check")
+        F.sort_array("slices").alias("slices"), "version", "check", "start")
 
 
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -157,20 +164,27 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are told apart by id, text and source, so they may share an id or have
     none. Each of several equal rows has its own share.
     """
-    shares = _mixed_rows(documents, id_col, text_col, source_col, BLOCK_WORDS, 0).groupBy("version", "check").agg(
-        F.sort_array(F.collect_list(F.struct("taken", "slices"))).alias("shares"))
+    equal = Window.partitionBy("version", "check")
+    shares = _mixed_rows(documents, id_col, text_col, source_col, BLOCK_WORDS, 0).where("slices is not null").withColumn(
+        "copy", F.row_number().over(equal.orderBy("start"))).select("version", "check", "copy", "start", "slices")
     version, check = _row_hashes(id_col, text_col, source_col)
     others = F.struct(F.lit(0), *(c for c in documents.columns if c not in (id_col, text_col, source_col))).cast("string")
-    copies = Window.partitionBy("version", "check").orderBy("others")
-    numbered = documents.select(F.struct(*documents.columns).alias("row"), version, check, others.alias("others")).withColumn(
-        "copy", F.row_number().over(copies))
-    mix = numbered.join(shares, ["version", "check"]).select("row.*", F.expr("shares[copy - 1].slices").alias("slices"))
-    rounds = mix.where("slices is not null").withColumn(
-        "mix_round", F.explode(F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1))))
-    chosen = rounds.withColumn("slices", F.expr("filter(slices, s -> size(s.shards) > mix_round)")).where("size(slices) > 0")
-    parts = chosen.withColumn("mix_words", F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
-    text = F.expr("array_join(flatten(transform(slices, s -> slice(mix_words, int(s.first + 1), int(s.last - s.first + 1)))), '')")
-    return parts.withColumn(text_col, text).select(*documents.columns)
+    numbered = documents.select(F.struct(*documents.columns).alias("row"), version, check, F.xxhash64(others).alias("others")).withColumn(
+        "copy", F.row_number().over(equal.orderBy("others")))
+    mix = numbered.join(shares, ["version", "check", "copy"])
+    # The text falls into the same blocks as its words do in the stream of the source; the first may be cut short.
+    block = f"{_WORD_AND_SPACE}{{1,{BLOCK_WORDS}}}+"
+    head = F.concat(F.lit(f"^[\\x20\\x09-\\x0D]*+{_WORD_AND_SPACE}{{1,"), (BLOCK_WORDS - F.col("start") % BLOCK_WORDS).cast("string"), F.lit("}+|" + block))
+    blocks = F.regexp_extract_all(F.col("row")[text_col], head, F.lit(0))
+    block_at = lambda word: F.call_function("div", word, F.lit(BLOCK_WORDS))
+    number = lambda s: block_at(F.col("start") + s["first"]) - block_at(F.col("start"))
+    chosen = lambda parts, turn: F.transform(
+        F.filter("slices", lambda s: F.size(s["shards"]) > turn), lambda s: F.get(parts, number(s).cast("int")))
+    # The blocks are the one member of an array so that they are only looked for once.
+    texts = F.flatten(F.transform(F.array(blocks), lambda parts: F.transform(
+        F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1)), lambda turn: F.array_join(chosen(parts, turn), ""))))
+    return mix.select("row", F.explode(texts).alias("mixed")).where("mixed <> ''").select(
+        F.col("row").withField(text_col, F.col("mixed")).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:

@@ -26,6 +26,7 @@ def check(df, encoding) -> None:
                  {k: encoding.encode_ordinary(t) for k, t in texts.items()})
     assert_equal({r.doc_id: (r.decoded, r.n_tokens) for r in rows},
                  {k: (t.encode(), len(encoding.encode_ordinary(t))) for k, t in texts.items()})
+    assert sorted(encode_texts(df, default_ranks_path(), decoded=True).collect()) == sorted(rows)
 
 
 def test_odd_texts(spark, encoding):

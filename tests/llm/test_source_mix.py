@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from metricboard.llm.source_mix import mix_sources, mixed_documents, source_targets
+from metricboard.llm.source_mix import mix_sources, mixed_documents, permuted, source_targets
 from metricboard.llm.tables import read_table
 from tests.llm.texts import SCHEMA, documents
 
@@ -32,6 +33,24 @@ def test_targets(spark, sizes):
     assert {r.source: r.target for r in rows} == pytest.approx(reshared(sizes))
 
 
+def test_permutations_of_any_size(spark):
+    sizes = spark.range(1, 130).withColumnRenamed("id", "n").withColumn("k", F.explode(F.expr("sequence(0L, n - 1)")))
+    places = sizes.withColumn("place", permuted(F.col("k"), F.col("n"), F.lit(3)))
+    whole = places.groupBy("n").agg(F.sort_array(F.collect_list("place")).alias("all"))
+    assert whole.where("all <> sequence(0L, n - 1)").count() == 0
+    steps = {(b - a) % 129 for a, b in zip(*[[r.place for r in places.where("n = 129").orderBy("k").collect()][s:] for s in (0, 1)])}
+    assert len(steps) > 40  # no constant step from one block to the next
+    blocks = 20_000_000_000
+    far = spark.range(blocks - 5000, blocks).select(permuted(F.col("id"), F.lit(blocks), F.lit(3)).alias("place"))
+    low, high, distinct = far.agg(F.min("place"), F.max("place"), F.count_distinct("place")).first()
+    assert 0 <= low < blocks // 100 and blocks - blocks // 100 < high < blocks and distinct == 5000
+
+
+def test_block_uses_are_not_broadcast(spark, location):
+    plan = mix_sources(read_table(spark, location, "documents"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1  # the targets, one row for each source
+
+
 def check(rows: list, near: float) -> None:
     taken, sizes, targets = defaultdict(int), defaultdict(int), {}
     for r in rows:
@@ -63,6 +82,18 @@ def test_odd_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_are_cut_like_their_words(spark):
+    """White space stays as it is, and columns may have any names."""
+    texts = ["  a\tb\n" * 500 + "c", "d  e " * 40, "f", "g " * 64] * 3
+    docs = documents(spark, texts, ["s", "t"] * 6).withColumns({c: F.col("doc_id") for c in ("slices", "row", "start", "copy", "mixed")})
+    words = defaultdict(int)
+    for r in mixed_documents(docs).collect():
+        assert r.slices == r.row == r.start == r.copy == r.mixed == r.doc_id
+        words[r.doc_id] += len(r.text.split())
+        assert len(r.text) <= len(texts[r.doc_id])
+    assert words == {r.doc_id: r.taken for r in mix_sources(docs).collect() if r.taken}
+
+
 def test_documents_with_shared_and_missing_ids(spark):
     short, long = "a b c", " ".join(f"w{k}" for k in range(500))
     rows = [(1, short, "s", 0), (1, long, "s", 1), (None, long, "s", 2), (None, short, "s", 3), (None, short, None, 4),
