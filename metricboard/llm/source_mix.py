@@ -28,7 +28,7 @@ MAX_EPOCHS = 3
 #: Weights given to the sources in order, starting over after the last.
 WEIGHTS = (5, 2, 1)
 #: Rounds of the block permutation.
-ROUNDS = 24
+ROUNDS = 12
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"
