@@ -293,18 +293,23 @@ def leaderboards(sources: Sources, cells: DataFrame, *, bounds: dict | None = No
     return rank_cells(identities, totals, cells, b)
 
 
-def rank_cells(identities: DataFrame, totals: DataFrame, cells: DataFrame, b: dict) -> DataFrame:
-    """Step 7: shares, change, rank and page of every cell."""
-    limits = cells.select("cell_id", "row_limit", "row_offset")
+def with_shares(counts: DataFrame, *carried: str) -> DataFrame:
+    """Previous count, share of the total and change of each identity's counts."""
     prev = previous_count()
-    rows = identities.join(totals, "cell_id").select(
-        "cell_id", *IDENTITY, "logo_url", "is_bot", "contributions",
+    return counts.select(
+        *carried, *IDENTITY, "logo_url", "is_bot", "contributions",
         zero_if_null(prev).alias("prev_contributions"),
         "all_contributions",
         percent_of_total("contributions", "all_contributions").alias("percent_total"),
         percent_change(F.col("contributions"), prev).alias("change_from_previous"),
         "all_contributors",
     )
+
+
+def rank_cells(identities: DataFrame, totals: DataFrame, cells: DataFrame, b: dict) -> DataFrame:
+    """Step 7: shares, change, rank and page of every cell."""
+    limits = cells.select("cell_id", "row_limit", "row_offset")
+    rows = with_shares(identities.join(totals, "cell_id"), "cell_id")
     order = identity_order()
     if b["unlimited"] or b["max_rank"] > PARTIAL_RANKS:
         numbered = sequence_rank(rows, ["cell_id"], order, "_rank")
@@ -328,8 +333,38 @@ def rank_cells(identities: DataFrame, totals: DataFrame, cells: DataFrame, b: di
 def leaderboard(sources: Sources, metric_label: str, project_slug: str, date_from: dt.date,
                 date_to: dt.date, tenant_id: str, bots: str = "humans",
                 limit: int | None = 200, offset: int = 0) -> DataFrame:
-    """One cell's leaderboard in result order columns (``metric``, ``row_number``, ...)."""
-    spark = sources.activities.sparkSession
-    cell = Cell(metric_label, project_slug, date_from, date_to, tenant_id, bots, limit, offset)
-    out = leaderboards(sources, cells_frame(spark, [cell]), bounds=bounds_of([cell]))
-    return out.select(*OUTPUT_COLUMNS)
+    """One cell's leaderboard in result order columns (``metric``, ``row_number``, ...).
+
+    The result is that of ``leaderboards`` for this cell. With a single window,
+    two flags do for the interval bits, and the totals are two numbers, so the
+    plan needs no cell table. Dimension sides are left to Spark's size estimates.
+    """
+    wanted = metric(metric_label)
+    segments = sources.projects.where(F.col("project_slug") == project_slug).select(F.col("id").alias("segmentid"))
+    acts = sources.activities.where(
+        is_live() & for_tenant(tenant_id) & in_window("timestamp", date_from - (date_to - date_from), date_to)
+        & F.col("type").isin(all_types([wanted]))).join(segments, "segmentid")
+    current = F.col("timestamp") >= day_start(date_from)
+    members = sources.members.where(bot_policy(bots)).select(F.col("id").alias("memberid"), "logo_url", "is_bot")
+    per_key = materialize(
+        tag_metrics(acts, [wanted]).groupBy(*IDENTITY, "key").agg(F.max(current).alias("cur"), F.max(~current).alias("prev"))
+        .join(members, "memberid"))
+
+    people, keys = per_key.where("cur").agg(F.count_distinct(F.struct(*IDENTITY)), F.count_distinct("key")).first()
+    identities = per_key.groupBy(*IDENTITY, "logo_url", "is_bot").agg(
+        F.max("cur").alias("_has_cur"),
+        F.count(F.when(F.col("cur"), F.col("key"))).alias("contributions"),
+        F.max("prev").alias("has_prev"),
+        F.count(F.when(F.col("prev"), F.col("key"))).alias("prev_n")).where("_has_cur")
+    rows = with_shares(identities.withColumns({
+        "all_contributions": F.lit(keys).cast("long"), "all_contributors": F.lit(people).cast("long")}))
+    if limit is None or offset + limit > PARTIAL_RANKS:
+        numbered = sequence_rank(rows, [], identity_order(), "_rank")
+    else:
+        # Each task only hands on its best rows.
+        numbered = ranked(rows.orderBy(*identity_order()).limit(offset + limit), [], identity_order(), "_rank")
+    page = F.col("_rank") > offset
+    if limit is not None:
+        page &= F.col("_rank") <= offset + limit
+    return numbered.where(page).select(
+        F.lit(wanted.label).alias("metric"), (F.col("_rank") - offset).cast("int").alias("row_number"), *PAYLOAD_COLUMNS[1:])

@@ -26,14 +26,12 @@ from metricboard.sources.tables import Sources
 CONTEXT = ("metric", "time_range", "project_slug", "date_from", "date_to")
 
 
-def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str,
-                arrived_by: dt.datetime | None = None) -> DataFrame:
+def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str) -> DataFrame:
     """Stored contexts with rows that arrived or were deleted after their calculation.
 
     ``stored`` holds result rows with ``metric`` (label), the context columns
-    and ``last_calculated_at``. Member and bot filters do not apply. With
-    ``arrived_by``, only arrivals and deletions up to that time count, so a
-    refresh at that time leaves nothing stale behind.
+    and ``last_calculated_at``. Member and bot filters do not apply. A row stamped
+    later than a refresh counts again after it, as its board may be read before it arrives.
     """
     contexts = stored.groupBy(*CONTEXT).agg(F.max("last_calculated_at").alias("calculated_at"))
     contexts = contexts.withColumn(
@@ -58,10 +56,6 @@ def stale_cells(sources: Sources, stored: DataFrame, tenant_id: str,
                         "_prev_from")
     arrived = F.col("createdat") > F.col("calculated_at")
     deleted = F.col("deletedat") > F.col("calculated_at")
-    if arrived_by is not None:
-        by = wall_clock(arrived_by)
-        arrived = arrived & (F.col("createdat") <= by)
-        deleted = deleted & (F.col("deletedat") <= by)
     cond = ((F.col("metric") == F.col("_c_metric"))
             & (F.col("project_slug") == F.col("_c_project_slug"))
             & (F.col("timestamp") >= day_start(F.col("_prev_from")))

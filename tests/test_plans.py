@@ -3,6 +3,7 @@
 from metricboard.catalog import leaderboards as L
 from metricboard.catalog.defaults import DEFAULTS as d
 from metricboard.operators.filters import for_tenant, in_window, is_live
+from metricboard.plans.leaderboard import Cell, cells_frame, leaderboards
 from metricboard.sources.tables import load_sources
 
 
@@ -11,11 +12,21 @@ def _plan(df) -> str:
 
 
 def test_leaderboard_plan_has_no_python_and_a_partial_rank_limit(spark, location):
-    df = L.lead_activities(spark, location)
-    df.collect()
-    plan = _plan(df)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WindowGroupLimit" in plan
+    alone = L.lead_activities(spark, location)
+    many = leaderboards(load_sources(spark, location), cells_frame(spark, [
+        Cell(m, d.project_slug, d.date_from, d.date_to, d.tenant_id) for m in ("activities", "commits")]))
+    for df, limit in ((alone, "TakeOrderedAndProject"), (many, "WindowGroupLimit")):
+        df.collect()
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert limit in plan
+
+
+def test_a_board_takes_few_jobs(spark, location):
+    spark.sparkContext.setJobGroup("one board", "one board")
+    L.lead_activities(spark, location).collect()
+    spark.sparkContext.setJobGroup("others", "others")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one board")) <= 12
 
 
 def test_filters_pushed_and_columns_pruned(spark, location):

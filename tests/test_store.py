@@ -1,6 +1,7 @@
 """Snapshot store and refresh scenarios on small hand-made tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,14 +167,34 @@ def test_restart_after_stop_equals_one_run(spark, location):
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, resumed), key=str)
 
 
-def test_incremental_refresh_leaves_nothing_stale(spark, location):
+def test_incremental_refresh_counts_rows_from_after_the_run(spark, location, tmp_path):
+    """A row that is stamped later than the run time makes its board stale, and the new board has it."""
     from metricboard.catalog import maintenance as MR
     from metricboard.catalog.defaults import DEFAULTS as d
-    from metricboard.plans.maintenance import stale_cells
-    after = MR.incremental_refresh(spark, location).withColumn(
-        "metric", F.regexp_replace("metric_name", "^contr-lead-", ""))
-    again = stale_cells(load_sources(spark, location), after, d.tenant_id, arrived_by=d.as_of)
-    assert again.count() == 0
+    from metricboard.plans.maintenance import CONTEXT, stale_cells
+    for name in ("mv_members", "mv_subprojects", "metric_snapshots"):
+        os.symlink(f"{location}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    sources = load_sources(spark, location)
+    history = S.stored_history(spark, location)
+    stale_before = {tuple(r)[:5] for r in stale_cells(sources, history, d.tenant_id).collect()}
+    # An activity of a board that nothing else makes stale, made up for the test.
+    board = next(r for r in history.where("metric = 'activities'").select(*CONTEXT).distinct().orderBy(*CONTEXT).collect()
+                 if tuple(r) not in stale_before and r.date_to > r.date_from)
+    segment = sources.projects.where(F.col("project_slug") == board.project_slug).first().id
+    human = sources.members.where("not is_bot").first().id
+    late = sources.activities.where("type = 'issues-opened'").limit(1).withColumns({
+        "id": F.lit("late-row"), "tenantid": F.lit(d.tenant_id), "memberid": F.lit(human), "segmentid": F.lit(segment),
+        "timestamp": F.lit(board.date_from).cast("timestamp_ntz"), "deletedat": F.lit(None).cast("timestamp_ntz"),
+        "createdat": F.lit(d.as_of + dt.timedelta(days=3)).cast("timestamp_ntz")})
+    sources.activities.unionByName(late).write.parquet(f"{tmp_path}/activities.parquet")
+    after = MR.incremental_refresh(spark, str(tmp_path))
+    rows = after.where((F.col("metric_name") == "contr-lead-activities") & (F.col("time_range") == board.time_range)
+                       & (F.col("project_slug") == board.project_slug) & (F.col("date_from") == board.date_from)
+                       & (F.col("date_to") == board.date_to)).collect()
+    assert {r.last_calculated_at for r in rows} == {d.as_of} and human in {r.memberid for r in rows}
+    again = stale_cells(load_sources(spark, str(tmp_path)), after.withColumn(
+        "metric", F.regexp_replace("metric_name", "^contr-lead-", "")), d.tenant_id).collect()
+    assert tuple(board) in {tuple(r)[:5] for r in again}
 
 
 def test_laid_out_history_round_trips_exactly(spark, location):
