@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.catalog.defaults import DEFAULTS, ReportDefaults
+from metricboard.plans.bot_behaviour import balanced_accuracy, behaviour, cross_fitted_scores
 from metricboard.plans.bot_inference import infer_bot_flags
 from metricboard.plans.sql_metric import enveloped, run_sql_metric
-from metricboard.session import scratch_path
+from metricboard.session import materialize, scratch_path
 from metricboard.sources.store import SnapshotStore
 from metricboard.sources.tables import load_sources
 
@@ -56,3 +59,11 @@ def bot_flag_inference(spark: SparkSession, location: str, d: ReportDefaults = D
     """Bot scores of members whose flag is unknown."""
     sources = load_sources(spark, location)
     return infer_bot_flags(sources.activities, sources.members)
+
+
+def bot_flag_inference_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Bot scores of all flagged members; logs how well they agree with the flags that were held out."""
+    events, members = (spark.read.parquet(f"{location}/flagged_{name}.parquet") for name in ("activities", "members"))
+    scored = materialize(cross_fitted_scores(behaviour(events, members)))
+    logging.getLogger(__name__).info("balanced accuracy on held-out members: %s", balanced_accuracy(scored))
+    return scored

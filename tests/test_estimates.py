@@ -9,8 +9,11 @@ from metricboard.catalog import custom, maintenance, projects
 from metricboard.catalog.defaults import DEFAULTS as d
 from metricboard.catalog.periods import standard_windows
 from metricboard.catalog.rows import qualifying_sql
+from metricboard.plans.bot_behaviour import balanced_accuracy, behaviour, cross_fitted_scores
 from metricboard.plans.bot_inference import fit_bot_model, member_profiles, score_members
 from metricboard.plans.sql_metric import markers, run_sql_metric
+from metricboard.session import materialize
+from tests.conftest import data_dir
 
 
 def test_approx_contributors_within_tolerance(spark, location, duck):
@@ -41,6 +44,31 @@ def test_bot_model_beats_a_constant_guess_on_held_out_members(spark, location):
     assert balanced > 0.8  # a constant guess reaches 0.5
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_bots_are_told_by_models_that_never_saw_them(spark, scale):
+    scored = custom.bot_flag_inference_labels(spark, data_dir(scale)).cache()
+    members = spark.read.parquet(f"{data_dir(scale)}/flagged_members.parquet")
+    assert scored.count() == members.count() == scored.where("bot_score between 0 and 1 and predicted_bot = (bot_score >= 0.5)").count()
+    assert balanced_accuracy(scored) >= 0.88
+
+
+def test_blanked_flags_and_own_flags(spark, location):
+    """A member's flag changes no score of its own, and members whose flag is gone are told nearly as well."""
+    members = spark.read.parquet(f"{location}/flagged_members.parquet")
+    profiles = materialize(behaviour(spark.read.parquet(f"{location}/flagged_activities.parquet"), members))
+    blank = F.pmod(F.xxhash64("member_id", F.lit(5)), F.lit(10)) == 0
+    blanked = cross_fitted_scores(profiles.withColumn("is_bot", F.when(~blank, F.col("is_bot"))))
+    judged = blanked.drop("is_bot").join(members.where(blank), "member_id")
+    assert balanced_accuracy(judged) >= 0.78
+    one = members.where("is_bot").first().member_id
+    turned = profiles.withColumn("is_bot", F.when(F.col("member_id") == one, False).otherwise(F.col("is_bot")))
+    scores = [cross_fitted_scores(p).where(F.col("member_id") == one).first().bot_score for p in (profiles, turned)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    no_bots = cross_fitted_scores(profiles.limit(20).withColumn("is_bot", F.lit(False)))
+    assert {r.bot_score for r in no_bots.collect()} == {0.0} and balanced_accuracy(no_bots) is None
+    assert cross_fitted_scores(profiles.limit(0)).count() == 0
+
+
 def test_bot_scores_only_unknown_members(spark, location, duck):
     out = custom.bot_flag_inference(spark, location).collect()
     unknown = {r[0] for r in duck.execute(
