@@ -8,6 +8,9 @@ the report run time.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from metricboard.plans.calculate import Request, calculate
 from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.refresh import (
     REPORT_COLUMNS,
+    RefreshResult,
     bot_policy_of,
     envelope,
     ledger_read,
@@ -136,6 +140,10 @@ def mark_synced(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS
     return ledger_read(store)
 
 
+FINISHED_SCHEMA = ("run_at timestamp_ntz, job_name string, table_name string, metric_name string, project_slug string, "
+                   "time_range string, date_from date, date_to date, times_finished bigint, rows bigint")
+
+
 class _Stop(RuntimeError):
     """Raised to stop a refresh part-way."""
 
@@ -144,6 +152,16 @@ def refresh_restart(spark: SparkSession, location: str, d: ReportDefaults = DEFA
                     stop_after: int = 1) -> DataFrame:
     """A run stopped after ``stop_after`` table commits, then run again to the end."""
     store = _run_store(spark, location)
+    _stopped_run(spark, location, d, store, stop_after)
+    store, result = _run(spark, location, d, store=store)
+    return _tables(store, _all_tables(result, store)).select(
+        "table_name", "metric_name", "time_range", "project_slug", "last_calculated_at",
+        "date_from", "date_to", "row_number", "memberid", "platform", "username",
+        "contributions")
+
+
+def _stopped_run(spark: SparkSession, location: str, d: ReportDefaults, store: SnapshotStore, stop_after: int) -> None:
+    """A run that is stopped once it has written ``stop_after`` tables."""
     commits = []
 
     def stop(table: str) -> None:
@@ -155,11 +173,35 @@ def refresh_restart(spark: SparkSession, location: str, d: ReportDefaults = DEFA
         _run(spark, location, d, store=store, on_commit=stop)
     except _Stop:
         pass
-    store, result = _run(spark, location, d, store=store)
-    return _tables(store, _all_tables(result, store)).select(
-        "table_name", "metric_name", "time_range", "project_slug", "last_calculated_at",
-        "date_from", "date_to", "row_number", "memberid", "platform", "username",
-        "contributions")
+
+
+def finished_cells(store: SnapshotStore, result: RefreshResult, as_of: dt.datetime) -> DataFrame:
+    """How often each cell of a run was computed at its run time, and the rows that it has."""
+    stamp = wall_clock(as_of)
+    counts = None
+    for table in sorted(r.target_table for r in result.targets.select("target_table").distinct().collect()):
+        times = store.finished(table).where(F.col("calculated_at") == stamp).groupBy(*CELL_KEY).agg(F.count("*").alias("times_finished"))
+        held = store.cells(table)
+        if held is None:
+            continue
+        rows = times.join(held.where(F.col("calculated_at") == stamp).select(*CELL_KEY, "rows"), list(CELL_KEY)).withColumn(
+            "target_table", F.lit(table))
+        counts = rows if counts is None else counts.unionByName(rows)
+    if counts is None:
+        return store.spark.createDataFrame([], FINISHED_SCHEMA)
+    return result.targets.join(counts, ["target_table", *CELL_KEY]).select(
+        stamp.alias("run_at"), *REPORT_COLUMNS[:-2], "times_finished", "rows")
+
+
+def refresh_restart_force(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS, stop_after: int = 1,
+                          later: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """The cells computed by a run that was stopped and started again, and by a later run that forces, drops and deletes anew."""
+    store, out = _run_store(spark, location), []
+    _stopped_run(spark, location, d, store, stop_after)
+    for moment in (d, replace(d, as_of=d.as_of + later)):
+        _, result = _run(spark, location, moment, store=store)
+        out.append(finished_cells(store, result, moment.as_of))
+    return out[0].unionByName(out[1])
 
 
 def calc_metric(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS,

@@ -77,6 +77,8 @@ def envelope(rows: DataFrame, meta: DataFrame, calculated_at: dt.datetime,
 class RefreshResult:
     report: DataFrame
     tables: list[str]
+    #: Each cell of the report with the table that stores it.
+    targets: DataFrame
 
 
 def ledger_read(store: SnapshotStore) -> DataFrame | None:
@@ -257,7 +259,7 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
             F.when(F.col("failed"), F.lit("failed")).when(F.col("pending"), F.lit("pending"))
             .otherwise(F.lit("skipped")).alias("outcome"),
             F.lit(0).cast("long").alias("rows"))
-        return RefreshResult(report, tables)
+        return RefreshResult(report, tables, state.select(*REPORT_COLUMNS[:-2], "target_table"))
 
     counts, rebuilt = None, set()
     if pending.limit(1).count():
@@ -313,4 +315,4 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
     kept = ledger.join(done.select("metric_name"), "metric_name", "left_anti")
     ledger_write(store, kept.unionByName(done))
     report = outcome.select(*REPORT_COLUMNS)
-    return RefreshResult(report, tables)
+    return RefreshResult(report, tables, outcome.select(*REPORT_COLUMNS[:-2], "target_table"))

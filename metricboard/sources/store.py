@@ -1,24 +1,28 @@
 """The snapshot store: leaderboard tables kept as partitioned Parquet.
 
-Each snapshot table is a Parquet dataset at ``<root>/<table>``, partitioned
-by ``metric_name`` and ``time_range``. Rows carry the envelope (context,
-calculation time and rank) and the metric's result columns.
-
-Besides result rows (``row_number >= 1``) a table holds one *cell record*
+Each snapshot table is a folder ``<root>/<table>``. ``rows`` holds Parquet files,
+partitioned by ``metric_name`` and ``time_range`` under the version that wrote them.
+``versions`` holds a small list for each version: the partitions of the table and the
+version that wrote each. Readers follow the newest list.
+
+A change writes the partitions it touches as files of a new version, beside the old
+ones, and then the new list, a single small file. A change that stops at any point
+thus leaves the table as it was, and one that is done shows at once. No file is
+ever replaced or removed, so frames that were read before a change stay valid.
+
+Rows carry the envelope (context, calculation time and rank) and the metric's result
+columns. Besides result rows (``row_number >= 1``) a table holds one *cell record*
 per computed cell (``row_number = 0``), written in the same partition and the
-same commit as the cell's rows. It records that the cell was computed, also
-when its result was empty, and when. A partition left with nothing holds a
-single *tombstone* (``row_number = -1``) so that a Spark overwrite replaces
-its old files. Readers see result rows only.
-
-Every change rewrites only the partitions it touches, with Spark's dynamic
-partition overwrite: the new partition content is computed, checkpointed
-(so the write never reads the files it replaces) and written in one job.
+same version as the cell's rows. It records that the cell was computed, also
+when its result was empty, and when. Readers see result rows only.
 """
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,14 +51,14 @@ from pyspark.sql.types import (
 
 from metricboard.functions.columns import wall_clock
 from metricboard.operators.joins import MAX_BROADCAST_ROWS, has_at_most
-from metricboard.session import materialize
 from metricboard.sources import schemas
 
 PARTITION_COLUMNS = ("metric_name", "time_range")
 CELL_KEY = ("metric_name", "time_range", "project_slug", "date_from", "date_to")
 ENVELOPE_COLUMNS = tuple(f.name for f in schemas.ENVELOPE.fields)
 RECORD_RANK = 0
-TOMBSTONE_RANK = -1
+#: A partition, by metric name and range, the version that wrote its files, and the table's schema.
+VERSION_LIST = "metric_name string, time_range string, written bigint, schema string"
 
 
 class UnsupportedType(TypeError):
@@ -145,35 +149,74 @@ class SnapshotStore:
         return f"{self.root}/{table}"
 
     # Reading -------------------------------------------------------------
-    def schema(self, table: str) -> StructType | None:
-        """Stored schema of ``table`` in envelope order; None when absent."""
+    def newest(self, table: str) -> tuple[dict[tuple[str, str], int], StructType | None]:
+        """Partitions of the newest version with the version that wrote each, and the schema; None when absent."""
         try:
-            found = self.spark.read.parquet(self.path(table)).schema
+            lists = self.spark.read.schema(f"{VERSION_LIST}, version bigint").parquet(f"{self.path(table)}/versions")
         except AnalysisException as error:
             if is_missing(error):
-                return None
+                self._refuse_other_data(table)
+                return {}, None
             raise
-        by_name = {f.name: f for f in found.fields}
-        if any(k not in by_name for k in ENVELOPE_COLUMNS):
+        parts = lists.groupBy("version", "schema").agg(F.collect_list(F.struct("metric_name", "time_range", "written")).alias("all")).orderBy(
+            F.desc("version")).first()
+        if parts is None or parts.schema is None:
+            return {}, None
+        # A table without partitions is listed by one row without a name.
+        return {(p.metric_name, p.time_range): p.written for p in parts.all if p.metric_name is not None}, StructType.fromJson(
+            json.loads(parts.schema))
+
+    def _refuse_other_data(self, table: str) -> None:
+        """Fail if a folder without versions holds anything but the rows of a first write that was stopped."""
+        try:
+            columns = self.spark.read.parquet(self.path(table)).columns
+        except AnalysisException as error:
+            if is_missing(error):
+                return
+            raise
+        if not set(ENVELOPE_COLUMNS) <= set(columns):
             raise ValueError(f"{self.path(table)} holds data that is no snapshot table")
-        fields = []
-        for f in schemas.ENVELOPE.fields:
-            fields.append(StructField(f.name, f.dataType, True))
-        for f in found.fields:
-            if f.name not in ENVELOPE_COLUMNS:
-                fields.append(f)
-        return StructType(fields)
+
+    def finished(self, table: str) -> DataFrame:
+        """Every time that a cell was computed: its key, ``calculated_at`` and the version it was stored with.
+
+        The keys are written before the version shows, so they count exactly if the cell's rows do.
+        """
+        folder = self.path(table)
+        kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ENVELOPE.fields if f.name in CELL_KEY)
+        kind += ", calculated_at timestamp_ntz, version bigint"
+        try:
+            lists = self.spark.read.schema(f"{VERSION_LIST}, version bigint").parquet(f"{folder}/versions")
+            # Collected, as Spark takes two reads of one folder for the same, even if files were added in between.
+            shown = [r.version for r in lists.select("version").distinct().collect()]
+            return self.spark.read.schema(kind).parquet(f"{folder}/finished").where(F.col("version").isin(shown))
+        except AnalysisException as error:
+            if is_missing(error):
+                return self.spark.createDataFrame([], kind)
+            raise
+
+    def schema(self, table: str) -> StructType | None:
+        """Stored schema of ``table`` in envelope order; None when absent."""
+        return self.newest(table)[1]
 
     def exists(self, table: str) -> bool:
         return self.schema(table) is not None
 
     def read_all(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        """Every row of ``table`` (results, cell records, tombstones)."""
-        s = schema or self.schema(table)
-        if s is None:
+        """Every row of ``table`` (results and cell records)."""
+        live, stored = self.newest(table)
+        if stored is None:
             return None
-        df = self.spark.read.schema(s).parquet(self.path(table))
-        return df.select(*[f.name for f in s.fields])
+        s = schema or stored
+        if not live:
+            return self.spark.createDataFrame([], s)
+        rows, versions = f"{self.path(table)}/rows", {}
+        for partition, written in live.items():
+            versions.setdefault(written, []).append("\0".join(partition))
+        files = self.spark.read.schema(s).option("basePath", rows).parquet(*[f"{rows}/version={v}" for v in sorted(versions)])
+        name = F.concat_ws("\0", *PARTITION_COLUMNS)
+        current = reduce(Column.__or__, [(F.col("version") == v) & name.isin(names) for v, names in versions.items()])
+        return files.where(current).select(*[f.name for f in s.fields])
 
     def read(self, table: str) -> DataFrame | None:
         """Result rows of ``table``; None when the table is absent."""
@@ -185,7 +228,7 @@ class SnapshotStore:
         df = self.read_all(table)
         if df is None:
             return None
-        return df.where(F.col("row_number") >= RECORD_RANK).groupBy(*CELL_KEY).agg(
+        return df.groupBy(*CELL_KEY).agg(
             F.max("last_calculated_at").alias("calculated_at"),
             F.count(F.when(F.col("row_number") >= 1, 1)).alias("rows"),
             F.max((F.col("row_number") == RECORD_RANK).cast("int")).alias("_rec"),
@@ -205,21 +248,10 @@ class SnapshotStore:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         return cells.select(*cols)
 
-    def _tombstones(self, partitions: DataFrame, content: DataFrame, schema: StructType) -> DataFrame:
-        left = partitions.join(content.select(*PARTITION_COLUMNS).distinct(),
-                               list(PARTITION_COLUMNS), "left_anti")
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in PARTITION_COLUMNS
-                else (F.lit(TOMBSTONE_RANK).cast("int").alias(f.name) if f.name == "row_number"
-                      else F.lit(None).cast(f.dataType).alias(f.name))
-                for f in schema.fields]
-        return left.select(*cols)
-
-    def _commit(self, table: str, content: DataFrame, partitions: DataFrame,
-                schema: StructType, replace_all: bool = False) -> None:
-        """Write ``content`` as the new rows of ``partitions`` (or of the whole table)."""
+    def _commit(self, table: str, content: DataFrame, partitions: DataFrame | None,
+                schema: StructType, replace_all: bool = False, finished: DataFrame | None = None) -> None:
+        """Write ``content`` as the new rows of ``partitions`` (or of the whole table); ``finished`` lists computed cells."""
         ordered = content.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if not replace_all:
-            ordered = ordered.unionByName(self._tombstones(partitions, ordered, schema))
         # Range partitioning on the partition columns and then the lookup order
         # keeps every task's share bounded (one metric and range may hold most
         # rows), gives each partition a few large files rather than one per
@@ -228,15 +260,25 @@ class SnapshotStore:
         names = {f.name for f in schema.fields}
         chosen = [c for c in self._lookup.get(table, ()) if c in names and c not in ENVELOPE_COLUMNS]
         layout = [*PARTITION_COLUMNS, "project_slug", *chosen, "date_from", "date_to", "row_number"]
-        frozen = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        if not replace_all:
-            # The new content is derived from the partitions it replaces.
-            frozen = materialize(frozen)
-        writer = (frozen.write.mode("overwrite")
-                  .option("partitionOverwriteMode", "static" if replace_all else "dynamic"))
+        writer = ordered.repartitionByRange(*layout).sortWithinPartitions(*layout).write
         for column in ["project_slug", *chosen]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer.partitionBy(*PARTITION_COLUMNS).parquet(self.path(table))
+        version = time.time_ns()
+        path = f"{self.path(table)}/rows/version={version}"
+        live = {} if replace_all else self.newest(table)[0]
+        touched = [] if replace_all else [tuple(p) for p in partitions.select(*PARTITION_COLUMNS).distinct().collect()]
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+        written = self.spark.read.schema("metric_name string, time_range string").parquet(path).distinct().collect()
+        if finished is not None:
+            finished.write.parquet(f"{self.path(table)}/finished/version={version}")
+        live = {p: v for p, v in live.items() if p not in touched} | {tuple(p): version for p in written}
+        self._publish(table, live, schema, version)
+
+    def _publish(self, table: str, live: dict[tuple[str, str], int], schema: StructType | None, version: int) -> None:
+        """Make a version the newest one, by one file."""
+        text = None if schema is None else schema.json()
+        rows = [(*partition, written, text) for partition, written in sorted(live.items())] or [(None, None, None, text)]
+        self.spark.createDataFrame(rows, VERSION_LIST).coalesce(1).write.parquet(f"{self.path(table)}/versions/version={version}")
 
     def write_cells(self, table: str, rows: DataFrame, cells: DataFrame, calculated_at,
                     mode: str = "replace", guess: bool = False, rebuild: bool = False,
@@ -264,15 +306,15 @@ class SnapshotStore:
                 raise ValueError(f"table {table} has another schema; rebuild it")
             schema = stored
         records = self._records(cells, schema, calc)
+        finished = cells.select(*CELL_KEY, calc.alias("calculated_at")).distinct()
         partitions = cells.select(*PARTITION_COLUMNS).distinct()
         if existing is None:
             self._commit(table, new_rows.unionByName(records), partitions, schema,
-                         replace_all=True)
+                         replace_all=True, finished=finished)
             return
         # One size check of the cell list covers every side derived from it.
         small = _is_small(cells)
         touched = existing.join(_hint(partitions, small), list(PARTITION_COLUMNS), "left_semi")
-        touched = touched.where(F.col("row_number") != TOMBSTONE_RANK)
         if cleanup is not None:
             touched = self._without_superseded(touched, cleanup, calculated_at,
                                                _is_small(cleanup))
@@ -291,13 +333,12 @@ class SnapshotStore:
             surplus = old.join(new_rows.select(*[F.col(k).alias(f"_n_{k}") for k in keys]),
                                [old[k].eqNullSafe(F.col(f"_n_{k}")) for k in keys], "left_anti")
             content = others.unionByName(updated).unionByName(surplus).unionByName(records)
-        self._commit(table, content, partitions, schema)
+        self._commit(table, content, partitions, schema, finished=finished)
 
     def clear(self, table: str) -> None:
-        """Remove all rows and cell records of a table, which then counts as absent."""
-        schema = self.schema(table)
-        if schema is not None:
-            self._commit(table, self.spark.createDataFrame([], schema), None, schema, replace_all=True)
+        """Leave a table without rows and cell records; it then counts as absent."""
+        if self.exists(table):
+            self._publish(table, {}, None, time.time_ns())
 
     def import_rows(self, table: str, rows: DataFrame) -> None:
         """Create ``table`` from enveloped rows (no cell records): an adopted history."""
@@ -317,8 +358,7 @@ class SnapshotStore:
         part_targets = targets.select("metric_name").distinct()
         small = _is_small(targets)
         touched = existing.join(_hint(part_targets, small), "metric_name", "left_semi")
-        keep = touched.join(_hint(t, small), cond, "left_anti").where(
-            F.col("row_number") != TOMBSTONE_RANK)
+        keep = touched.join(_hint(t, small), cond, "left_anti")
         partitions = touched.select(*PARTITION_COLUMNS).distinct()
         self._commit(table, keep, partitions, schema)
 
@@ -350,6 +390,5 @@ class SnapshotStore:
         partitions = computed.select(*PARTITION_COLUMNS).distinct()
         small = _is_small(computed)
         touched = existing.join(_hint(partitions, small), list(PARTITION_COLUMNS), "left_semi")
-        keep = self._without_superseded(touched, computed, as_of, small).where(
-            F.col("row_number") != TOMBSTONE_RANK)
+        keep = self._without_superseded(touched, computed, as_of, small)
         self._commit(table, keep, partitions, schema)

@@ -13,6 +13,7 @@ from metricboard.plans.refresh import ledger_read, ledger_write, refresh
 from metricboard.session import scratch_path
 from metricboard.sources.store import SnapshotStore, normalize_schema
 from metricboard.sources.tables import load_sources, read_table
+from tests.conftest import data_dir
 
 CELL = "metric_name string, time_range string, project_slug string, date_from date, date_to date"
 ROW = (CELL.replace("date_to date", "date_to date, last_calculated_at timestamp_ntz, "
@@ -73,6 +74,33 @@ def test_empty_cell_is_recorded_and_partition_can_empty(spark):
     assert store.cells("t").count() == 0
 
 
+@pytest.mark.parametrize("write", ["rows", "list"])
+def test_a_stopped_write_leaves_the_old_table(spark, monkeypatch, write):
+    """A stop before or after the new files are written changes nothing, and a later write goes through."""
+    store = SnapshotStore(spark, scratch_path(spark, "t-store"))
+    store.import_rows("t", _rows(spark, [("m", "7d", p, D1, D2, T0, 1, "x", 5) for p in ("a", "b")]))
+    cells = spark.createDataFrame([("m", "7d", "a", D1, D2)], CELL)
+    new = _rows(spark, [("m", "7d", "a", D1, D2, T1, 1, "x", 9)])
+    before = store.read("t")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    if write == "rows":  # fails in a task, after others have written their files
+        broken = new.withColumn("contributions", F.raise_error(F.lit("stopped")).cast("long"))
+        with pytest.raises(Exception, match="stopped"):
+            store.write_cells("t", broken, cells, T1)
+    else:
+        monkeypatch.setattr(SnapshotStore, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            store.write_cells("t", new, cells, T1)
+        monkeypatch.undo()
+    assert {r.project_slug: r.contributions for r in store.read("t").collect()} == {"a": 5, "b": 5}
+    store.write_cells("t", new, cells, T1)
+    assert {r.project_slug: r.contributions for r in store.read("t").collect()} == {"a": 9, "b": 5}
+    assert {r.contributions for r in before.collect()} == {5}  # what was read before stays valid
+
+
 def test_cleanup_keeps_same_start_and_today(spark):
     store = SnapshotStore(spark, scratch_path(spark, "t-store"))
     early, today = dt.datetime(2024, 1, 10), dt.datetime(2024, 1, 22, 5)
@@ -167,6 +195,20 @@ def test_restart_after_stop_equals_one_run(spark, location):
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, resumed), key=str)
 
 
+def test_a_stopped_run_forces_drops_and_deletes_once(spark):
+    """Wherever the run stops, each cell is computed once for each run time, and as in runs without a stop."""
+    from dataclasses import replace
+    from metricboard.catalog.defaults import DEFAULTS as d
+    location = data_dir("sf0.001")
+    store, expected = JR._run_store(spark, location), []
+    for moment in (d, replace(d, as_of=d.as_of + dt.timedelta(days=7))):
+        report = JR._run(spark, location, moment, store=store)[1].report
+        expected += [(moment.as_of, *r[:7], 1, r.rows) for r in report.where("outcome in ('calculated', 'empty')").collect()]
+    for stop_after in (1, 3):
+        got = JR.refresh_restart_force(spark, location, stop_after=stop_after).collect()
+        assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in got)
+
+
 def test_incremental_refresh_counts_rows_from_after_the_run(spark, location, tmp_path):
     """A row that is stamped later than the run time makes its board stale, and the new board has it."""
     from metricboard.catalog import maintenance as MR
