@@ -90,7 +90,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training_rows: int = TR
     """Learn from `labels` (doc_id, quality) on a bounded sample; 1 marks the preferred documents."""
     sample = limit_batches(labelled_sample(documents, labels, "quality", training_rows))
     table = sample.mapInArrow(_featured, "x array<double>, label int").toArrow()
-    rows = table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1) if len(table) else np.empty((0, 0))
+    rows = table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1) if len(table) else np.empty((0, len(features(""))))
     order = np.lexsort([*rows.T, table["label"].to_numpy()]) if len(table) else []  # the order of tasks must not matter
     return fit_pairs(rows[order], table["label"].to_numpy()[order])
 
