@@ -73,7 +73,8 @@ def pending_cells(spark: SparkSession, location: str, d: ReportDefaults = DEFAUL
         "job_name", "metric_name", "project_slug", "time_range", "date_from", "date_to")
 
 
-def _run_store(spark: SparkSession, location: str) -> SnapshotStore:
+def run_store(spark: SparkSession, location: str) -> SnapshotStore:
+    """A new store with the stored history and the ledger, as a refresh finds them."""
     store = adopted_store(spark, location, HISTORY_TABLE)
     ledger_write(store, read_table(spark, location, "sync_ledger"))
     return store
@@ -81,7 +82,7 @@ def _run_store(spark: SparkSession, location: str) -> SnapshotStore:
 
 def _run(spark: SparkSession, location: str, d: ReportDefaults, dry_run: bool = False,
          store: SnapshotStore | None = None, on_commit=None):
-    store = store or _run_store(spark, location)
+    store = store or run_store(spark, location)
     sources = load_sources(spark, location)
     result = refresh(spark, sources, _jobs(spark, location), store, d.as_of, dry_run=dry_run,
                      on_commit=on_commit)
@@ -151,7 +152,7 @@ class _Stop(RuntimeError):
 def refresh_restart(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS,
                     stop_after: int = 1) -> DataFrame:
     """A run stopped after ``stop_after`` table commits, then run again to the end."""
-    store = _run_store(spark, location)
+    store = run_store(spark, location)
     _stopped_run(spark, location, d, store, stop_after)
     store, result = _run(spark, location, d, store=store)
     return _tables(store, _all_tables(result, store)).select(
@@ -196,7 +197,7 @@ def finished_cells(store: SnapshotStore, result: RefreshResult, as_of: dt.dateti
 def refresh_restart_force(spark: SparkSession, location: str, d: ReportDefaults = DEFAULTS, stop_after: int = 1,
                           later: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """The cells computed by a run that was stopped and started again, and by a later run that forces, drops and deletes anew."""
-    store, out = _run_store(spark, location), []
+    store, out = run_store(spark, location), []
     _stopped_run(spark, location, d, store, stop_after)
     for moment in (d, replace(d, as_of=d.as_of + later)):
         _, result = _run(spark, location, moment, store=store)

@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.functions.columns import to_identifier, wall_clock
@@ -35,7 +35,7 @@ from metricboard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small,
 from metricboard.plans.jobs import DELETE_KEYS, freshness, job_grid, job_settings
 from metricboard.plans.leaderboard import leaderboards
 from metricboard.plans.metrics import BUILTIN, METRIC_NAME_PREFIX
-from metricboard.plans.sql_metric import SqlMetric, enveloped, markers, run_sql_metric
+from metricboard.plans.sql_metric import CELL_ID, SqlMetric, enveloped_cells, run_for_cells
 from metricboard.session import materialize
 from metricboard.sources.store import CELL_KEY, SnapshotStore, UnsupportedType, is_missing
 from metricboard.sources.tables import Sources
@@ -99,8 +99,17 @@ def ledger_write(store: SnapshotStore, ledger: DataFrame) -> None:
     ledger.coalesce(1).write.parquet(f"{store.path(LEDGER_TABLE)}/version={time.time_ns()}")
 
 
+def target_table(sql_metrics: Mapping[str, SqlMetric]) -> Column:
+    """Table that stores a grid cell of a job: the job's own, one for each project with ``ppt``, or that of a SQL metric."""
+    table = F.when(F.col("ppt"), F.concat("table_name", F.lit("_"), to_identifier("project_slug"))).otherwise(F.col("table_name"))
+    suffix = F.lit("")
+    for name, metric in sql_metrics.items():
+        suffix = F.when(F.col("metric_name") == name, F.lit(metric.suffix)).otherwise(suffix)
+    return F.concat(table, suffix)
+
+
 def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: DataFrame,
-               store: SnapshotStore, as_of: dt.datetime, sql_names: Iterable[str] = (),
+               store: SnapshotStore, as_of: dt.datetime, sql_metrics: Mapping[str, SqlMetric],
                projects: str | None = None, ranges: str | None = None) -> tuple[DataFrame, list, dict]:
     """Grid of due cells with their state: failed, pending or skipped."""
     settings = job_settings(jobs)
@@ -108,11 +117,7 @@ def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: D
     grid = job_grid(spark, sources, jobs, as_of, projects, ranges)
     grid = grid.join(settings.select("job_name", "error", "force", "drop", "ppt", "cleanup",
                                      "delete_keys"), "job_name")
-    grid = grid.withColumn(
-        "target_table",
-        F.when(F.col("ppt"), F.concat(F.col("table_name"), F.lit("_"),
-                                      to_identifier("project_slug")))
-        .otherwise(F.col("table_name")))
+    grid = grid.withColumn("target_table", target_table(sql_metrics))
     dropped_tables = {r.table_name for r in settings.where(
         F.col("drop") & F.col("error").isNull()).select("table_name").distinct().collect()}
     grid = grid.join(fresh.select("job_name", "metric_name", "due"), ["job_name", "metric_name"])
@@ -123,7 +128,7 @@ def plan_cells(spark: SparkSession, sources: Sources, jobs: DataFrame, ledger: D
     grid = grid.withColumn(
         "failed",
         F.col("error").isNotNull() | F.col("date_from").isNull() | F.col("date_to").isNull()
-        | F.col("bots").isNull() | ~F.col("metric_name").isin([*BUILTIN_NAMES, *sql_names]))
+        | F.col("bots").isNull() | ~F.col("metric_name").isin([*BUILTIN_NAMES, *sql_metrics]))
     grid = materialize(grid)
     tables = sorted({r.target_table for r in grid.select("target_table").distinct().collect()})
     settings_rows = {r.job_name: r for r in settings.collect()}
@@ -163,41 +168,42 @@ def pending_state(grid: DataFrame, stored: DataFrame, as_of: dt.datetime) -> Dat
 
 
 def _run_sql_metrics(sources: Sources, store: SnapshotStore, jobs: DataFrame, state: DataFrame,
-                     metrics: Mapping[str, SqlMetric], as_of: dt.datetime, rebuild: set[str]) -> dict[int, int | None]:
-    """Run the pending cells of SQL metrics; rows written by cell, None for those that failed.
+                     metrics: Mapping[str, SqlMetric], as_of: dt.datetime, rebuild: set[str]) -> tuple[DataFrame, set[str]]:
+    """Run the pending cells of SQL metrics; returns the rows of each cell, NULL for those that failed, and the tables written.
 
-    Each cell is a query of its own. A table takes the cells of one metric in one
-    write. Cells fail if their SQL does, or if their columns don't fit the table.
+    A job's cells of one metric are one query and one write for each table. Cells fail if
+    their SQL does, or if their columns don't fit the table.
     """
+    spark, written = store.spark, set()
     guesses = {r.job_name for r in jobs.select("job_name", "extra_env.guess_type").collect() if r.guess_type}
     views = {"activities": sources.activities, "mv_members": sources.members, "mv_subprojects": sources.projects}
-    groups: dict[tuple, list] = {}
-    for cell in state.where(F.col("pending") & F.col("metric_name").isin(list(metrics))).collect():
-        groups.setdefault((cell.target_table, cell.metric_name, cell.job_name in guesses), []).append(cell)
-    written: dict[int, int | None] = {}
-    for (table, name, guess), cells in sorted(groups.items()):
-        metric, parts = metrics[name], {}
-        for cell in cells:
-            values = {"tenant_id": cell.tenant_id, "bots": cell.bots, "project_slug": cell.project_slug, "date_from": cell.date_from,
-                      "date_to": cell.date_to, "limit": min(cell.row_limit or MAX_ROWS, MAX_ROWS), "offset": cell.row_offset or 0}
-            used = {k: v for k, v in values.items() if k in markers(metric.text)} | dict(metric.params)
-            try:
-                rows = run_sql_metric(store.spark, metric.text, used, list(metric.order_by), views)
-                parts[cell.cell_id] = materialize(enveloped(
-                    rows, name, cell.time_range, cell.project_slug, cell.date_from, cell.date_to, as_of))
-            except (PySparkException, ValueError):
-                written[cell.cell_id] = None
+    pending = state.where(F.col("pending") & F.col("metric_name").isin(list(metrics)))
+    counts = [spark.createDataFrame([], "cell_id long, _rows long")]
+    fail = lambda cells: counts.append(cells.select("cell_id", F.lit(None).cast("long").alias("_rows")))
+    for job in pending.select("job_name", "metric_name", "tenant_id", "bots", "row_limit", "row_offset").distinct().orderBy(
+            "job_name", "metric_name").collect():
+        cells = pending.where((F.col("job_name") == job.job_name) & (F.col("metric_name") == job.metric_name))
+        shared = {"tenant_id": job.tenant_id, "bots": job.bots, "limit": min(job.row_limit or MAX_ROWS, MAX_ROWS), "offset": job.row_offset or 0}
+        parts, failed = run_for_cells(metrics[job.metric_name], cells, shared, views)
+        for some in failed:
+            fail(some)
+            cells = cells.join(some, "cell_id", "left_anti")
         if not parts:
             continue
-        keys = state.where(F.col("cell_id").isin(list(parts)))
-        try:
-            store.write_cells(table, reduce(DataFrame.unionByName, parts.values()), keys.select(*CELL_KEY), as_of, guess=guess,
-                              rebuild=table in rebuild, cleanup=keys.where("cleanup").select(*CELL_KEY))
-            rebuild = rebuild - {table}
-            written |= {cell_id: part.count() for cell_id, part in parts.items()}
-        except (UnsupportedType, ValueError):
-            written |= dict.fromkeys(parts)
-    return written
+        rows = reduce(DataFrame.unionByName, parts)
+        for table in sorted(r.target_table for r in cells.select("target_table").distinct().collect()):
+            keys = cells.where(F.col("target_table") == table)
+            try:
+                store.write_cells(table, enveloped_cells(rows, keys, as_of), keys.select(*CELL_KEY), as_of, guess=job.job_name in guesses,
+                                  rebuild=table in rebuild - written, cleanup=keys.where("cleanup").select(*CELL_KEY))
+            except (UnsupportedType, ValueError):
+                fail(keys)
+                continue
+            written.add(table)
+            counts.append(rows.join(keys.select(F.col("cell_id").alias(CELL_ID)), CELL_ID).groupBy(F.col(CELL_ID).alias("cell_id")).agg(
+                F.count("*").alias("_rows")))
+            counts[-1] = keys.select("cell_id").join(counts[-1], "cell_id", "left").select("cell_id", F.coalesce("_rows", F.lit(0)).alias("_rows"))
+    return materialize(reduce(DataFrame.unionByName, counts)), written
 
 
 def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: SnapshotStore,
@@ -290,13 +296,14 @@ def refresh(spark: SparkSession, sources: Sources, jobs: DataFrame, store: Snaps
 
     if counts is None:
         counts = spark.createDataFrame([], "cell_id long, _rows long")
-    written = _run_sql_metrics(sources, store, jobs, state, sql_metrics, as_of, dropped - rebuilt) if sql_metrics else {}
-    counts = counts.unionByName(spark.createDataFrame(list(written.items()), "cell_id long, _rows long"))
+    if sql_metrics:
+        more, written = _run_sql_metrics(sources, store, jobs, state, sql_metrics, as_of, dropped - rebuilt)
+        counts, rebuilt = counts.unionByName(more), rebuilt | written
+        state = state.join(more.where("_rows is null").select("cell_id", F.lit(True).alias("_broken")), "cell_id", "left").withColumn(
+            "failed", F.col("failed") | F.col("_broken").isNotNull()).drop("_broken")
     # A dropped table is emptied, too, if none of its cells could be computed.
-    for t in sorted(dropped - rebuilt - {table for table, in state.where(F.col("cell_id").isin(
-            [c for c, n in written.items() if n is not None])).select("target_table").distinct().collect()}):
+    for t in sorted(dropped - rebuilt):
         store.clear(t)
-    state = state.withColumn("failed", F.col("failed") | F.col("cell_id").isin([c for c, n in written.items() if n is None]))
     outcome = materialize(state.join(counts, "cell_id", "left").select(
         *state.columns,
         F.when(F.col("failed"), F.lit("failed"))

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -68,3 +71,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def named_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Give frames names in SQL for a while; the caller's own temporary views of these names come back after it."""
+    hidden = {}
+    for name in views:
+        try:
+            if spark.catalog.getTable(name).isTemporary:
+                hidden[name] = spark.table(name)
+        except AnalysisException:
+            pass  # no table has this name
+    try:
+        for name, frame in views.items():
+            frame.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)
