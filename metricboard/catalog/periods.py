@@ -202,6 +202,14 @@ RANGE_SETS_SQL = (
     "SELECT DISTINCT job_name, unnest(codes) AS time_range FROM x")
 
 
+def standard_windows_sql(d: ReportDefaults) -> str:
+    """The thirteen standard codes with their aligned windows, as rows."""
+    windows = " UNION ALL ".join(
+        f"SELECT '{code}' AS time_range, {a[0]} AS date_from, {a[1]} AS date_to"
+        for code, (_, a, _r) in _duck_windows().items())
+    return windows.replace("as_of", repr(str(d.as_of)) + "::TIMESTAMP")
+
+
 def periods_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
     from metricboard.functions.periods import CURRENT_CODES
     lo, hi = _duck_bound(0), _duck_bound(1)
@@ -215,11 +223,8 @@ def periods_reference_sql(d: ReportDefaults = DEFAULTS) -> dict[str, str]:
     out["range_sets"] = RANGE_SETS_SQL.format(
         all_codes=", ".join(f"'{c}'" for c in ALL_CODES),
         current_codes=", ".join(f"'{c}'" for c in CURRENT_CODES))
-    windows = " UNION ALL ".join(
-        f"SELECT '{code}' AS time_range, {a[0]} AS date_from, {a[1]} AS date_to"
-        for code, (_, a, _r) in _duck_windows().items())
     out["range_join_windows"] = (
-        f"WITH w AS (SELECT * FROM ({windows.replace('as_of', repr(str(d.as_of)) + '::TIMESTAMP')})) "
+        f"WITH w AS ({standard_windows_sql(d)}) "
         "SELECT DISTINCT a.id, w.time_range, w.date_from, w.date_to FROM activities a JOIN w "
         "ON a.timestamp >= CAST(w.date_from AS TIMESTAMP) AND a.timestamp < CAST(w.date_to AS TIMESTAMP)")
     return out

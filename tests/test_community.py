@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from metricboard.catalog import community
 from metricboard.operators.medians import exact_medians
 from metricboard.plans import intake
+from metricboard.plans.dependency import contributor_dependency
+from metricboard.plans.open_items import open_items
 from metricboard.plans.people import person_groups
 from metricboard.session import scratch_path
 from metricboard.sources.schemas import TABLES
@@ -19,7 +21,8 @@ from metricboard.sources.tables import Sources, load_sources
 from tests.conftest import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["pr_turnaround", "contributor_retention", "activity_intake"])
+@pytest.mark.parametrize("name", ["pr_turnaround", "contributor_retention", "activity_intake", "contributor_dependency",
+                                  "group_totals", "open_items"])
 def test_reports_match_sql(spark, location, duck, name):
     expected = duck.execute(community.community_reference_sql()[name])
     columns = [c[0] for c in expected.description]
@@ -120,3 +123,32 @@ def test_every_reason_and_repeated_loads(spark, monkeypatch):
     intake.load_events(more, folder)
     assert intake.loaded_events(spark, folder).count() == 18
     assert spark.read.parquet(f"{folder}/{intake.CLEAN}").count() == 2
+
+
+def sources_of(spark, events: list[dict]) -> Sources:
+    """Sources with made-up events, each written twice, of one project and a few people."""
+    rows = [{"tenantid": "t", "segmentid": "s", "platform": "git", "deletedat": None, **e} for e in events] * 2
+    frame = lambda name, values: spark.createDataFrame([tuple(v.get(f.name) for f in TABLES[name].fields) for v in values], TABLES[name])
+    people = [{"id": m, "is_bot": False} for m in {e.get("memberid") for e in events} if m]
+    return Sources(frame("activities", rows), frame("mv_members", people * 2), frame("mv_subprojects", [{"id": "s", "project_slug": "p"}] * 2))
+
+
+@pytest.mark.parametrize("made, half", [([5], 1), ([3, 3], 1), ([3, 2, 2], 2), ([1] * 7, 4), ([4, 2, 2, 2, 2, 1], 3), ([0, 0], 0), ([0, 1], 1)])
+def test_fewest_contributors_with_half(spark, made, half):
+    at = dt.datetime(2025, 5, 1)
+    # A commit without a source counts nothing, but its author takes part.
+    events = [{"memberid": f"m{k}", "type": "authored-commit", "sourceid": f"{k}-{i}" if n else None, "timestamp": at,
+               "attributes": '{"isMainBranch": true}'} for k, n in enumerate(made) for i in range(max(n, 1))]
+    row, = contributor_dependency(sources_of(spark, events), "t").collect()
+    share = 100 * max(made) / sum(made) if sum(made) else None
+    assert (row.contributors, row.contributions, row.half_contributors, row.top_share) == (len(made), sum(made), half, share)
+
+
+def test_items_that_open_again_and_quiet_months(spark):
+    moments = [("issues-closed", 1, 2), ("issues-opened", 1, 11), ("issues-opened", 1, 20), ("issues-closed", 1, 21), ("issues-closed", 1, 22),
+               ("issues-opened", 3, 2), ("issues-closed", 5, 1), ("issues-opened", 5, 1)]
+    events = [{"type": kind, "url": f"u#{k}", "timestamp": dt.datetime(2025, month, day)} for k, (kind, month, day) in enumerate(moments)]
+    got = open_items(sources_of(spark, events), "t", dt.date(2025, 6, 30)).orderBy("month").collect()
+    # In May, the item is still open when it is opened once more, and then it is closed.
+    assert [(r.month.month, r.opened, r.closed, r.open_items, r.mean_open_days) for r in got] == [
+        (1, 1, 1, 0, None), (2, 0, 0, 0, None), (3, 1, 0, 1, 30.0), (4, 0, 0, 1, 60.0), (5, 0, 1, 0, None)]
