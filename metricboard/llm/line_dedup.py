@@ -1,18 +1,21 @@
-"""Removal of lines that an earlier line repeats, exactly or with one word changed.
+"""Removal of lines that an earlier line repeats, exactly or with a small change.
 
-Two lines are near if one word inserted, deleted or replaced turns one into the
-other. Near lines share a member of their deletion neighbourhoods (the line
-with one word left out), so hashes of these variants are joined on equality:
+Two lines are near if one unit inserted, deleted or replaced turns one into the
+other. The units of a line are its words. A line of few words, such as a short
+notice or text written without spaces, has characters for units instead.
 
-* equal variants with the word left out at the same place differ by a replacement;
+Near lines share a member of their deletion neighbourhoods (the line
+with one unit left out), so hashes of these variants are joined on equality:
+
+* equal variants with the unit left out at the same place differ by a replacement;
 * a variant equal to a whole line differs from it by an insertion.
 
-A line with a hundred words has a hundred variants. Most lines are near no other,
+A line with a hundred units has a hundred variants. Most lines are near no other,
 so lines first meet on hashes that leave out a whole section. Only lines that meet
 there emit variants, and only for the words of that section; no pair is lost.
 
 Hashes only choose the variants that are worth a look. Those that meet are spelled
-out, and a line goes only if its words confirm the distance. In each group of equal
+out, and a line goes only if its units confirm the distance. In each group of equal
 variants the earliest line stands for all, so no pairs are formed, and minima are
 taken before the shuffle.
 """
@@ -24,10 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from metricboard.llm.tables import read_table, small_side
 from metricboard.session import materialize
 
-#: Shorter lines only go if an earlier line has the same words: a changed word is too much of them.
+#: A changed word is at most one of this many; lines of fewer words are compared by characters.
 MIN_WORDS = 6
+#: A changed character is at most one of this many. In less text, any change is a large one.
+MIN_CHARACTERS = 20
 SECTIONS = 3
 _WORDS = r"filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != '')"
+#: The units of a line with `words`. A space marks characters, so that they never equal words.
+_UNITS = f"if(size(words) < {MIN_WORDS}, transform(split(array_join(words, ' '), ''), c -> concat(c, ' ')), words)"
+_COMPARABLE = f"n >= if(endswith(words[0], ' '), {MIN_CHARACTERS}, {MIN_WORDS})"
 _PLACE = ("id", "version", "number")
 
 
@@ -47,7 +55,8 @@ def _section_keys() -> str:
 
 def _lines(source: DataFrame) -> DataFrame:
     return (source.select("id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .select(*_PLACE, F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).where("n > 0"))
+            .select(*_PLACE, F.expr(_WORDS).alias("words")).where("size(words) > 0")
+            .withColumn("words", F.expr(_UNITS)).withColumn("n", F.size("words")))
 
 
 def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
     chosen = small_side(source, by_document, ["id", "version"], "inner", "sections").withColumn(
         "lines", F.split("text", "\n")).select("id", "version", "lines", F.inline("sections")).select(
         F.struct(*_PLACE).alias("place"), "size", "section", F.expr("lines[number]").alias("line")).select(
-        "place", "size", "section", F.expr(_WORDS).alias("words"))
+        "place", "size", "section", F.expr(_WORDS).alias("words")).withColumn("words", F.expr(_UNITS))
     without = "slice(words, 1, int(p)), slice(words, int(p) + 2, size(words))"
     # The longer line of a pair has one more word in the section.
     variant = f"xxhash64(if(longer, -1L, p), concat({without}))"
@@ -88,7 +97,7 @@ def _confirmed(source: DataFrame, met: DataFrame) -> DataFrame:
     found = small_side(source, by_document, ["id", "version"], "inner", "spots").withColumn(
         "lines", F.split("text", "\n")).select("id", "version", "lines", F.inline("spots")).select(
         F.struct(*_PLACE).alias("place"), "longer", "spot", F.expr("lines[number]").alias("line")).select(
-        "place", "longer", "spot", F.expr(_WORDS).alias("words"))
+        "place", "longer", "spot", F.expr(_WORDS).alias("words")).withColumn("words", F.expr(_UNITS))
     # Lines of one length differ at one spot; for lines of two lengths, it doesn't matter where the longer one has its word.
     rows = materialize(found.select(
         "place", "longer", F.expr("if(longer, -1, spot)").alias("spot"),
@@ -101,12 +110,13 @@ def _confirmed(source: DataFrame, met: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = MIN_WORDS, carried: tuple[str, ...] = ()) -> DataFrame:
+                          carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove each line with an equal or near line before it.
 
     Lines are ordered by id, then by their place in the text, and compared as
-    sequences of words. Lines of fewer than `min_words` words are near no other
-    and only go as equal ones; lines without words always stay.
+    sequences of words, or of characters if they have fewer than `MIN_WORDS` words.
+    Of those, lines below `MIN_CHARACTERS` are near no other and only go as equal
+    ones; lines without words always stay.
     All are judged on the input, so a removed line still removes later ones.
     Returns one row for each input row: `id_col`, `n_lines`, `n_removed` and
     the text that is left in `text_col`. A null text stays null, with no lines.
@@ -119,7 +129,7 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     marked = _lines(source).withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
     lines = materialize(marked.select(
         F.struct(*_PLACE).alias("place"), "n", F.xxhash64("marks").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
-        F.when(F.col("n") >= min_words, F.expr(_section_keys())).alias("keys")))
+        F.when(F.expr(_COMPARABLE), F.expr(_section_keys())).alias("keys")))
     firsts = lines.groupBy("hash", "check").agg(F.min("place").alias("first"))
     ranked = lines.join(firsts, ["hash", "check"])
     equal = ranked.where("first < place")

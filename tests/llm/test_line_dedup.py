@@ -17,17 +17,23 @@ def near(a: list, b: list) -> bool:
     return a[start + (len(a) >= len(b)) :] == b[start + (len(b) >= len(a)) :]
 
 
-def brute_force(texts: dict, min_words: int = 6) -> dict:
+def units(line: str) -> tuple[list, int]:
+    """What a line is compared by, and the least number of it that allows a change."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", line)
+    return (words, 6) if len(words) >= 6 else ([(c,) for c in " ".join(words)], 20)
+
+
+def brute_force(texts: dict) -> dict:
     earlier: list = []
     out = {}
     for i in sorted(texts):
         lines = [] if texts[i] is None else texts[i].split("\n")
         kept = []
         for line in lines:
-            words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            if not words or not any(words == w or min(len(words), len(w)) >= min_words and near(words, w) for w in earlier):
+            own, least = units(line)
+            if not own or not any(own == u or min(len(own), len(u)) >= max(least, limit) and near(own, u) for u, limit in earlier):
                 kept.append(line)
-            earlier.append(words)
+            earlier.append((own, least))
         out[i] = (len(lines), len(lines) - len(kept), None if texts[i] is None else "\n".join(kept))
     return out
 
@@ -47,6 +53,8 @@ def changed(rng: random.Random, line: str) -> str:
 def test_made_up_lines(spark):
     rng = random.Random(9)
     lines = [sentence(rng, rng.randrange(5, 16), 50) for _ in range(30)] + ["a a a a a a a", "a a a a a a", "", " x  y\t"]
+    lines += ["".join(rng.choice("甲乙丙丁") for _ in range(rng.randrange(18, 30))) for _ in range(8)]
+    lines += [line[:k] + line[k + 1 :] for line in lines[-8:] for k in (0, 9)] + ["a b c d e f", "abcdef"]
     texts = ODD_TEXTS + ["\n".join(changed(rng, rng.choice(lines)) for _ in range(rng.randrange(1, 8))) for _ in range(90)]
     rng.shuffle(texts)
     assert_equal(results(remove_repeated_lines(documents(spark, texts))), brute_force(dict(enumerate(texts))))
@@ -66,17 +74,19 @@ def test_repeated_rows_and_missing_ids(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_short_lines_go_if_equal(spark):
-    texts = ["All rights reserved.\n\n東京都は日本の首都です。", "All rights  reserved.\n\nAll rights reserved?", "東京都は日本の首都です。"]
-    assert results(remove_repeated_lines(documents(spark, texts))) == {
-        0: (3, 0, texts[0]), 1: (3, 1, "\nAll rights reserved?"), 2: (1, 1, "")}
+def test_short_lines_are_compared_by_characters(spark):
+    texts = ["All rights reserved.\n\n東京都は日本の首都です。\nPage 1", "All rights  reserved.\n\nAll rights reserved?\nPage 2", "東京都は日本の首都です。",
+             "吾輩は猫である。名前はまだ無い。どこで生れたか😀とんと見当がつかぬ。", "吾輩は猫である。名前はまだ無い。どこで生れたか🙂とんと見当がつかぬ。"]
+    got = results(remove_repeated_lines(documents(spark, texts)))
+    assert got == {0: (4, 0, texts[0]), 1: (4, 2, "\nPage 2"), 2: (1, 1, ""), 3: (1, 0, texts[3]), 4: (1, 1, "")}
+    assert got == brute_force(dict(enumerate(texts)))
 
 
 def test_words_decide_when_hashes_meet(spark):
     """Variants that are said to meet though their words differ, as in a collision of hashes."""
-    texts = ["a b c d e f", "p q r s t u", "p q r s t v", "p q r s t", "a b c d x e f"]
+    texts = ["a b c d e f", "o p q r s t u", "o p q r s t v", "o p q r s t", "a b c d x e f"]
     source = documents(spark, texts).selectExpr("doc_id as id", "0L as version", "text")
-    spots = [(0, False, 5), (1, False, 5), (2, False, 5), (3, False, -1), (2, True, 5), (4, True, 4), (0, False, -1), (4, True, 1)]
+    spots = [(0, False, 5), (1, False, 6), (2, False, 6), (3, False, -1), (2, True, 6), (4, True, 4), (0, False, -1), (4, True, 1)]
     met = spark.createDataFrame(spots, "id long, longer boolean, spot int").selectExpr(
         "struct(id, 0L as version, 0 as number) as place", "longer", "spot")
     assert sorted(r.id for r in _confirmed(source, met).collect()) == [2, 3, 4]
