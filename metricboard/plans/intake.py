@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from metricboard.functions.columns import non_blank
 from metricboard.operators.filters import COMMIT_TYPES, ISSUE_PR_TYPES, contribution_key, of_type, on_main_branch
-from metricboard.operators.joins import MAX_PROJECT_ROWS, broadcast_if_small
+from metricboard.operators.joins import MAX_BROADCAST_ROWS, MAX_PROJECT_ROWS, broadcast_if_small, has_at_most
+from metricboard.session import materialize
 from metricboard.sources.store import is_missing
 from metricboard.sources.tables import Sources
 
@@ -37,11 +38,23 @@ def rejection() -> Column:
     return F.coalesce(*(F.when(applies, reason) for reason, applies in reasons.items()))
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each event once. Copies are found by a hash of the id, so events without any aren't shuffled."""
+    mark = F.xxhash64("id")
+    copied = materialize(events.groupBy(mark.alias("copied")).count().where("count > 1").select("copied"))
+    if copied.isEmpty():
+        return events
+    if not has_at_most(copied, MAX_BROADCAST_ROWS):
+        return events.dropDuplicates(["id"])
+    single, several = (events.join(F.broadcast(copied), mark == F.col("copied"), how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(several.dropDuplicates(["id"]))
+
+
 def checked_events(sources: Sources) -> DataFrame:
     """Each arrived event once, with ``contribution_key``, ``project_slug`` and ``reason``."""
     members = sources.members.select(F.col("id").alias("known_member"), "is_bot")
     segments = sources.projects.select(F.col("id").alias("known_segment"), "project_slug")
-    arrived = sources.activities.dropDuplicates(["id"]).withColumn("contribution_key", contribution_key())
+    arrived = without_copies(sources.activities).withColumn("contribution_key", contribution_key())
     joined = arrived.join(broadcast_if_small(members), F.col("memberid") == F.col("known_member"), "left").join(
         broadcast_if_small(segments, MAX_PROJECT_ROWS), F.col("segmentid") == F.col("known_segment"), "left")
     return joined.select(*arrived.columns, "project_slug", rejection().alias("reason"))
@@ -57,7 +70,12 @@ def _append_new(events: DataFrame, path: str) -> None:
             raise
     else:
         months = [r[0] for r in dated.select(MONTH).distinct().collect()]
-        dated = dated.join(held.where(F.col(MONTH).isin(months)).select("id"), "id", "left_anti").select(*dated.columns)
+        # Only ids are compared by shuffle; of a delivery that came again, no whole row is.
+        new = materialize(dated.select("id").join(held.where(F.col(MONTH).isin(months)).select("id"), "id", "left_anti"))
+        if new.isEmpty():
+            return
+        new = broadcast_if_small(new.select(F.col("id").alias("new_id")))
+        dated = dated.join(new, F.col("id").eqNullSafe(F.col("new_id")), "left_semi")
     # Sorted by month, each task writes few files, and a busy month still goes to several tasks.
     dated.repartitionByRange(F.col(MONTH), F.xxhash64("id")).write.partitionBy(MONTH).mode("append").parquet(path)
 

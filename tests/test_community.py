@@ -125,6 +125,17 @@ def test_every_reason_and_repeated_loads(spark, monkeypatch):
     assert spark.read.parquet(f"{folder}/{intake.CLEAN}").count() == 2
 
 
+def test_copies_are_found_without_shuffling_whole_events(spark):
+    sources = made_up_sources(spark)
+    log = spark.createDataFrame(sources.activities.dropDuplicates(["id"]).collect(), sources.activities.schema)
+    sources = Sources(log, sources.members, sources.projects)
+    plan = intake.checked_events(sources)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    twice = log.unionByName(log.where("id <> 'e3'"))
+    events = intake.checked_events(Sources(twice, sources.members, sources.projects))
+    assert sorted(r.id for r in events.collect()) == [f"e{k}" for k in range(9)]
+
+
 def sources_of(spark, events: list[dict]) -> Sources:
     """Sources with made-up events, each written twice, of one project and a few people."""
     rows = [{"tenantid": "t", "segmentid": "s", "platform": "git", "deletedat": None, **e} for e in events] * 2
