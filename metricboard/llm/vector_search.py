@@ -9,7 +9,9 @@ its sections' scores.
    cutoff's equal share in one section at least, so other entries are left out.
 3. Only the entries that are left get their full scores, and the best k stay.
 
-Queries and vectors meet in blocks of bounded size.
+Queries and vectors meet in blocks of bounded size. Each block is sent once for
+each block of the other side, so large blocks keep the copies few; a task takes
+the queries of a block in slices to bound its memory.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from metricboard.session import materialize
 
 SECTIONS = 4
 BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 4096
+#: Queries whose scores with a block of vectors are held at a time.
+SLICE_QUERIES = 512
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -66,18 +70,20 @@ def _phase(k: int, with_cutoffs: bool):
                 query_ids, queries, members = _matrix(batch.column("query"), row)
                 ids, vectors, _ = _matrix(batch.column("vector"), row)
                 sections = np.array_split(np.arange(vectors.shape[1]), min(SECTIONS, max(vectors.shape[1], 1)))
-                parts = [_products(queries[:, s], vectors[:, s]) for s in sections]
                 found = []
                 for q, query_id in enumerate(query_ids):
+                    place = q % SLICE_QUERIES
+                    if place == 0:
+                        parts = [_products(queries[q : q + SLICE_QUERIES, s], vectors[:, s]) for s in sections]
                     other = ids != query_id
                     if with_cutoffs:
                         cutoff = members.field("cutoff")[q].as_py()
                         chosen = other if cutoff is None else other & np.any(
-                            [p[q] * len(parts) >= cutoff for p in parts], axis=0)
+                            [p[place] * len(parts) >= cutoff for p in parts], axis=0)
                         chosen = np.flatnonzero(chosen)
                     else:
                         places = np.flatnonzero(other)
-                        chosen = np.unique(np.concatenate([places[_best(p[q][places], ids[places], k)] for p in parts]))
+                        chosen = np.unique(np.concatenate([places[_best(p[place][places], ids[places], k)] for p in parts]))
                     scores = _products(queries[q : q + 1], vectors[chosen])[0]
                     best = _best(scores, ids[chosen], k)
                     found.append((np.full(len(best), query_id), ids[chosen][best], scores[best]))
@@ -118,7 +124,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     def phase(wanted: DataFrame, with_cutoffs: bool) -> DataFrame:
         packed = _blocks(wanted, n_queries, BLOCK_QUERIES, "query").withColumn("vector_block", F.explode(
             F.sequence(F.lit(0).cast("long"), F.lit(vector_blocks - 1).cast("long"))))
-        pairs = limit_batches(packed.join(sent, ["query_block", "vector_block"])).select("query", "vector")
+        # Spark judges a side by its size before the blocks are repeated, and would gather all copies on the driver to broadcast them.
+        pairs = limit_batches(packed.hint("merge").join(sent, ["query_block", "vector_block"])).select("query", "vector")
         found = pairs.mapInArrow(_phase(k, with_cutoffs), _FOUND)
         return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from metricboard.llm import vector_search
 from metricboard.llm.tables import read_table
 from metricboard.llm.vector_search import nearest_vectors, top_k
 from tests.llm.texts import assert_equal
@@ -41,3 +42,17 @@ def test_ties_odd_vectors_and_large_numbers(spark):
     few = spark.createDataFrame(rows[:3], schema)
     assert len(results(top_k(few, few))) == 6
     assert top_k(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_many_blocks_are_not_broadcast(spark, monkeypatch):
+    """Blocks are repeated for each block of the other side, so no machine may hold all copies."""
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 8)
+    monkeypatch.setattr(vector_search, "SLICE_QUERIES", 3, raising=False)
+    rng = random.Random(4)
+    vectors = {i: [float(rng.randrange(-9, 10)) for _ in range(5)] for i in range(200)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = top_k(table, table.where("vec_id % 5 = 0"))
+    assert_equal(results(found), brute_force(vectors, [i for i in vectors if i % 5 == 0]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [query_block" in plan and "BroadcastHashJoin [query_block" not in plan
