@@ -86,3 +86,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, location, duck):
                 duck.execute(sql[name]).fetchall()), name
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_identities_are_shuffled_once_for_ranks_and_totals(spark, location):
+    import datetime as dt
+    import re
+    from metricboard.catalog.defaults import DEFAULTS as d
+    from metricboard.plans.leaderboard import Cell, cells_frame, leaderboards
+    from metricboard.sources.tables import load_sources
+    cells = [Cell("activities", d.project_slug, dt.date(year, 1, 1), dt.date(year + 1, 1, 1), d.tenant_id) for year in (2024, 2025)]
+    plan = leaderboards(load_sources(spark, location), cells_frame(spark, cells))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(cell_id#\d+L?, memberid", plan)
