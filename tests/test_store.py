@@ -200,7 +200,7 @@ def test_a_stopped_run_forces_drops_and_deletes_once(spark):
     from dataclasses import replace
     from metricboard.catalog.defaults import DEFAULTS as d
     location = data_dir("sf0.001")
-    store, expected = JR._run_store(spark, location), []
+    store, expected = JR.run_store(spark, location), []
     for moment in (d, replace(d, as_of=d.as_of + dt.timedelta(days=7))):
         report = JR._run(spark, location, moment, store=store)[1].report
         expected += [(moment.as_of, *r[:7], 1, r.rows) for r in report.where("outcome in ('calculated', 'empty')").collect()]
