@@ -15,7 +15,7 @@ from metricboard.llm.quality_ranking import fit_quality, keep_preferred
 from metricboard.llm.source_mix import mixed_documents
 from metricboard.llm.tables import SMALL_ROWS, read_table
 from metricboard.operators.joins import broadcast_if_small
-from metricboard.session import scratch_path
+from metricboard.session import materialize, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -30,11 +30,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) ->
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Ids of the documents that a near duplicate with a lesser id stands for."""
+    copies = materialize(near_duplicates(texts).where("not kept").select("doc_id").distinct())
+    return broadcast_if_small(copies, SMALL_ROWS)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group. Rows that share this id all stay.
 
-    Of a near copy, only the lines that differ have come this far. So documents are compared by the
+    Of a near copy, only the lines that differ have come this far. So documents are first compared by the
     whole texts that they had before lines were removed, or by their own if the folder doesn't have them.
+    Those that stay are compared by the texts that they have now: some are only alike without the lines
+    that they shared with others.
     """
     ids = docs.select("doc_id").distinct()
     whole = read_table(spark, location, "documents").select("doc_id", "text")
@@ -42,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
     others = ids.join(whole.select("doc_id"), "doc_id", "left_anti")
     if not others.isEmpty():
         compared = compared.unionByName(docs.select("doc_id", "text").join(others, "doc_id", "left_semi"))
-    dropped = near_duplicates(compared).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(_later_copies(compared), "doc_id", "left_anti")
+    return left.join(_later_copies(left), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

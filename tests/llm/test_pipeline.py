@@ -45,3 +45,15 @@ def test_near_copies_leave_no_fragments(spark, tmp_path):
     kept = corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == list(range(6))
     assert kept.columns == docs.columns
+
+
+def test_texts_alike_without_repeated_lines_are_near_duplicates(spark, tmp_path):
+    """One passage, broken into lines in two ways and surrounded by different lines of an earlier document."""
+    rng = random.Random(6)
+    shared, words = [sentence(rng, 12) for _ in range(40)], sentence(rng, 120).split()
+    wrapped = lambda n: [" ".join(words[k : k + n]) for k in range(0, len(words), n)]
+    docs = documents(spark, ["\n".join(text) for text in (shared, shared[:20] + wrapped(12), shared[20:] + wrapped(15))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text.count("\n") for r in left.collect()} == {0: 39, 1: 9, 2: 7}
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path)).collect()) == [0, 1]
