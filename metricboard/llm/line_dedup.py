@@ -24,7 +24,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from metricboard.llm.tables import read_table, small_side
+from metricboard.llm.tables import SMALL_ROWS, read_table, small_side
+from metricboard.operators.joins import has_at_most
 from metricboard.session import materialize
 
 #: A changed word is at most one of this many; lines of fewer words are compared by characters.
@@ -61,10 +62,12 @@ def _lines(source: DataFrame) -> DataFrame:
 
 def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines that are near an earlier line; `firsts` has each distinct line once."""
-    keys = firsts.select("place", "n", F.posexplode("keys").alias("at", "key"))
+    # Every distinct line is shuffled with each of its keys, so size and section go as one number.
+    keys = firsts.select("place", "n", F.posexplode("keys").alias("at", "key")).select(
+        "place", F.expr(f"int((n - at div {SECTIONS}) * {SECTIONS} + at % {SECTIONS})").alias("part"), "key")
     met = keys.groupBy("key").count().where("count > 1").select("key")
     sections = keys.join(met, "key").select(
-        "place.*", F.expr(f"int(n - at div {SECTIONS})").alias("size"), F.expr(f"at % {SECTIONS}").alias("section"))
+        "place.*", F.expr(f"int(part div {SECTIONS})").alias("size"), F.expr(f"part % {SECTIONS}").alias("section"))
     by_document = materialize(sections.groupBy("id", "version").agg(
         F.collect_set(F.struct("number", "size", "section")).alias("sections")))
     chosen = small_side(source, by_document, ["id", "version"], "inner", "sections").withColumn(
@@ -109,6 +112,19 @@ def _confirmed(source: DataFrame, met: DataFrame) -> DataFrame:
     return rows.join(earliest, ["spot", "left"]).where("short < place or (not longer and long < place)").select("place.*").distinct()
 
 
+def _with_versions(source: DataFrame) -> DataFrame:
+    """Add `version`, which tells texts that share an id apart.
+
+    It is part of every line's place, so it is 0 for all other texts: a hash takes more room
+    in a shuffle than the rest of the place, and zeros take none.
+    """
+    shared = materialize(source.groupBy("id").count().where("count > 1").select("id"))
+    if not has_at_most(shared, SMALL_ROWS):
+        return source.withColumn("version", F.xxhash64("text"))
+    marked = source.join(F.broadcast(shared.withColumn("shared", F.lit(True))), "id", "left")
+    return marked.withColumn("version", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))).drop("shared")
+
+
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove each line with an equal or near line before it.
@@ -123,9 +139,9 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     Rows with equal id and text are one document; a missing id counts as the
     least. Of other columns, only those in `carried` are read and returned.
     """
-    source = documents.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.col(id_col).alias("own_id"),
-                              F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"),
-                              F.struct(F.lit(0), *carried).alias("others"))
+    source = _with_versions(documents.select(
+        F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.col(id_col).alias("own_id"), F.col(text_col).alias("text"),
+        F.struct(F.lit(0), *carried).alias("others")))
     marked = _lines(source).withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
     lines = materialize(marked.select(
         F.struct(*_PLACE).alias("place"), "n", F.xxhash64("marks").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from metricboard.llm.line_dedup import _confirmed, remove_repeated_lines
+from metricboard.llm.line_dedup import _confirmed, _with_versions, remove_repeated_lines
 from metricboard.llm.tables import read_table
 from tests.llm.texts import ODD_TEXTS, SCHEMA, assert_equal, documents, sentence
 
@@ -74,6 +74,13 @@ def test_repeated_rows_and_missing_ids(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_texts_that_share_an_id_carry_a_hash(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, None)], "id long, text string")
+    versions = {(r.id, r.text): r.version for r in _with_versions(docs).collect()}
+    assert versions[1, "a"] == versions[3, None] == 0
+    assert len({0, versions[2, "b"], versions[2, "c"]}) == 3
+
+
 def test_short_lines_are_compared_by_characters(spark):
     texts = ["All rights reserved.\n\n東京都は日本の首都です。\nPage 1", "All rights  reserved.\n\nAll rights reserved?\nPage 2", "東京都は日本の首都です。",
              "吾輩は猫である。名前はまだ無い。どこで生れたか😀とんと見当がつかぬ。", "吾輩は猫である。名前はまだ無い。どこで生れたか🙂とんと見当がつかぬ。"]
