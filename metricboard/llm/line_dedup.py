@@ -33,7 +33,8 @@ MIN_WORDS = 6
 #: A changed character is at most one of this many. In less text, any change is a large one.
 MIN_CHARACTERS = 20
 SECTIONS = 3
-_WORDS = r"filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != '')"
+#: Lines without tabs and the like, thus most, are split at a single character, which takes far less time than a pattern.
+_WORDS = (r"array_remove(if(line rlike '[\\x09-\\x0D]', split(line, '[\\x20\\x09-\\x0D]+'), split(line, ' ')), '')")
 #: The units of a line with `words`. A space marks characters, so that they never equal words.
 _UNITS = f"if(size(words) < {MIN_WORDS}, transform(split(array_join(words, ' '), ''), c -> concat(c, ' ')), words)"
 _COMPARABLE = f"n >= if(endswith(words[0], ' '), {MIN_CHARACTERS}, {MIN_WORDS})"
@@ -55,8 +56,9 @@ def _section_keys() -> str:
 
 
 def _lines(source: DataFrame) -> DataFrame:
+    # A condition on the words would split every line twice.
     return (source.select("id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .select(*_PLACE, F.expr(_WORDS).alias("words")).where("size(words) > 0")
+            .where(r"line rlike '[^\\x20\\x09-\\x0D]'").select(*_PLACE, F.expr(_WORDS).alias("words"))
             .withColumn("words", F.expr(_UNITS)).withColumn("n", F.size("words")))
 
 
@@ -79,13 +81,13 @@ def _near(source: DataFrame, firsts: DataFrame) -> DataFrame:
     variant = f"xxhash64(if(longer, -1L, p), concat({without}))"
     # In a run of equal words, it doesn't matter which the longer line leaves out.
     spots = "filter(sequence(start, stop), p -> not longer or p = start or words[int(p)] <> words[int(p) - 1])"
-    variants = chosen.withColumn("longer", F.expr("size(words) > size")).withColumn(
+    variants = f"transform({spots}, p -> struct(longer, int(p) as spot, {variant} as variant))"
+    whole = "array(struct(false as longer, -1 as spot, xxhash64(-1L, words) as variant))"
+    # Both kinds come from one pass, as lines are read from their texts and split again for it.
+    rows = materialize(chosen.withColumn("longer", F.expr("size(words) > size")).withColumn(
         "start", F.expr(f"section * size div {SECTIONS}")).withColumn(
-        "stop", F.expr(f"(section + 1) * size div {SECTIONS} - if(longer, 0, 1)")).where("start <= stop").select(
-        "place", "longer", F.inline(F.expr(
-            f"transform({spots}, p -> struct(int(p) as spot, {variant} as variant))")))
-    whole = chosen.select("place", F.lit(False).alias("longer"), F.lit(-1).alias("spot"), F.expr("xxhash64(-1L, words)").alias("variant"))
-    rows = materialize(variants.unionByName(whole).distinct())
+        "stop", F.expr(f"(section + 1) * size div {SECTIONS} - if(longer, 0, 1)")).select(
+        "place", F.inline(F.expr(f"concat({whole}, if(start <= stop, {variants}, array()))"))).distinct())
     shared = rows.groupBy("variant").count().where("count > 1").select("variant")
     return _confirmed(source, rows.join(shared, "variant").drop("variant"))
 

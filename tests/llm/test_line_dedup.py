@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from metricboard.llm.line_dedup import _confirmed, _with_versions, remove_repeated_lines
+from metricboard.llm.line_dedup import _confirmed, _lines, _with_versions, remove_repeated_lines
 from metricboard.llm.tables import read_table
 from tests.llm.texts import ODD_TEXTS, SCHEMA, assert_equal, documents, sentence
 
@@ -97,3 +97,12 @@ def test_words_decide_when_hashes_meet(spark):
     met = spark.createDataFrame(spots, "id long, longer boolean, spot int").selectExpr(
         "struct(id, 0L as version, 0 as number) as place", "longer", "spot")
     assert sorted(r.id for r in _confirmed(source, met).collect()) == [2, 3, 4]
+
+
+def test_each_line_is_split_into_words_once(spark):
+    """Splitting is the costliest part of reading lines, so no condition may repeat it."""
+    source = spark.createDataFrame([(1, 0, "one two\n \t\nthree\tfour")], "id long, version long, text string")
+    lines = _lines(source)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(r"split(line") == 2  # at a space, or by the pattern if the line has other separators
+    assert [(r.number, "".join(r.words)) for r in lines.collect()] == [(0, "o n e   t w o "), (2, "t h r e e   f o u r ")]
