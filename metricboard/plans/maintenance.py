@@ -71,13 +71,14 @@ def recompute_contexts(spark: SparkSession, sources: Sources, contexts: DataFram
                        tenant_id: str, bots: str, limit: int | None,
                        calculated_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(enveloped rows, cell keys) of stored contexts recomputed with their own windows."""
+    # Tenant and policy are stored too: Spark drops constants it knows from the groups, and would shuffle again for that.
     keyed = materialize(contexts.select(
         F.xxhash64(*CONTEXT).alias("cell_id"),
         F.concat(F.lit(METRIC_NAME_PREFIX), F.col("metric")).alias("metric_name"),
-        "metric", "time_range", "project_slug", "date_from", "date_to"))
+        "metric", "time_range", "project_slug", "date_from", "date_to",
+        F.lit(tenant_id).alias("tenant_id"), F.lit(bots).alias("bots")))
     cells = keyed.select(
-        "cell_id", "metric", "project_slug", F.lit(tenant_id).alias("tenant_id"),
-        F.lit(bots).alias("bots"), "date_from", "date_to",
+        "cell_id", "metric", "project_slug", "tenant_id", "bots", "date_from", "date_to",
         F.lit(limit).cast("long").alias("row_limit"), F.lit(0).cast("long").alias("row_offset"))
     meta = keyed.select("cell_id", "metric_name", "time_range", "project_slug", "date_from",
                         "date_to")
